@@ -2,7 +2,7 @@
 
 import pytest
 
-from halfstar.plans import catalogue, profiling, splits
+from halfstar.plans import catalogue, modeling, profiling, splits
 from tests.compare import assert_same_rows, duckdb_frame
 
 CASES = [
@@ -41,6 +41,15 @@ CASES = [
     (catalogue.shared_titles, catalogue.SHARED_TITLES_SQL),
     (catalogue.orphan_ratings, catalogue.ORPHAN_RATINGS_SQL),
     (catalogue.repeated_ratings, catalogue.REPEATED_RATINGS_SQL),
+    (modeling.global_mean, modeling.GLOBAL_MEAN_SQL),
+    (modeling.item_effects, modeling.ITEM_EFFECTS_SQL),
+    (modeling.user_effects, modeling.USER_EFFECTS_SQL),
+    (modeling.genre_effects, modeling.GENRE_EFFECTS_SQL),
+    (modeling.year_effects, modeling.YEAR_EFFECTS_SQL),
+    (modeling.regularized_effects, modeling.REGULARIZED_EFFECTS_SQL),
+    (modeling.validation_predictions, modeling.VALIDATION_PREDICTIONS_SQL),
+    (modeling.lambda_sweep, modeling.LAMBDA_SWEEP_SQL),
+    (modeling.model_ladder, modeling.MODEL_LADDER_SQL),
 ]
 
 
