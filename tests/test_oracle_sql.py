@@ -2,7 +2,7 @@
 
 import pytest
 
-from halfstar.plans import catalogue, modeling, profiling, splits
+from halfstar.plans import catalogue, distributions, feeds, modeling, profiling, splits
 from tests.compare import assert_same_rows, duckdb_frame
 
 CASES = [
@@ -50,6 +50,19 @@ CASES = [
     (modeling.validation_predictions, modeling.VALIDATION_PREDICTIONS_SQL),
     (modeling.lambda_sweep, modeling.LAMBDA_SWEEP_SQL),
     (modeling.model_ladder, modeling.MODEL_LADDER_SQL),
+    (distributions.rating_histogram, distributions.RATING_HISTOGRAM_SQL),
+    (distributions.user_activity_histogram, distributions.USER_ACTIVITY_HISTOGRAM_SQL),
+    (distributions.item_popularity_histogram, distributions.ITEM_POPULARITY_HISTOGRAM_SQL),
+    (distributions.user_average_histogram, distributions.USER_AVERAGE_HISTOGRAM_SQL),
+    (distributions.active_user_bias, distributions.ACTIVE_USER_BIAS_SQL),
+    (feeds.read_rating_lines, feeds.READ_RATING_LINES_SQL),
+    (feeds.ingest_rating_feed, feeds.INGEST_RATING_FEED_SQL),
+    (feeds.rating_feed_rejects, feeds.RATING_FEED_REJECTS_SQL),
+    (feeds.append_rating_feed, feeds.APPEND_RATING_FEED_SQL),
+    (feeds.feed_arrival_lag, feeds.FEED_ARRIVAL_LAG_SQL),
+    (feeds.read_title_lines, feeds.READ_TITLE_LINES_SQL),
+    (feeds.title_feed_rejects, feeds.TITLE_FEED_REJECTS_SQL),
+    (feeds.upsert_title_feed, feeds.UPSERT_TITLE_FEED_SQL),
 ]
 
 
