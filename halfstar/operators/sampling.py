@@ -19,7 +19,7 @@ constants, evaluated row by row without a join.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -184,6 +184,23 @@ def _first_rows_predicate(keyed: DataFrame, p: float, n_total: int) -> Column:
     return pred
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-spread on ``key`` over the cluster's cores when it has fewer partitions.
+
+    A small input read from one or two files would otherwise run the hash
+    work in one or two tasks; a large input already has enough partitions
+    and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    return df.checkpoint(eager=True)
+
+
 def stratified_draw(
     df: DataFrame,
     column: str,
@@ -191,19 +208,18 @@ def stratified_draw(
     salt: str,
     seed: int = 1,
     flag: str = "drawn",
+    keep: Callable[[DataFrame], DataFrame] = _checkpointed,
 ) -> DataFrame:
     """``df`` with a boolean ``flag``: the first ceil(p * n) rows of each stratum.
 
-    Rows are ordered by ``draw_order(salt, seed)``; the row id taken here
-    only orders identical rows, which are interchangeable.
+    Rows are ordered by ``draw_order(salt, seed)``. Each row gets a row id
+    at the scan, which only orders identical rows (they are interchangeable);
+    ``keep`` materializes the rows with their id and hash once, so the
+    passes that locate the cut read them without recomputing either.
     """
-    breaks, n = quantile_breaks(df, column)
-    keyed = df.withColumns(
-        {
-            "_rid": F.monotonically_increasing_id(),
-            "_s": stratum_of(column, breaks) if breaks else F.lit(1),
-            "_h": draw_order(salt, seed),
-        }
-    )
+    keyed = spread(df.withColumn("_rid", F.monotonically_increasing_id()), "_rid")
+    keyed = keep(keyed.withColumn("_h", draw_order(salt, seed)))
+    breaks, n = quantile_breaks(keyed, column)
+    keyed = keyed.withColumn("_s", stratum_of(column, breaks) if breaks else F.lit(1))
     pred = _first_rows_predicate(keyed, p, n) if n else F.lit(False)
     return keyed.withColumn(flag, F.coalesce(pred, F.lit(False))).drop("_rid", "_s", "_h")

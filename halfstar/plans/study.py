@@ -93,7 +93,10 @@ class Study:
         return self._tables[name]
 
     def _build_dev_holdout(self) -> DataFrame:
-        drawn = stratified_draw(self.valid(), "rating", HOLDOUT_SHARE, "holdout", SEED, flag="_cand")
+        drawn = stratified_draw(
+            self.valid(), "rating", HOLDOUT_SHARE, "holdout", SEED, flag="_cand",
+            keep=lambda keyed: self.workspace.table("holdout_draw", lambda: keyed),
+        )
         rest = drawn.where(~F.col("_cand")).select(*RATING_COLUMNS)
         cands = drawn.where(F.col("_cand")).select(*RATING_COLUMNS)
         known_users = rest.select("user_id").distinct().withColumn("_u", F.lit(True))
@@ -176,7 +179,8 @@ class Study:
     def _validation_draw(self) -> DataFrame:
         if "validation_draw" not in self._tables:
             self._tables["validation_draw"] = stratified_draw(
-                self.dated(), "rating", VALIDATION_SHARE, "valid", SEED, flag="_val"
+                self.dated(), "rating", VALIDATION_SHARE, "valid", SEED, flag="_val",
+                keep=lambda keyed: self.workspace.table("validation_draw", lambda: keyed),
             )
         return self._tables["validation_draw"]
 
