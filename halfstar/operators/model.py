@@ -25,7 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup_join
+from halfstar.operators.joins import fits_broadcast, lookup_join
 
 # The effects in fitting order: (effect name, grouping column).
 EFFECTS: tuple[tuple[str, str], ...] = (
@@ -238,3 +238,145 @@ def effect_rows(model: AdditiveModel, j: int = 0) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def group_counts(train: DataFrame) -> tuple[int, int]:
+    """Number of genre groups and of release-year groups (NULL counting as one)."""
+    row = train.agg(
+        F.count_distinct(F.struct("genres")).alias("g"), F.count_distinct(F.struct("release_year")).alias("y")
+    ).first()
+    return int(row["g"]), int(row["y"])
+
+
+def item_sums(train: DataFrame) -> DataFrame:
+    """Per training item: rows and rating sum (independent of mu and shrinkage)."""
+    return train.groupBy("item_id").agg(F.count("*").alias("n_i"), F.sum("rating").alias("sum_i"))
+
+
+def sweep_scores(
+    train: DataFrame,
+    validation: DataFrame,
+    lambdas: Sequence[float],
+    mu: float,
+    items: DataFrame | None = None,
+    items_rows: int | None = None,
+    group_rows: tuple[int, int] | None = None,
+) -> list[dict]:
+    """Validation RMSE, n_scored and n_missing per value of ``lambdas`` (see ``sweep_frame``)."""
+    lambdas = [float(v) for v in lambdas]
+    row = sweep_frame(train, validation, lambdas, mu, items, items_rows, group_rows).first()
+    out = []
+    for j in range(len(lambdas)):
+        k = int(row[f"k_{j}"] or 0)
+        sse = row[f"sse_{j}"]
+        out.append(
+            {
+                "lam": lambdas[j],
+                "rmse": None if k == 0 or sse is None else max(sse, 0.0) ** 0.5 / k**0.5,
+                "n_scored": k,
+                "n_missing": int(row["rows"] or 0) - k,
+            }
+        )
+    return out
+
+
+def sweep_frame(
+    train: DataFrame,
+    validation: DataFrame,
+    lambdas: Sequence[float],
+    mu: float,
+    items: DataFrame | None = None,
+    items_rows: int | None = None,
+    group_rows: tuple[int, int] | None = None,
+) -> DataFrame:
+    """One row of validation squared-error sums for every value of ``lambdas``. of the four-effect model for every value of ``lambdas``, in one query.
+
+    The fit is rewritten over pre-aggregated sums, which gives the same
+    effects as ``fit_additive``:
+
+    - item effects come from per-item sums: b_i = (sum_i - n_i mu) / (n_i + lam);
+    - the item residuals are summed per (user, genres, year), a table whose
+      rows per user are bounded by the genre and year groups, so neither a hot
+      user nor a hot item reaches one task;
+    - user effects are sums of that table per user; joined back to it, they
+      give per-(genres, year) residual sums, from which the genre effects and
+      then the year effects follow exactly.
+
+    Validation rows are scored through per-user sums of e and e^2, with e the
+    residual before the user effect: sum (e - b_u)^2 = sum e^2 - 2 b_u sum e
+    + n b_u^2. A row without an item, user, genre or year group is unscored.
+
+    ``group_rows`` gives the number of genre and year groups of ``train``
+    (counted when omitted); their effect tables are broadcast to the
+    validation rows when that size fits the broadcast threshold, so the rows
+    are never shuffled on these few-valued keys.
+    """
+    lambdas = [float(v) for v in lambdas]
+    m = len(lambdas)
+    spark = train.sparkSession
+    if group_rows is None:
+        group_rows = group_counts(train)
+    n_genres, n_years = group_rows
+    if items is None:
+        items = item_sums(train)
+    lam = [F.lit(v) for v in lambdas]
+    mu_c = F.lit(float(mu))
+    b_item = [(F.col("sum_i") - F.col("n_i") * mu_c) / (F.col("n_i") + lam[j]) for j in range(m)]
+
+    def with_items(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, items, ["item_id"], "left", row_bytes=24, table_rows=items_rows)
+
+    t1 = with_items(train.select("item_id", "user_id", "genres", "release_year", "rating"))
+    p = t1.groupBy("user_id", "genres", "release_year").agg(
+        F.count("*").alias("n"),
+        *[F.sum(F.col("rating") - mu_c - b_item[j]).alias(f"s_{j}") for j in range(m)],
+    )
+    users = p.groupBy("user_id").agg(
+        F.sum("n").alias("n_u"), *[F.sum(f"s_{j}").alias(f"su_{j}") for j in range(m)]
+    ).select("user_id", "n_u", *[(F.col(f"su_{j}") / (F.col("n_u") + lam[j])).alias(f"bu_{j}") for j in range(m)])
+    joint = (
+        p.join(users, "user_id")
+        .groupBy("genres", "release_year")
+        .agg(
+            F.sum("n").alias("n"),
+            *[F.sum(F.col(f"s_{j}") - F.col("n") * F.col(f"bu_{j}")).alias(f"s_{j}") for j in range(m)],
+        )
+    )
+    genres = joint.groupBy("genres").agg(
+        F.sum("n").alias("n_g"), *[F.sum(f"s_{j}").alias(f"sg_{j}") for j in range(m)]
+    ).select("genres", *[(F.col(f"sg_{j}") / (F.col("n_g") + lam[j])).alias(f"bg_{j}") for j in range(m)])
+    g = genres.withColumnRenamed("genres", "_g")
+    years = (
+        joint.join(g, joint["genres"].eqNullSafe(g["_g"]))
+        .groupBy("release_year")
+        .agg(
+            F.sum("n").alias("n_y"),
+            *[F.sum(F.col(f"s_{j}") - F.col("n") * F.col(f"bg_{j}")).alias(f"sy_{j}") for j in range(m)],
+        )
+        .select(
+            F.col("release_year").alias("_y"),
+            *[(F.col(f"sy_{j}") / (F.col("n_y") + lam[j])).alias(f"by_{j}") for j in range(m)],
+        )
+    )
+    width = _KEY_BYTES["genres"] + 8 * m + 16
+    g_side = F.broadcast(g) if fits_broadcast(spark, n_genres, width) else g
+    y_side = F.broadcast(years) if fits_broadcast(spark, n_years, 8 * m + 24) else years
+    v = with_items(validation.select("item_id", "user_id", "genres", "release_year", "rating"))
+    v = v.join(g_side, v["genres"].eqNullSafe(g_side["_g"]), "left").drop("_g")
+    v = v.join(y_side, v["release_year"].eqNullSafe(y_side["_y"]), "left").drop("_y")
+    e = [F.col("rating") - mu_c - b_item[j] - F.col(f"bg_{j}") - F.col(f"by_{j}") for j in range(m)]
+    per_user = v.select("user_id", *[e[j].alias(f"e_{j}") for j in range(m)]).groupBy("user_id").agg(
+        F.count("*").alias("rows"),
+        *[F.count(f"e_{j}").alias(f"k_{j}") for j in range(m)],
+        *[F.sum(f"e_{j}").alias(f"se_{j}") for j in range(m)],
+        *[F.sum(F.col(f"e_{j}") * F.col(f"e_{j}")).alias(f"see_{j}") for j in range(m)],
+    )
+    scored = per_user.join(users, "user_id", "left")
+    known = F.col("n_u").isNotNull()
+    aggs = [F.sum("rows").alias("rows")]
+    for j in range(m):
+        bu = F.col(f"bu_{j}")
+        sse = F.col(f"see_{j}") - 2 * bu * F.col(f"se_{j}") + F.col(f"k_{j}") * bu * bu
+        aggs.append(F.sum(F.when(known, sse)).alias(f"sse_{j}"))
+        aggs.append(F.sum(F.when(known, F.col(f"k_{j}")).otherwise(F.lit(0))).alias(f"k_{j}"))
+    return scored.agg(*aggs)

@@ -16,9 +16,12 @@ from halfstar.operators.model import (
     effect_rows,
     fit_additive,
     global_mean as mean_of,
+    group_counts,
     nested_predictions,
     predict,
+    item_sums,
     rmse_columns,
+    sweep_scores,
 )
 from halfstar.operators.tuning import grid_search
 from halfstar.plans.study import STUDY_SPLITS_SQL, Study, study_for
@@ -56,6 +59,23 @@ def train_fit(st: Study, lambdas: Sequence[float]) -> AdditiveModel:
     return fit(st, "train", st.train(), lambdas, mu)
 
 
+def train_item_sums(st: Study) -> tuple[DataFrame, int]:
+    """Per training item rows and rating sums, written once per study."""
+    if "train_item_sums" not in st._values:
+        table = st._table("train_item_sums", lambda: item_sums(st.train()))
+        st._values["train_item_sums"] = (table, table.count())
+    return st._values["train_item_sums"]
+
+
+def sweep(st: Study, lambdas: Sequence[float]) -> list[dict]:
+    """Validation scores of the train fit for every shrinkage value, one query per call."""
+    mu, _ = train_mean(st)
+    items, n_items = train_item_sums(st)
+    if "train_groups" not in st._values:
+        st._values["train_groups"] = group_counts(st.train())
+    return sweep_scores(st.train(), st.validation(), lambdas, mu, items, n_items, st._values["train_groups"])
+
+
 def score_frame(rows: DataFrame, model: AdditiveModel) -> DataFrame:
     """One row per shrinkage value: lam, rmse, n_scored, n_missing (rows with a prediction scored)."""
     m = len(model.lambdas)
@@ -135,17 +155,18 @@ def ladder(st: Study) -> DataFrame:
 def lambda_sweep(spark: SparkSession, data_dir: str, lams: Sequence[float] = SWEEP_LAMBDAS) -> DataFrame:
     """Validation RMSE for each shrinkage value of a grid, all refitted in one pass."""
     st = study_for(spark, data_dir)
-    return score_frame(st.validation(), train_fit(st, list(lams)))
+    scores = sweep(st, list(lams))
+    return spark.createDataFrame(
+        [(s["lam"], s["rmse"], s["n_scored"], s["n_missing"]) for s in scores],
+        "lam double, rmse double, n_scored bigint, n_missing bigint",
+    )
 
 
 def tuning(st: Study) -> DataFrame:
     """The 19 fits of the three tuning rounds (written once per study)."""
 
     def build() -> DataFrame:
-        def score(lams: list[float]) -> list[dict]:
-            return [r.asDict() for r in score_frame(st.validation(), train_fit(st, lams)).collect()]
-
-        rows = grid_search(score)
+        rows = grid_search(lambda lams: sweep(st, lams))
         return st.spark.createDataFrame(
             [(r["round"], r["lam"], r["rmse"], r["n_scored"], r["chosen"]) for r in rows],
             "round int, lam double, rmse double, n_scored bigint, chosen boolean",
