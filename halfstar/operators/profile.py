@@ -49,7 +49,7 @@ def dataset_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_dataset_summary(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_dataset_summary(df: DataFrame, rsd: float = 0.015) -> DataFrame:
     """As ``dataset_summary`` with HyperLogLog estimates of the distinct counts."""
     return df.agg(
         F.count_if(F.col("rating") != 0).alias("n_ratings"),
@@ -130,7 +130,7 @@ def genre_rating_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_raters_per_genre(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_raters_per_genre(df: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Per single genre: exact rows and an estimate of distinct users."""
     per_user = (
         df.where(F.col("genres").isNotNull())

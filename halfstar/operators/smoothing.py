@@ -126,13 +126,14 @@ def loess_curve(
         .where((F.col("cum") >= q) & (F.col("cum") - F.col("c") < q))
         .select("k", F.col("d").alias("h"))
     )
+    grid = grid.persist()
     g = grid.join(F.broadcast(radius), "k")
     u = F.when(F.col("h") > 0, (F.col("x") - F.col("x0")) / F.col("h")).otherwise(F.lit(0.0))
     tricube = F.when(
         F.col("h") > 0,
         F.when(F.abs(u) < 1, F.pow(1 - F.pow(F.abs(u), 3), 3)).otherwise(F.lit(0.0)),
     ).otherwise(F.when(F.col("d") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-    g = g.withColumn("u", u).withColumn("w", tricube * F.col("c")).where(F.col("w") > 0)
+    g = g.withColumn("u", u).withColumn("w", tricube * F.col("c")).where(F.col("w") > 0).persist()
     moments = g.groupBy("k", "x0", "h").agg(
         F.sum("w").alias("m0"),
         F.sum(F.col("w") * F.col("u")).alias("m1"),
@@ -166,10 +167,11 @@ def loess_curve(
     lw = g.join(F.broadcast(coef.select("k", "a0", "a1", "a2")), "k").withColumn(
         "l", F.col("w") / F.col("c") * (F.col("a0") + F.col("a1") * F.col("u") + F.col("a2") * F.pow("u", 2))
     )
+    lw = lw.persist()
     per_point = lw.groupBy("k").agg(
         F.sum(F.col("l") * F.col("sy")).alias("fit"),
         F.sum(F.col("l") * F.col("l") * F.col("c")).alias("l2"),
-    )
+    ).checkpoint(eager=True)
     # Residual variance: each distinct x is read off at its nearest grid point.
     near_k = (
         F.least(F.lit(points - 1), F.greatest(F.lit(0), F.round((F.col("x") - F.lit(lo)) / F.lit(step)))).cast("int")
@@ -184,6 +186,8 @@ def loess_curve(
         F.sum(F.col("c") * F.col("l_self")).alias("tr"),
         F.sum(F.col("c") * F.col("l2")).alias("tr2"),
     ).first()
+    for cached in (grid, g, lw):
+        cached.unpersist()
     dof = n - 2 * stats["tr"] + stats["tr2"]
     s = math.sqrt(max(stats["rss"], 0.0) / dof) if dof > 0 else float("nan")
     return per_point.select(

@@ -9,7 +9,7 @@ from halfstar.operators import profile
 from halfstar.operators.histogram import equal_width_histogram, width_histogram
 from halfstar.operators.joins import lookup_join
 from halfstar.operators.smoothing import gaussian_density, loess_curve
-from halfstar.plans.modeling import train_fit
+from halfstar.plans.modeling import train_item_sums, train_mean
 from halfstar.plans.study import STUDY_SPLITS_SQL, study_for
 
 ACTIVE_MORE_THAN = 50
@@ -54,17 +54,18 @@ def active_user_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     mu and the unshrunk item effects come from the training set.
     """
     st = study_for(spark, data_dir)
-    model = train_fit(st, [0.0])
-    items = model.effect("item")
+    mu, _ = train_mean(st)
+    items, n_items = train_item_sums(st)
+    unshrunk = items.select("item_id", ((F.col("sum_i") - F.col("n_i") * F.lit(mu)) / F.col("n_i")).alias("b_i"))
     rows = lookup_join(
         st.dev().select("user_id", "item_id", "rating"),
-        items.table.select("item_id", F.col("b_0").alias("b_i")),
+        unshrunk,
         ["item_id"],
         "left",
         row_bytes=24,
-        table_rows=items.n_rows,
+        table_rows=n_items,
     )
-    res = F.col("rating") - F.lit(model.mu) - F.col("b_i")
+    res = F.col("rating") - F.lit(mu) - F.col("b_i")
     per_user = rows.groupBy("user_id").agg(
         F.count("*").alias("n"), F.avg(res).alias("_mean"), F.count("b_i").alias("_known")
     )

@@ -35,7 +35,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The development summary with approximate distinct counts (about 1% error)."""
+    """The development summary with approximate distinct counts (1.5% standard error)."""
     return profile.approx_dataset_summary(_dev(spark, data_dir))
 
 

@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 
 from halfstar import __version__
 from halfstar.functions.ratings import valid_rating_rows
-from halfstar.functions.text import release_year, strip_release_year
 from halfstar.functions.time import utc_year
 from halfstar.operators.joins import lookup_join
-from halfstar.operators.sampling import quantile_breaks, strata_table, stratified_draw
-from halfstar.schemas import DATED_COLUMNS, JOINED_COLUMNS, RATING_COLUMNS
+from halfstar.operators.sampling import quantile_breaks, strata_table
+from halfstar.operators.splits import (
+    add_date_features,
+    align_on_item,
+    holdout_split,
+    item_alignment,
+    validation_draw,
+)
+from halfstar.schemas import DATED_COLUMNS, JOINED_COLUMNS
 from halfstar.sources.tables import load_table, table_path
 from halfstar.workspace import Workspace, checkpoint_root, input_fingerprint
 
@@ -93,30 +99,9 @@ class Study:
         return self._tables[name]
 
     def _build_dev_holdout(self) -> DataFrame:
-        drawn = stratified_draw(
-            self.valid(), "rating", HOLDOUT_SHARE, "holdout", SEED, flag="_cand",
-            keep=lambda keyed: self.workspace.table("holdout_draw", lambda: keyed),
+        both = holdout_split(
+            self.valid(), HOLDOUT_SHARE, SEED, keep=lambda keyed: self.workspace.table("holdout_draw", lambda: keyed)
         )
-        rest = drawn.where(~F.col("_cand")).select(*RATING_COLUMNS)
-        cands = drawn.where(F.col("_cand")).select(*RATING_COLUMNS)
-        known_users = rest.select("user_id").distinct().withColumn("_u", F.lit(True))
-        known_items = rest.select("item_id").distinct().withColumn("_i", F.lit(True))
-        checked = cands.join(known_users, "user_id", "left").join(known_items, "item_id", "left")
-        reason = (
-            F.when(F.col("_u").isNotNull() & F.col("_i").isNotNull(), F.lit(None).cast("string"))
-            .when(F.col("_i").isNotNull(), F.lit("user"))
-            .when(F.col("_u").isNotNull(), F.lit("item"))
-            .otherwise(F.lit("both"))
-        )
-        checked = checked.select(
-            *RATING_COLUMNS,
-            F.when(reason.isNull(), F.lit("holdout")).otherwise(F.lit("dev")).alias("split"),
-            reason.alias("return_reason"),
-        )
-        rest = rest.select(
-            *RATING_COLUMNS, F.lit("dev").alias("split"), F.lit(None).cast("string").alias("return_reason")
-        )
-        both = rest.unionByName(checked)
         return self.attach_titles(both).select(*JOINED_COLUMNS, "return_reason", "split")
 
     def dev_holdout(self) -> DataFrame:
@@ -155,17 +140,7 @@ class Study:
     def dated(self) -> DataFrame:
         """Development rows with release year, stripped title, UTC year rated and item age."""
         _, last_year = self.latest()
-        return self.dev().select(
-            "user_id",
-            "item_id",
-            "rating",
-            "ts",
-            strip_release_year("title").alias("title"),
-            "genres",
-            release_year("title").alias("release_year"),
-            utc_year("ts").alias("year_rated"),
-            (F.lit(last_year).cast("bigint") - release_year("title")).alias("item_age"),
-        )
+        return add_date_features(self.dev(), last_year)
 
     def item_release_years(self) -> DataFrame:
         return self.dated().select("item_id", "release_year").distinct()
@@ -178,35 +153,19 @@ class Study:
 
     def _validation_draw(self) -> DataFrame:
         if "validation_draw" not in self._tables:
-            self._tables["validation_draw"] = stratified_draw(
-                self.dated(), "rating", VALIDATION_SHARE, "valid", SEED, flag="_val",
+            self._tables["validation_draw"] = validation_draw(
+                self.dated(), VALIDATION_SHARE, SEED,
                 keep=lambda keyed: self.workspace.table("validation_draw", lambda: keyed),
             )
         return self._tables["validation_draw"]
 
     def item_alignment(self) -> DataFrame:
         """Per item: train and validation candidates and whether both sides have some."""
-
-        def build():
-            return (
-                self._validation_draw()
-                .groupBy("item_id")
-                .agg(
-                    F.count_if(~F.col("_val")).alias("n_train"),
-                    F.count_if(F.col("_val")).alias("n_validation"),
-                )
-                .withColumn("kept", (F.col("n_train") > 0) & (F.col("n_validation") > 0))
-            )
-
-        return self._table("item_alignment", build)
+        return self._table("item_alignment", lambda: item_alignment(self._validation_draw()))
 
     def _build_train_validation(self) -> DataFrame:
-        kept = self.item_alignment().where("kept").select("item_id")
-        rows = lookup_join(self._validation_draw(), kept, ["item_id"], "left_semi", row_bytes=16)
-        return rows.select(
-            *DATED_COLUMNS,
-            F.when(F.col("_val"), F.lit("validation")).otherwise(F.lit("train")).alias("split"),
-        )
+        rows = align_on_item(self._validation_draw(), self.item_alignment())
+        return rows.select(*DATED_COLUMNS, "split")
 
     def train_validation(self) -> DataFrame:
         """Dated rows labelled 'train' or 'validation' after item alignment (written once)."""

@@ -107,10 +107,6 @@ class Workspace:
                 return path, False
         raise AssertionError("unreachable")
 
-    def read(self, name: str) -> DataFrame | None:
-        path, done = self.location(name)
-        return self.spark.read.parquet(path) if done else None
-
     def table(
         self,
         name: str,
@@ -125,8 +121,3 @@ class Workspace:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
         return self.spark.read.parquet(path)
-
-    def folder(self, name: str) -> str:
-        """A fresh folder for a writer that manages its own files."""
-        path, done = self.location(name)
-        return path
