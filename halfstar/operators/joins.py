@@ -63,3 +63,17 @@ def lookup_join(
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return joined
     return joined.drop(*renamed.values())
+
+
+def rows_not_in(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows of ``left`` with no equal row in ``right``, NULL matching NULL, on all shared columns.
+
+    Unlike ``exceptAll`` this removes every copy of a matched row.
+    """
+    cols = [c for c in left.columns if c in right.columns]
+    r = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols]).distinct()
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(r[f"__r_{c}"])
+        cond = e if cond is None else cond & e
+    return left.join(r, cond, "left_anti")

@@ -151,10 +151,13 @@ def repeated_ratings(df: DataFrame) -> DataFrame:
     """Per (user, item) rated more than once: counts, first and last time and rating.
 
     Of several rows at the first (or last) time, the largest rating is taken.
+    Exact repeats are counted per distinct (rating, time) first, so a group
+    of copies collapses before the shuffle by (user, item).
     """
-    grouped = df.groupBy("user_id", "item_id").agg(
-        F.count("*").alias("n"),
-        F.count_distinct("rating", "ts").alias("n_distinct"),
+    copies = df.groupBy("user_id", "item_id", "rating", "ts").agg(F.count("*").alias("c"))
+    grouped = copies.groupBy("user_id", "item_id").agg(
+        F.sum("c").alias("n"),
+        F.count("*").alias("n_distinct"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.max(F.struct((-F.col("ts")).alias("t"), F.col("rating").alias("r"))).alias("_first"),
@@ -163,7 +166,7 @@ def repeated_ratings(df: DataFrame) -> DataFrame:
     return grouped.where(F.col("n") > 1).select(
         "user_id",
         "item_id",
-        "n",
+        F.col("n").cast("bigint").alias("n"),
         "n_distinct",
         "first_ts",
         "last_ts",
@@ -172,6 +175,26 @@ def repeated_ratings(df: DataFrame) -> DataFrame:
     )
 
 
+def profile_with_items(df: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: rows, distinct items and mean rating.
+
+    Rows are summed per (key, item) first, so the distinct count needs no
+    expansion of the rows and a hot key arrives pre-aggregated.
+    """
+    per_item = df.groupBy(key, "item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
+    return per_item.groupBy(key).agg(
+        F.sum("n").cast("bigint").alias("n"),
+        F.count("*").alias("n_items"),
+        (F.sum("s") / F.sum("n")).alias("mean_rating"),
+    )
+
+
+def distinct_users_per(df: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: rows and distinct users, counted per (key, user) first."""
+    per_user = df.groupBy(key, "user_id").agg(F.count("*").alias("n"))
+    return per_user.groupBy(key).agg(F.sum("n").cast("bigint").alias("n"), F.count("*").alias("n_users"))
+
+
 def shared_titles(titles: DataFrame) -> DataFrame:
     """Titles held by two or more item ids, with the ids in ascending order."""
     return (

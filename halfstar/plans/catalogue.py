@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import valid_rating_rows
 from halfstar.functions.text import release_year, strip_release_year
@@ -37,9 +36,7 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = load_table(spark, data_dir, "ratings")
     ids = load_table(spark, data_dir, "titles").select("item_id")
     orphans = lookup_join(ratings, ids, ["item_id"], "left_anti", row_bytes=16)
-    return orphans.groupBy("item_id").agg(
-        F.count("*").alias("n"), F.count_distinct("user_id").alias("n_users")
-    )
+    return profile.distinct_users_per(orphans, "item_id")
 
 
 def repeated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

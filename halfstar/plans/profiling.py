@@ -85,16 +85,7 @@ def ratings_per_rated_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_year_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release year: rows, distinct items and mean rating."""
-    return (
-        study_for(spark, data_dir)
-        .dated()
-        .groupBy("release_year")
-        .agg(
-            F.count("*").alias("n"),
-            F.count_distinct("item_id").alias("n_items"),
-            F.avg("rating").alias("mean_rating"),
-        )
-    )
+    return profile.profile_with_items(study_for(spark, data_dir).dated(), "release_year")
 
 
 def genre_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:

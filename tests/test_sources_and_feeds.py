@@ -101,3 +101,30 @@ def test_workspace_never_overwrites(spark):
     open(f"{root}/u/part-0", "w").close()
     path, done = ws.location("u")
     assert path.endswith("u.attempt-1") and not done
+
+
+def test_cast_columns_by_position(spark):
+    from halfstar.schemas import RATINGS
+    from halfstar.sources.lines import cast_columns
+
+    raw = spark.createDataFrame([("3.7", "x", "", "12")], "a string, b string, c string, d string")
+    row = cast_columns(raw, RATINGS).first()
+    assert row.asDict() == {"user_id": 3, "item_id": None, "rating": None, "ts": 12}
+
+
+def test_rating_text_with_other_separator(spark):
+    from halfstar.sources.lines import read_rating_text
+
+    folder = tempfile.mkdtemp(prefix="halfstar-sep-")
+    with open(os.path.join(folder, "r.txt"), "w") as f:
+        f.write("1|2|4.5|100\n3|x|2|\n")
+    rows = sorted(tuple(r) for r in read_rating_text(spark, folder, sep="|").collect())
+    assert rows == [(1, 2, 4.5, 100), (3, None, 2.0, None)]
+
+
+def test_rows_not_in_matches_nulls(spark):
+    from halfstar.operators.joins import rows_not_in
+
+    left = spark.createDataFrame([(1, None), (1, None), (2, "a"), (3, "b")], "k long, t string")
+    right = spark.createDataFrame([(1, None), (3, "b")], "k long, t string")
+    assert sorted(tuple(r) for r in rows_not_in(left, right).collect()) == [(2, "a")]
