@@ -289,7 +289,7 @@ def sweep_frame(
     items_rows: int | None = None,
     group_rows: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """One row of validation squared-error sums for every value of ``lambdas``. of the four-effect model for every value of ``lambdas``, in one query.
+    """One row of validation squared-error sums of the four-effect model, for every value of ``lambdas``, in one query.
 
     The fit is rewritten over pre-aggregated sums, which gives the same
     effects as ``fit_additive``:

@@ -171,17 +171,25 @@ def _first_rows_predicate(keyed: DataFrame, p: float, n_total: int) -> Column:
         )
         cuts[s] = _Cut(s, cuts[s].prefix, h, int(nth["_rid"]))
 
-    pred = None
-    prefix = F.substring("_h", 1, k)
-    for c in cuts.values():
-        inner = F.col("_h") < c.hash
-        if c.row_id is None:
-            inner = F.col("_h") <= c.hash
-        else:
-            inner = inner | ((F.col("_h") == c.hash) & (F.col("_rid") <= c.row_id))
-        cond = (F.col("_s") == c.stratum) & ((prefix < c.prefix) | ((prefix == c.prefix) & inner))
-        pred = cond if pred is None else pred | cond
-    return pred
+    # Each cut hash starts with its bucket prefix, so ordering by the full hash
+    # alone decides a row: one lookup of its stratum's cut and one comparison.
+    # A stratum without a cut (empty) draws nothing, as its lookups are NULL.
+    def per_stratum(value) -> Column:
+        expr = None
+        for c in cuts.values():
+            v = F.lit(value(c))
+            expr = F.when(F.col("_s") == c.stratum, v) if expr is None else expr.when(F.col("_s") == c.stratum, v)
+        return expr
+
+    cut_hash = per_stratum(lambda c: c.hash)
+    if not any(c.row_id is not None for c in cuts.values()):
+        return F.col("_h") <= cut_hash
+    # -1 leaves every copy of a cut hash out before ``_rid`` (ids are non-negative).
+    cut_row = per_stratum(lambda c: c.row_id if c.row_id is not None else -1)
+    whole = per_stratum(lambda c: c.row_id is None)
+    return (F.col("_h") < cut_hash) | (
+        (F.col("_h") == cut_hash) & (whole | (F.col("_rid") <= cut_row))
+    )
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:

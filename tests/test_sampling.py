@@ -37,6 +37,14 @@ def _rows(n, copies=0, seed=7):
     return out
 
 
+def test_draw_with_copies_at_the_cut_of_several_strata(spark):
+    rows = _rows(300) + [(1, 1, 4.0, 5)] * 400 + [(2, 2, 1.0, 6)] * 300 + [(3, 3, 5.0, 7)] * 250
+    df = spark.createDataFrame(rows, SCHEMA).repartition(6)
+    for p in (0.1, 0.35):
+        ours = stratified_draw(df, "rating", p, "t")
+        assert _multiset(ours) == _multiset(_brute_force(df, p, "t"))
+
+
 @pytest.mark.parametrize("n,copies,p", [(11, 0, 0.1), (500, 0, 0.1), (400, 300, 0.2), (50, 950, 0.1), (1, 0, 0.5)])
 def test_draw_equals_brute_force(spark, n, copies, p):
     df = spark.createDataFrame(_rows(n, copies), SCHEMA).repartition(5)
