@@ -14,7 +14,8 @@ every scan, shuffle and join.
 
 Effect tables hold one row per group (key, n, b_0 .. b_{m-1}); they stay
 distributed, and are materialized so that the lineage of a fit stays short.
-Each is joined back to the rows through a size-checked lookup join.
+Each is joined back through a size-checked lookup join: the item effect to
+the rows, the later effects to residual sums per (user, genres, year) cell.
 """
 
 from __future__ import annotations
@@ -120,17 +121,19 @@ def fit_additive(
     if mu is None:
         raise ValueError("cannot fit on an empty training set")
     keys = [k for _, k in effects]
+    # ``_w`` rows stand behind each line and ``_res_j`` holds their residual sum:
+    # one row each at first, then cells of the keys still to fit.
     rows = train.select(*keys, "rating").withColumns(
-        {_r(j): F.col("rating") - F.lit(mu) for j in range(m)}
+        {"_w": F.lit(1).cast("bigint"), **{_r(j): F.col("rating") - F.lit(mu) for j in range(m)}}
     )
     model = AdditiveModel(mu=mu, lambdas=lambdas)
     for i, (name, key) in enumerate(effects):
         grouped = rows.groupBy(key).agg(
-            F.count("*").alias("n"), *[F.sum(_r(j)).alias(f"_s_{j}") for j in range(m)]
+            F.sum("_w").alias("n"), *[F.sum(_r(j)).alias(f"_s_{j}") for j in range(m)]
         )
         table = grouped.select(
             key,
-            "n",
+            F.col("n").cast("bigint").alias("n"),
             *[(F.col(f"_s_{j}") / (F.col("n") + F.lit(lambdas[j]))).alias(_b(j)) for j in range(m)],
         )
         table = materialize(name, table)
@@ -139,11 +142,26 @@ def fit_additive(
         if i + 1 < len(effects):
             rows = join_effect(rows, effect, m)
             rows = rows.withColumns(
-                {_r(j): F.col(_r(j)) - F.col(_b(j)) for j in range(m)}
+                {_r(j): F.col(_r(j)) - F.col("_w") * F.col(_b(j)) for j in range(m)}
             ).drop(*[_b(j) for j in range(m)])
+            if i == 0:
+                rows = _fold_into_cells(rows, keys[1:], m)
     return model
 
 
+def _fold_into_cells(rows: DataFrame, keys: Sequence[str], m: int) -> DataFrame:
+    """Residual sums per distinct combination of the keys still to fit.
+
+    Every later effect is constant within such a cell, so its fit and the
+    residual updates are exact on the cells. The fold is a map-side
+    combined aggregate, so no later step joins or shuffles single ratings,
+    and a hot user holds at most one cell per (genres, year) pair.
+    """
+    return rows.groupBy(*keys).agg(
+        F.sum("_w").alias("_w"), *[F.sum(_r(j)).alias(_r(j)) for j in range(m)]
+    )
+
+
 def predict(rows: DataFrame, model: AdditiveModel, upto: int | None = None) -> DataFrame:
     """``rows`` with ``prediction_j`` per shrinkage value, using the first ``upto`` effects.
 
