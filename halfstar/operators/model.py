@@ -222,14 +222,64 @@ def rmse(df: DataFrame, label: str = "rating", prediction: str = "prediction", c
     return out
 
 
+def score_sums(rows: DataFrame, model: AdditiveModel) -> DataFrame:
+    """One row: ``rmse_j``, ``n_scored_j`` and ``n_missing_j`` per shrinkage value.
+
+    Rows with a prediction are scored. The user effect is applied to per-user
+    sums of the residual e left by the other effects, since
+    sum (e - b_u)^2 = sum e^2 - 2 b_u sum e + k b_u^2; single ratings are
+    never joined or shuffled on the user, so a hot user costs one row per
+    map task. A model without a user effect is scored row by row.
+    """
+    m = len(model.lambdas)
+    user = next((e for e in model.effects if e.key == "user_id"), None)
+    if user is None:
+        aggs = []
+        for j in range(m):
+            aggs.extend(rmse_columns(f"prediction_{j}", suffix=f"_{j}"))
+        return predict(rows, model).agg(*aggs)
+    out = rows
+    resid: list[Column] = [F.col("rating") - F.lit(model.mu) for _ in range(m)]
+    for e in model.effects:
+        if e is user:
+            continue
+        out = join_effect(out, e, m)
+        renamed = {_b(j): f"_{e.name}_{j}" for j in range(m)}
+        out = out.withColumnsRenamed(renamed)
+        resid = [resid[j] - F.col(renamed[_b(j)]) for j in range(m)]
+    per_user = (
+        out.select("user_id", *[resid[j].alias(f"_e_{j}") for j in range(m)])
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("_rows"),
+            *[F.count(f"_e_{j}").alias(f"_k_{j}") for j in range(m)],
+            *[F.sum(f"_e_{j}").alias(f"_se_{j}") for j in range(m)],
+            *[F.sum(F.col(f"_e_{j}") * F.col(f"_e_{j}")).alias(f"_see_{j}") for j in range(m)],
+        )
+    )
+    scored = join_effect(per_user, user, m)
+    aggs = [F.sum("_rows").alias("_rows")]
+    for j in range(m):
+        b = F.col(_b(j))
+        sse = F.col(f"_see_{j}") - 2 * b * F.col(f"_se_{j}") + F.col(f"_k_{j}") * b * b
+        aggs.append(F.sum(F.when(b.isNotNull(), sse)).alias(f"_sse_{j}"))
+        aggs.append(F.sum(F.when(b.isNotNull(), F.col(f"_k_{j}")).otherwise(F.lit(0))).alias(f"_k_{j}"))
+    sums = scored.agg(*aggs)
+    cols = []
+    for j in range(m):
+        k = F.coalesce(F.col(f"_k_{j}"), F.lit(0)).cast("bigint")
+        cols += [
+            F.when(k > 0, F.sqrt(F.greatest(F.col(f"_sse_{j}"), F.lit(0.0)) / k)).alias(f"rmse_{j}"),
+            k.alias(f"n_scored_{j}"),
+            (F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint") - k).alias(f"n_missing_{j}"),
+        ]
+    return sums.select(*cols)
+
+
 def score_lambdas(rows: DataFrame, model: AdditiveModel) -> list[dict]:
     """RMSE, n_scored and n_missing of every shrinkage value, in one aggregate."""
     m = len(model.lambdas)
-    scored = predict(rows, model)
-    aggs = []
-    for j in range(m):
-        aggs.extend(rmse_columns(f"prediction_{j}", suffix=f"_{j}"))
-    row = scored.agg(*aggs).first()
+    row = score_sums(rows, model).first()
     return [
         {
             "lam": model.lambdas[j],

@@ -21,6 +21,7 @@ from halfstar.operators.model import (
     predict,
     item_sums,
     rmse_columns,
+    score_sums,
     sweep_scores,
 )
 from halfstar.operators.tuning import grid_search
@@ -79,10 +80,7 @@ def sweep(st: Study, lambdas: Sequence[float]) -> list[dict]:
 def score_frame(rows: DataFrame, model: AdditiveModel) -> DataFrame:
     """One row per shrinkage value: lam, rmse, n_scored, n_missing (rows with a prediction scored)."""
     m = len(model.lambdas)
-    aggs = []
-    for j in range(m):
-        aggs.extend(rmse_columns(f"prediction_{j}", suffix=f"_{j}"))
-    wide = predict(rows, model).agg(*aggs)
+    wide = score_sums(rows, model)
     args = ", ".join(
         f"CAST({model.lambdas[j]!r} AS DOUBLE), rmse_{j}, n_scored_{j}, n_missing_{j}" for j in range(m)
     )

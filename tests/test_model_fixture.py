@@ -6,7 +6,7 @@ from fractions import Fraction as Q
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.model import fit_additive, nested_predictions, predict, rmse_columns
+from halfstar.operators.model import fit_additive, nested_predictions, predict, rmse_columns, score_sums
 
 ITEMS = {1: ("Action|Comedy", 1995), 2: ("Drama", 1995), 3: ("Action|Comedy", 2001), 4: ("Drama", 2001)}
 TRAIN = [(1, 1, 5.0), (1, 2, 4.0), (1, 3, 3.5), (2, 1, 4.0), (2, 4, 2.5), (3, 2, 3.0), (3, 3, 1.0), (3, 4, 1.0)]
@@ -105,3 +105,19 @@ def test_predictions_are_not_clipped(spark):
     m = fit_additive(train, [0.0])
     rows = spark.createDataFrame([(1, 2, 5.0, "A", 1)], schema)
     assert predict(rows, m).first()["prediction_0"] == pytest.approx(5.25, abs=1e-12)
+
+
+def test_scores_from_user_sums_equal_row_by_row_scores(spark, models):
+    # Validation rows plus an unseen user, an unseen item, a NULL genre and a repeated row.
+    extra = [(9, 1, 4.0, "Action|Comedy", 1995), (1, 7, 2.0, "Drama", 2001), (2, 1, 3.0, None, 1995)]
+    schema = "user_id long, item_id long, rating double, genres string, release_year long"
+    rows = _rows(spark, VALID + VALID[:1]).unionByName(spark.createDataFrame(extra, schema))
+    wide = score_sums(rows, models).first()
+    scored = predict(rows, models).collect()
+    for j in range(2):
+        preds = [(r["rating"], r[f"prediction_{j}"]) for r in scored]
+        hits = [(y, p) for y, p in preds if p is not None]
+        want = math.sqrt(sum((y - p) ** 2 for y, p in hits) / len(hits))
+        assert wide[f"rmse_{j}"] == pytest.approx(want, abs=1e-12)
+        assert wide[f"n_scored_{j}"] == len(hits)
+        assert wide[f"n_missing_{j}"] == len(preds) - len(hits)
