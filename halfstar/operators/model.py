@@ -264,9 +264,65 @@ def score_sums(rows: DataFrame, model: AdditiveModel) -> DataFrame:
         sse = F.col(f"_see_{j}") - 2 * b * F.col(f"_se_{j}") + F.col(f"_k_{j}") * b * b
         aggs.append(F.sum(F.when(b.isNotNull(), sse)).alias(f"_sse_{j}"))
         aggs.append(F.sum(F.when(b.isNotNull(), F.col(f"_k_{j}")).otherwise(F.lit(0))).alias(f"_k_{j}"))
-    sums = scored.agg(*aggs)
+    return _rmse_from_sums(scored.agg(*aggs), m)
+
+
+def nested_scores(rows: DataFrame, model: AdditiveModel) -> DataFrame:
+    """One row: ``rmse_k``, ``n_scored_k``, ``n_missing_k`` of the nested models.
+
+    Model k predicts with mu and the first k effects, using the first
+    shrinkage value; rows with a prediction are scored. As in
+    ``score_sums``, the user effect is applied to per-user sums of the
+    residuals, so single ratings are never joined on the user.
+    """
+    effects = model.effects
+    user = next((e for e in effects if e.key == "user_id"), None)
+    if user is None:
+        aggs = []
+        for k in range(len(effects) + 1):
+            aggs.extend(rmse_columns(f"prediction_{k}", suffix=f"_{k}"))
+        return nested_predictions(rows, model).agg(*aggs)
+    out = rows
+    for e in effects:
+        if e is not user:
+            out = join_effect(out, e, 1).withColumnRenamed(_b(0), f"_{e.name}")
+    resid: Column = F.col("rating") - F.lit(model.mu)
+    uses_user = []
     cols = []
-    for j in range(m):
+    for k in range(len(effects) + 1):
+        if k > 0 and effects[k - 1] is not user:
+            resid = resid - F.col(f"_{effects[k - 1].name}")
+        uses_user.append(any(e is user for e in effects[:k]))
+        cols.append(resid.alias(f"_e_{k}"))
+    n = len(cols)
+    per_user = (
+        out.select("user_id", *cols)
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("_rows"),
+            *[F.count(f"_e_{k}").alias(f"_k_{k}") for k in range(n)],
+            *[F.sum(f"_e_{k}").alias(f"_se_{k}") for k in range(n)],
+            *[F.sum(F.col(f"_e_{k}") * F.col(f"_e_{k}")).alias(f"_see_{k}") for k in range(n)],
+        )
+    )
+    scored = join_effect(per_user, user, 1)
+    b = F.col(_b(0))
+    aggs = [F.sum("_rows").alias("_rows")]
+    for k in range(n):
+        see, se, cnt = F.col(f"_see_{k}"), F.col(f"_se_{k}"), F.col(f"_k_{k}")
+        if uses_user[k]:
+            aggs.append(F.sum(F.when(b.isNotNull(), see - 2 * b * se + cnt * b * b)).alias(f"_sse_{k}"))
+            aggs.append(F.sum(F.when(b.isNotNull(), cnt).otherwise(F.lit(0))).alias(f"_k_{k}"))
+        else:
+            aggs.append(F.sum(see).alias(f"_sse_{k}"))
+            aggs.append(F.sum(cnt).alias(f"_k_{k}"))
+    return _rmse_from_sums(scored.agg(*aggs), n)
+
+
+def _rmse_from_sums(sums: DataFrame, n: int) -> DataFrame:
+    """``rmse_j``, ``n_scored_j``, ``n_missing_j`` from ``_sse_j``, ``_k_j`` and ``_rows``."""
+    cols = []
+    for j in range(n):
         k = F.coalesce(F.col(f"_k_{j}"), F.lit(0)).cast("bigint")
         cols += [
             F.when(k > 0, F.sqrt(F.greatest(F.col(f"_sse_{j}"), F.lit(0.0)) / k)).alias(f"rmse_{j}"),

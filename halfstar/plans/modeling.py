@@ -17,10 +17,9 @@ from halfstar.operators.model import (
     fit_additive,
     global_mean as mean_of,
     group_counts,
-    nested_predictions,
+    nested_scores,
     predict,
     item_sums,
-    rmse_columns,
     score_sums,
     sweep_scores,
 )
@@ -138,14 +137,11 @@ def model_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 def ladder(st: Study) -> DataFrame:
     """Validation RMSE of the five nested unshrunk models of a study."""
     model = train_fit(st, [0.0])
-    scored = nested_predictions(st.validation(), model)
-    aggs = []
-    for k in range(len(LADDER_METHODS)):
-        aggs.extend(rmse_columns(f"prediction_{k}", suffix=f"_{k}"))
+    wide = nested_scores(st.validation(), model)
     args = ", ".join(
         f"{k + 1}, '{name}', rmse_{k}, n_scored_{k}, n_missing_{k}" for k, name in enumerate(LADDER_METHODS)
     )
-    return scored.agg(*aggs).selectExpr(
+    return wide.selectExpr(
         f"stack({len(LADDER_METHODS)}, {args}) AS (step, method, rmse, n_scored, n_missing)"
     )
 

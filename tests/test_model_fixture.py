@@ -6,7 +6,7 @@ from fractions import Fraction as Q
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.model import fit_additive, nested_predictions, predict, rmse_columns, score_sums
+from halfstar.operators.model import fit_additive, nested_predictions, nested_scores, predict, rmse_columns, score_sums
 
 ITEMS = {1: ("Action|Comedy", 1995), 2: ("Drama", 1995), 3: ("Action|Comedy", 2001), 4: ("Drama", 2001)}
 TRAIN = [(1, 1, 5.0), (1, 2, 4.0), (1, 3, 3.5), (2, 1, 4.0), (2, 4, 2.5), (3, 2, 3.0), (3, 3, 1.0), (3, 4, 1.0)]
@@ -121,3 +121,19 @@ def test_scores_from_user_sums_equal_row_by_row_scores(spark, models):
         assert wide[f"rmse_{j}"] == pytest.approx(want, abs=1e-12)
         assert wide[f"n_scored_{j}"] == len(hits)
         assert wide[f"n_missing_{j}"] == len(preds) - len(hits)
+
+
+def test_nested_scores_equal_row_by_row_scores(spark):
+    # Validation rows plus an unseen user, an unseen item and an unseen genre string.
+    lam0 = fit_additive(_rows(spark, TRAIN), [0.0])
+    extra = [(9, 1, 4.0, "Action|Comedy", 1995), (1, 7, 2.0, "Drama", 2001), (2, 1, 3.0, "Horror", 1995)]
+    schema = "user_id long, item_id long, rating double, genres string, release_year long"
+    rows = _rows(spark, VALID).unionByName(spark.createDataFrame(extra, schema))
+    wide = nested_scores(rows, lam0).first()
+    scored = nested_predictions(rows, lam0).collect()
+    for k in range(5):
+        preds = [(r["rating"], r[f"prediction_{k}"]) for r in scored]
+        hits = [(y, p) for y, p in preds if p is not None]
+        want = math.sqrt(sum((y - p) ** 2 for y, p in hits) / len(hits))
+        assert wide[f"rmse_{k}"] == pytest.approx(want, abs=1e-12), k
+        assert (wide[f"n_scored_{k}"], wide[f"n_missing_{k}"]) == (len(hits), len(preds) - len(hits)), k
