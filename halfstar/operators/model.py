@@ -14,8 +14,10 @@ every scan, shuffle and join.
 
 Effect tables hold one row per group (key, n, b_0 .. b_{m-1}); they stay
 distributed, and are materialized so that the lineage of a fit stays short.
-Each is joined back through a size-checked lookup join: the item effect to
-the rows, the later effects to residual sums per (user, genres, year) cell.
+Each is joined back through a size-checked lookup join. When a later
+effect table (users, as data grows) is too large to broadcast, the rows are
+first folded into residual sums per cell of the remaining keys, so the join
+meets cells instead of single ratings.
 """
 
 from __future__ import annotations
@@ -91,18 +93,21 @@ def join_effect(rows: DataFrame, effect: EffectTable, m: int) -> DataFrame:
     """``rows`` with the effect's ``b_j`` columns looked up by its key (NULL when unseen)."""
     cols = [effect.key] + [_b(j) for j in range(m)]
     null_safe = [effect.key] if effect.key in NULLABLE_KEYS else []
-    row_bytes = _KEY_BYTES.get(effect.key, 32) + 8 * m + 16
     return lookup_join(
         rows,
         effect.table.select(*cols),
         [effect.key],
         "left",
         null_safe=null_safe,
-        row_bytes=row_bytes,
+        row_bytes=_row_bytes(effect, m),
         table_rows=effect.n_rows,
     )
 
 
+def _row_bytes(effect: EffectTable, m: int) -> int:
+    return _KEY_BYTES.get(effect.key, 32) + 8 * m + 16
+
+
 def fit_additive(
     train: DataFrame,
     lambdas: Sequence[float],
@@ -127,6 +132,8 @@ def fit_additive(
         {"_w": F.lit(1).cast("bigint"), **{_r(j): F.col("rating") - F.lit(mu) for j in range(m)}}
     )
     model = AdditiveModel(mu=mu, lambdas=lambdas)
+    spark = train.sparkSession
+    folded = False
     for i, (name, key) in enumerate(effects):
         grouped = rows.groupBy(key).agg(
             F.sum("_w").alias("n"), *[F.sum(_r(j)).alias(f"_s_{j}") for j in range(m)]
@@ -140,20 +147,23 @@ def fit_additive(
         effect = EffectTable(name, key, table, table.count())
         model.effects.append(effect)
         if i + 1 < len(effects):
+            if i > 0 and not folded and not fits_broadcast(spark, effect.n_rows, _row_bytes(effect, m)):
+                # Too many groups to broadcast (users, as data grows): rather
+                # than shuffle single ratings to meet the table, fold them.
+                rows = _fold_into_cells(rows, keys[i:], m)
+                folded = True
             rows = join_effect(rows, effect, m)
             rows = rows.withColumns(
                 {_r(j): F.col(_r(j)) - F.col("_w") * F.col(_b(j)) for j in range(m)}
             ).drop(*[_b(j) for j in range(m)])
-            if i == 0:
-                rows = _fold_into_cells(rows, keys[1:], m)
     return model
 
 
 def _fold_into_cells(rows: DataFrame, keys: Sequence[str], m: int) -> DataFrame:
     """Residual sums per distinct combination of the keys still to fit.
 
-    Every later effect is constant within such a cell, so its fit and the
-    residual updates are exact on the cells. The fold is a map-side
+    Every remaining effect is constant within such a cell, so its fit and
+    the residual updates are exact on the cells. The fold is a map-side
     combined aggregate, so no later step joins or shuffles single ratings,
     and a hot user holds at most one cell per (genres, year) pair.
     """

@@ -22,11 +22,14 @@ def _dev(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of the development and holdout sets, and their row total."""
     dh = study_for(spark, data_dir).dev_holdout()
-    return dh.rollup("split").agg(F.count("*").alias("n_rows")).select(
-        F.coalesce("split", F.lit("total")).alias("dataset"),
-        "n_rows",
-        F.lit(len(JOINED_COLUMNS)).alias("n_columns"),
+    counts = dh.groupBy("split").agg(F.count("*").alias("n_rows"))
+    # Both sets always get a row, with 0 when a split holds no rows; counts has at most two.
+    names = spark.createDataFrame([("dev",), ("holdout",)], "split string")
+    per_set = names.join(F.broadcast(counts), "split", "left").select(
+        F.col("split").alias("dataset"), F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
     )
+    total = per_set.agg(F.lit("total").alias("dataset"), F.sum("n_rows").cast("bigint").alias("n_rows"))
+    return per_set.unionByName(total).select("dataset", "n_rows", F.lit(len(JOINED_COLUMNS)).alias("n_columns"))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

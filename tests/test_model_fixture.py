@@ -137,3 +137,23 @@ def test_nested_scores_equal_row_by_row_scores(spark):
         want = math.sqrt(sum((y - p) ** 2 for y, p in hits) / len(hits))
         assert wide[f"rmse_{k}"] == pytest.approx(want, abs=1e-12), k
         assert (wide[f"n_scored_{k}"], wide[f"n_missing_{k}"]) == (len(hits), len(preds) - len(hits)), k
+
+
+def test_effects_when_no_table_may_be_broadcast(spark):
+    # With broadcasts off, ratings are folded into (user, genres, year) cells before the user join.
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        m = fit_additive(_rows(spark, TRAIN), [0.0, 2.0])
+        tables = {e.name: {r[e.key]: (r["b_0"], r["b_1"]) for r in e.table.collect()} for e in m.effects}
+        wide = score_sums(_rows(spark, VALID), m).first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    for j, lam in enumerate((0, 2)):
+        for name, want in EXPECTED[lam].items():
+            if name == "rmse":
+                assert wide[f"rmse_{j}"] == pytest.approx(want[-1], abs=1e-6)
+                continue
+            assert set(tables[name]) == set(want)
+            for k, v in want.items():
+                assert tables[name][k][j] == pytest.approx(float(v), abs=1e-12), (name, k)
