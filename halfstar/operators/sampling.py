@@ -222,11 +222,13 @@ def stratified_draw(
 
     Rows are ordered by ``draw_order(salt, seed)``. Each row gets a row id
     at the scan, which only orders identical rows (they are interchangeable);
-    ``keep`` materializes the rows with their id and hash once, so the
-    passes that locate the cut read them without recomputing either.
+    ``keep`` materializes the rows with their id once, so every pass that
+    locates the cut sees the same ids even if the scan is split differently
+    later. The hash is a function of the row and is recomputed in each pass,
+    which costs less than writing and reading 32 more bytes per row.
     """
     keyed = spread(df.withColumn("_rid", F.monotonically_increasing_id()), "_rid")
-    keyed = keep(keyed.withColumn("_h", draw_order(salt, seed)))
+    keyed = keep(keyed).withColumn("_h", draw_order(salt, seed))
     breaks, n = quantile_breaks(keyed, column)
     keyed = keyed.withColumn("_s", stratum_of(column, breaks) if breaks else F.lit(1))
     pred = _first_rows_predicate(keyed, p, n) if n else F.lit(False)
