@@ -9,8 +9,11 @@ the minimum.
 Finding the rank cut never sorts a whole stratum in one task. Row counts per
 hash prefix locate the prefix bucket holding the cut; counts per full hash
 inside that bucket locate the cut hash; and, as identical rows share a hash,
-counts per input partition of those copies locate the exact copy, ordered
-by a row id taken at the scan. Each step aggregates before it shuffles, so
+counts per row group of those copies locate the exact copy, ordered by the
+row's position. A row's group and position are its file and row index when
+the input is read straight from Parquet files, so a large input is never
+copied; a small input, or one built in memory, is spread over the cores
+with ids taken at the scan and written once. Each step aggregates before it shuffles, so
 a stratum, a hot key or a group of copies holding a third of the rows
 still spreads over many tasks. The result is one boolean expression of
 constants, evaluated row by row without a join.
@@ -22,6 +25,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,13 +104,16 @@ class _Cut:
     stratum: int
     prefix: str
     hash: str | None = None
-    row_id: int | None = None
+    # The last drawn copy of the cut hash, when only some copies are drawn.
+    group: object = None
+    index: int | None = None
 
 
 def _first_rows_predicate(keyed: DataFrame, p: float, n_total: int) -> Column:
     """Predicate true for the first ceil(p * n_s) rows of every stratum s.
 
-    ``keyed`` holds ``_s`` (stratum), ``_h`` (order hash) and ``_rid`` (row id).
+    ``keyed`` holds ``_s`` (stratum), ``_h`` (order hash), and ``_rg`` and
+    ``_ri``, the row's group and its position in it, which order copies.
     """
     k = _prefix_length(n_total)
     buckets = keyed.groupBy("_s", F.substring("_h", 1, k).alias("_p")).agg(F.count("*").alias("c"))
@@ -155,21 +162,22 @@ def _first_rows_predicate(keyed: DataFrame, p: float, n_total: int) -> Column:
 
     for s, h, take in partial:
         copies = keyed.where((F.col("_s") == s) & (F.col("_h") == h))
-        per_part = copies.groupBy(F.shiftright("_rid", _ROW_BITS).alias("_pid")).agg(F.count("*").alias("c"))
-        running_p = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
-        cut_part = (
-            per_part.withColumn("cum", F.sum("c").over(running_p))
+        per_group = copies.groupBy("_rg").agg(F.count("*").alias("c"))
+        running_g = Window.orderBy("_rg").rowsBetween(Window.unboundedPreceding, 0)
+        cut_group = (
+            per_group.withColumn("cum", F.sum("c").over(running_g))
             .where((F.col("cum") >= take) & (F.col("cum") - F.col("c") < take))
-            .select("_pid", (F.lit(take) - (F.col("cum") - F.col("c"))).alias("take"))
+            .select("_rg", (F.lit(take) - (F.col("cum") - F.col("c"))).alias("take"))
             .first()
         )
-        in_part = copies.where(F.shiftright("_rid", _ROW_BITS) == cut_part["_pid"])
+        # One group (a file or an input partition) holds at most one task's rows.
+        in_group = copies.where(F.col("_rg") == F.lit(cut_group["_rg"]))
         nth = (
-            in_part.select("_rid", F.row_number().over(Window.orderBy("_rid")).alias("rn"))
-            .where(F.col("rn") == cut_part["take"])
+            in_group.select("_ri", F.row_number().over(Window.orderBy("_ri")).alias("rn"))
+            .where(F.col("rn") == cut_group["take"])
             .first()
         )
-        cuts[s] = _Cut(s, cuts[s].prefix, h, int(nth["_rid"]))
+        cuts[s] = _Cut(s, cuts[s].prefix, h, cut_group["_rg"], int(nth["_ri"]))
 
     # Each cut hash starts with its bucket prefix, so ordering by the full hash
     # alone decides a row: one lookup of its stratum's cut and one comparison.
@@ -182,14 +190,20 @@ def _first_rows_predicate(keyed: DataFrame, p: float, n_total: int) -> Column:
         return expr
 
     cut_hash = per_stratum(lambda c: c.hash)
-    if not any(c.row_id is not None for c in cuts.values()):
+    split = [c for c in cuts.values() if c.index is not None]
+    if not split:
         return F.col("_h") <= cut_hash
-    # -1 leaves every copy of a cut hash out before ``_rid`` (ids are non-negative).
-    cut_row = per_stratum(lambda c: c.row_id if c.row_id is not None else -1)
-    whole = per_stratum(lambda c: c.row_id is None)
-    return (F.col("_h") < cut_hash) | (
-        (F.col("_h") == cut_hash) & (whole | (F.col("_rid") <= cut_row))
-    )
+    # Strata whose cut takes every copy of the cut hash, then the copies drawn
+    # in the others: those before the cut copy in (group, position) order.
+    whole = per_stratum(lambda c: c.index is None)
+    before = None
+    for c in split:
+        cond = (F.col("_s") == c.stratum) & (
+            (F.col("_rg") < F.lit(c.group))
+            | ((F.col("_rg") == F.lit(c.group)) & (F.col("_ri") <= F.lit(c.index)))
+        )
+        before = cond if before is None else before | cond
+    return (F.col("_h") < cut_hash) | ((F.col("_h") == cut_hash) & (whole | before))
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
@@ -199,12 +213,30 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     work in one or two tasks; a large input already has enough partitions
     and is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
+    if _is_small(df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
     return df
 
 
+def _is_small(df: DataFrame) -> bool:
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def file_positions(df: DataFrame) -> DataFrame | None:
+    """``df`` with ``_rg`` (its file) and ``_ri`` (row index in the file), or None.
+
+    Available when ``df`` reads Parquet files straight through filters and
+    projections. A row keeps both values however the files are split into
+    tasks, so every pass over ``df`` orders identical rows the same way.
+    """
+    try:
+        out = df.withColumns({"_rg": F.col("_metadata.file_path"), "_ri": F.col("_metadata.row_index")})
+        out.schema  # resolves the metadata columns now, or raises
+    except AnalysisException:
+        return None
+    return out
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
@@ -220,16 +252,23 @@ def stratified_draw(
 ) -> DataFrame:
     """``df`` with a boolean ``flag``: the first ceil(p * n) rows of each stratum.
 
-    Rows are ordered by ``draw_order(salt, seed)``. Each row gets a row id
-    at the scan, which only orders identical rows (they are interchangeable);
-    ``keep`` materializes the rows with their id once, so every pass that
-    locates the cut sees the same ids even if the scan is split differently
-    later. The hash is a function of the row and is recomputed in each pass,
-    which costs less than writing and reading 32 more bytes per row.
+    Rows are ordered by ``draw_order(salt, seed)``; identical rows (which
+    are interchangeable) by their position. A large input read from Parquet
+    uses each row's file and row index and is only scanned. Otherwise each
+    row gets an id at the scan, and ``keep`` materializes the rows with
+    their id once, so every pass that locates the cut sees the same ids even
+    if the scan is split differently later. The hash is a function of the
+    row and is recomputed in each pass, which costs less than writing and
+    reading 32 more bytes per row.
     """
-    keyed = spread(df.withColumn("_rid", F.monotonically_increasing_id()), "_rid")
-    keyed = keep(keyed).withColumn("_h", draw_order(salt, seed))
+    keyed = None if _is_small(df) else file_positions(df)
+    if keyed is None:
+        with_id = spread(df.withColumn("_rid", F.monotonically_increasing_id()), "_rid")
+        keyed = keep(with_id).withColumns(
+            {"_rg": F.shiftright("_rid", _ROW_BITS), "_ri": F.col("_rid")}
+        ).drop("_rid")
+    keyed = keyed.withColumn("_h", draw_order(salt, seed))
     breaks, n = quantile_breaks(keyed, column)
     keyed = keyed.withColumn("_s", stratum_of(column, breaks) if breaks else F.lit(1))
     pred = _first_rows_predicate(keyed, p, n) if n else F.lit(False)
-    return keyed.withColumn(flag, F.coalesce(pred, F.lit(False))).drop("_rid", "_s", "_h")
+    return keyed.withColumn(flag, F.coalesce(pred, F.lit(False))).drop("_rg", "_ri", "_s", "_h")

@@ -1,12 +1,20 @@
 """The exact stratified draw against a brute-force window, on small built tables."""
 
 import math
+import tempfile
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.sampling import draw_order, quantile_breaks, strata_table, stratified_draw, stratum_of
+from halfstar.operators.sampling import (
+    draw_order,
+    file_positions,
+    quantile_breaks,
+    strata_table,
+    stratified_draw,
+    stratum_of,
+)
 
 SCHEMA = "user_id long, item_id long, rating double, ts long"
 
@@ -73,3 +81,21 @@ def test_strata_include_empty_and_single(spark):
     same = spark.createDataFrame([(1, 1, 3.0, 1), (2, 2, 3.0, 2)], SCHEMA)
     rows = strata_table(same, "rating", quantile_breaks(same, "rating")[0]).collect()
     assert [(r["stratum"], r["low"], r["high"], r["n"]) for r in rows] == [(1, 3.0, 3.0, 2)]
+
+
+def test_draw_over_parquet_files_orders_copies_by_file_position(spark):
+    rows = _rows(600) + [(1, 1, 4.0, 5)] * 500 + [(2, 2, 1.0, 6)] * 200
+    folder = tempfile.mkdtemp(prefix="halfstar-draw-") + "/rows"
+    spark.createDataFrame(rows, SCHEMA).repartition(40).write.parquet(folder)
+    df = spark.read.parquet(folder).where("rating IS NOT NULL")
+    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert file_positions(df) is not None
+    for p in (0.1, 0.3):
+        drawn = stratified_draw(df, "rating", p, "t")
+        assert drawn.columns == df.columns + ["drawn"]
+        assert _multiset(drawn) == _multiset(_brute_force(df, p, "t"))
+        assert _multiset(drawn) == _multiset(stratified_draw(df.repartition(3), "rating", p, "t"))
+
+
+def test_file_positions_need_a_file_scan(spark):
+    assert file_positions(spark.createDataFrame(_rows(5), SCHEMA)) is None
