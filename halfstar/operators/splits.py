@@ -29,12 +29,18 @@ def keep_known_keys(rows: DataFrame, known: DataFrame, keys: list[str], bounds:
 
     Each key is checked on its own (the user is known and the item is known,
     not the pair). ``bounds`` may give an upper bound of each key's distinct
-    values, used for the broadcast size check.
+    values, used for the broadcast size check; without one, the distinct ids
+    are checkpointed and counted, so they are computed once for both the
+    size check and the join.
     """
     out = rows
     for k in keys:
         ids = known.select(k).distinct().withColumn(f"known_{k}", F.lit(True))
-        out = lookup_join(out, ids, [k], "left", row_bytes=16, table_rows=(bounds or {}).get(k))
+        n = (bounds or {}).get(k)
+        if n is None:
+            ids = ids.checkpoint(eager=True)
+            n = ids.count()
+        out = lookup_join(out, ids, [k], "left", row_bytes=16, table_rows=n)
         out = out.withColumn(f"known_{k}", F.coalesce(F.col(f"known_{k}"), F.lit(False)))
     return out
 
@@ -50,13 +56,9 @@ def holdout_split(valid: DataFrame, p: float = 0.1, seed: int = 1, keep: Keep =
     drawn = stratified_draw(valid.select(*RATING_COLUMNS), "rating", p, "holdout", seed, flag="_cand", keep=keep)
     rest = drawn.where(~F.col("_cand")).select(*RATING_COLUMNS)
     cands = drawn.where(F.col("_cand")).select(*RATING_COLUMNS)
-    # The known ids are at most the distinct ids of all drawn rows; counting
-    # those bounds lets a small id table be broadcast, so the candidates are
-    # not shuffled on a hot item or user.
-    bounds = drawn.agg(
-        F.count_distinct("user_id").alias("user_id"), F.count_distinct("item_id").alias("item_id")
-    ).first().asDict()
-    checked = keep_known_keys(cands, rest, ["user_id", "item_id"], bounds)
+    # The id tables are counted before the join, so a small one is broadcast
+    # and the candidates are not shuffled on a hot item or user.
+    checked = keep_known_keys(cands, rest, ["user_id", "item_id"])
     u, i = F.col("known_user_id"), F.col("known_item_id")
     reason = (
         F.when(u & i, F.lit(None).cast("string"))
