@@ -97,9 +97,18 @@ def rows_in_large_groups(df: DataFrame, key: str, more_than: int = 50) -> DataFr
 
 
 def top_n_with_ties(df: DataFrame, by: str, n: int = 10, rank_col: str = "rank") -> DataFrame:
-    """Rows whose descending rank on ``by`` is at most ``n``; ties share a rank."""
+    """Rows whose descending rank on ``by`` is at most ``n``; ties share a rank.
+
+    A row's rank is one more than the rows above it, so exactly the rows at
+    or above the n-th largest value rank n or better. That value comes from a
+    distributed top-n (at most n values reach the driver), and only the rows
+    at or above it, the answer itself, are ranked in one window.
+    """
+    top = df.select(by).orderBy(F.desc(by)).limit(n).collect()
+    cut = top[-1][0] if len(top) == n else None
+    kept = df if cut is None else df.where(F.col(by) >= F.lit(cut))
     w = Window.orderBy(F.desc(by))
-    return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= n)
+    return kept.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= n)
 
 
 def genre_counts(df: DataFrame) -> DataFrame:
