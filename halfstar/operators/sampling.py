@@ -10,7 +10,7 @@ Finding the rank cut never sorts a whole stratum in one task. Row counts per
 hash prefix locate the prefix bucket holding the cut; counts per full hash
 inside that bucket locate the cut hash; and, as identical rows share a hash,
 counts per row group of those copies locate the exact copy, ordered by the
-row's position. A row's group and position are its file and row index when
+row's position. A row's group and position are its file block and row index when
 the input is read straight from Parquet files, so a large input is never
 copied; a small input, or one built in memory, is spread over the cores
 with ids taken at the scan and written once. Each step aggregates before it shuffles, so
@@ -34,6 +34,9 @@ QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 # Bits of the partition index inside monotonically_increasing_id().
 _ROW_BITS = 33
 
+# Rows of a file block (2^20) when copies are ordered by file position.
+_BLOCK_BITS = 20
+
 
 def quantile_breaks(df: DataFrame, column: str, probs: Sequence[float] = QUARTILES) -> tuple[list[float], int]:
     """Distinct exact quantiles (linear interpolation) of ``column`` and the row count.
@@ -170,7 +173,7 @@ def _first_rows_predicate(keyed: DataFrame, p: float, n_total: int) -> Column:
             .select("_rg", (F.lit(take) - (F.col("cum") - F.col("c"))).alias("take"))
             .first()
         )
-        # One group (a file or an input partition) holds at most one task's rows.
+        # One group (a file block or an input partition) holds at most one task's rows.
         in_group = copies.where(F.col("_rg") == F.lit(cut_group["_rg"]))
         nth = (
             in_group.select("_ri", F.row_number().over(Window.orderBy("_ri")).alias("rn"))
@@ -223,14 +226,19 @@ def _is_small(df: DataFrame) -> bool:
 
 
 def file_positions(df: DataFrame) -> DataFrame | None:
-    """``df`` with ``_rg`` (its file) and ``_ri`` (row index in the file), or None.
+    """``df`` with ``_rg`` (a block of its file) and ``_ri`` (row index in the file), or None.
 
     Available when ``df`` reads Parquet files straight through filters and
     projections. A row keeps both values however the files are split into
-    tasks, so every pass over ``df`` orders identical rows the same way.
+    tasks, so every pass over ``df`` orders identical rows the same way. A
+    block is the file path and a fixed-width count of 2^20 rows, so ordering
+    the copies inside one block never holds more than that many rows.
     """
+    block = F.lpad(F.shiftright(F.col("_metadata.row_index"), _BLOCK_BITS).cast("string"), 12, "0")
     try:
-        out = df.withColumns({"_rg": F.col("_metadata.file_path"), "_ri": F.col("_metadata.row_index")})
+        out = df.withColumns(
+            {"_rg": F.concat(F.col("_metadata.file_path"), F.lit("#"), block), "_ri": F.col("_metadata.row_index")}
+        )
         out.schema  # resolves the metadata columns now, or raises
     except AnalysisException:
         return None

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from halfstar.operators import sampling
 from halfstar.operators.sampling import (
     draw_order,
     file_positions,
@@ -99,3 +100,16 @@ def test_draw_over_parquet_files_orders_copies_by_file_position(spark):
 
 def test_file_positions_need_a_file_scan(spark):
     assert file_positions(spark.createDataFrame(_rows(5), SCHEMA)) is None
+
+
+def test_draw_over_parquet_files_with_many_blocks_per_file(spark, monkeypatch):
+    # Blocks of 8 rows, so copies at the cut span several blocks of a file.
+    monkeypatch.setattr(sampling, "_BLOCK_BITS", 3)
+    rows = _rows(300) + [(1, 1, 4.0, 5)] * 400 + [(2, 2, 1.0, 6)] * 150
+    folder = tempfile.mkdtemp(prefix="halfstar-blocks-") + "/rows"
+    spark.createDataFrame(rows, SCHEMA).repartition(16).write.parquet(folder)
+    df = spark.read.parquet(folder)
+    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert file_positions(df).select("_rg").distinct().count() > 16
+    for p in (0.1, 0.3):
+        assert _multiset(stratified_draw(df, "rating", p, "t")) == _multiset(_brute_force(df, p, "t"))
