@@ -382,6 +382,10 @@ def group_counts(train: DataFrame) -> tuple[int, int]:
     return int(row["g"]), int(row["y"])
 
 
+# Per-item columns a sweep reads; rows that already carry them are not joined again.
+ITEM_SUM_COLUMNS = frozenset({"n_i", "sum_i"})
+
+
 def item_sums(train: DataFrame) -> DataFrame:
     """Per training item: rows and rating sum (independent of mu and shrinkage)."""
     return train.groupBy("item_id").agg(F.count("*").alias("n_i"), F.sum("rating").alias("sum_i"))
@@ -440,6 +444,10 @@ def sweep_frame(
     residual before the user effect: sum (e - b_u)^2 = sum e^2 - 2 b_u sum e
     + n b_u^2. A row without an item, user, genre or year group is unscored.
 
+    Rows of ``train`` or ``validation`` that already carry ``n_i`` and
+    ``sum_i`` (the item's training rows and rating sum) are used as they
+    are, so a caller can attach them once for many sweeps.
+
     ``group_rows`` gives the number of genre and year groups of ``train``
     (counted when omitted); their effect tables are broadcast to the
     validation rows when that size fits the broadcast threshold, so the rows
@@ -457,10 +465,14 @@ def sweep_frame(
     mu_c = F.lit(float(mu))
     b_item = [(F.col("sum_i") - F.col("n_i") * mu_c) / (F.col("n_i") + lam[j]) for j in range(m)]
 
+    row_cols = ["item_id", "user_id", "genres", "release_year", "rating"]
+
     def with_items(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, items, ["item_id"], "left", row_bytes=24, table_rows=items_rows)
+        if ITEM_SUM_COLUMNS <= set(rows.columns):
+            return rows.select(*row_cols, *sorted(ITEM_SUM_COLUMNS))
+        return lookup_join(rows.select(*row_cols), items, ["item_id"], "left", row_bytes=24, table_rows=items_rows)
 
-    t1 = with_items(train.select("item_id", "user_id", "genres", "release_year", "rating"))
+    t1 = with_items(train)
     p = t1.groupBy("user_id", "genres", "release_year").agg(
         F.count("*").alias("n"),
         *[F.sum(F.col("rating") - mu_c - b_item[j]).alias(f"s_{j}") for j in range(m)],
@@ -495,7 +507,7 @@ def sweep_frame(
     width = _KEY_BYTES["genres"] + 8 * m + 16
     g_side = F.broadcast(g) if fits_broadcast(spark, n_genres, width) else g
     y_side = F.broadcast(years) if fits_broadcast(spark, n_years, 8 * m + 24) else years
-    v = with_items(validation.select("item_id", "user_id", "genres", "release_year", "rating"))
+    v = with_items(validation)
     v = v.join(g_side, v["genres"].eqNullSafe(g_side["_g"]), "left").drop("_g")
     v = v.join(y_side, v["release_year"].eqNullSafe(y_side["_y"]), "left").drop("_y")
     e = [F.col("rating") - mu_c - b_item[j] - F.col(f"bg_{j}") - F.col(f"by_{j}") for j in range(m)]

@@ -23,6 +23,7 @@ from halfstar.operators.model import (
     score_sums,
     sweep_scores,
 )
+from halfstar.operators.joins import fits_broadcast, lookup_join
 from halfstar.operators.tuning import grid_search
 from halfstar.plans.study import STUDY_SPLITS_SQL, Study, study_for
 
@@ -67,13 +68,34 @@ def train_item_sums(st: Study) -> tuple[DataFrame, int]:
     return st._values["train_item_sums"]
 
 
+def sweep_rows(st: Study) -> tuple[DataFrame, DataFrame]:
+    """Train and validation rows for the sweeps.
+
+    When the item table is too large to broadcast, every sweep would shuffle
+    all rows to meet it on the item (a hot title included); the item's sums
+    are then attached once per study and written, and each of the tuning
+    fits reads them. A small item table is broadcast in each sweep instead.
+    """
+    items, n_items = train_item_sums(st)
+    if fits_broadcast(st.spark, n_items, 24):
+        return st.train(), st.validation()
+
+    def attach(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows.select(*MODEL_COLUMNS), items, ["item_id"], "left", row_bytes=24, table_rows=n_items)
+
+    train = st._table("train_with_item_sums", lambda: attach(st.train()))
+    validation = st._table("validation_with_item_sums", lambda: attach(st.validation()))
+    return train, validation
+
+
 def sweep(st: Study, lambdas: Sequence[float]) -> list[dict]:
     """Validation scores of the train fit for every shrinkage value, one query per call."""
     mu, _ = train_mean(st)
     items, n_items = train_item_sums(st)
     if "train_groups" not in st._values:
         st._values["train_groups"] = group_counts(st.train())
-    return sweep_scores(st.train(), st.validation(), lambdas, mu, items, n_items, st._values["train_groups"])
+    train, validation = sweep_rows(st)
+    return sweep_scores(train, validation, lambdas, mu, items, n_items, st._values["train_groups"])
 
 
 def score_frame(rows: DataFrame, model: AdditiveModel) -> DataFrame:
