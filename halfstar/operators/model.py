@@ -342,21 +342,6 @@ def _rmse_from_sums(sums: DataFrame, n: int) -> DataFrame:
     return sums.select(*cols)
 
 
-def score_lambdas(rows: DataFrame, model: AdditiveModel) -> list[dict]:
-    """RMSE, n_scored and n_missing of every shrinkage value, in one aggregate."""
-    m = len(model.lambdas)
-    row = score_sums(rows, model).first()
-    return [
-        {
-            "lam": model.lambdas[j],
-            "rmse": row[f"rmse_{j}"],
-            "n_scored": row[f"n_scored_{j}"],
-            "n_missing": row[f"n_missing_{j}"],
-        }
-        for j in range(m)
-    ]
-
-
 def effect_rows(model: AdditiveModel, j: int = 0) -> DataFrame:
     """All effect groups as rows: effect, key (as text), n, value."""
     parts = [
