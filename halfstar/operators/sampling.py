@@ -10,13 +10,13 @@ Finding the rank cut never sorts a whole stratum in one task. Row counts per
 hash prefix locate the prefix bucket holding the cut; counts per full hash
 inside that bucket locate the cut hash; and, as identical rows share a hash,
 counts per row group of those copies locate the exact copy, ordered by the
-row's position. A row's group and position are its file block and row index when
-the input is read straight from Parquet files, so a large input is never
-copied; a small input, or one built in memory, is spread over the cores
-with ids taken at the scan and written once. Each step aggregates before it shuffles, so
-a stratum, a hot key or a group of copies holding a third of the rows
-still spreads over many tasks. The result is one boolean expression of
-constants, evaluated row by row without a join.
+row's position. A row's group and position are its file block and row index
+when the input is read straight from Parquet files, so a large input is
+never copied; a small input, or one built in memory, is spread over the
+cores with ids taken at the scan and written once. Each step aggregates
+before it shuffles, so a stratum, a hot key or a group of copies holding a
+third of the rows still spreads over many tasks. The result is one boolean
+expression of constants, evaluated row by row without a join.
 """
 
 from __future__ import annotations
