@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.operators.quantiles import exact_quantiles
+
 
 def kde_bandwidth(n: int, sd: float | None, iqr: float | None) -> float:
     """0.9 * min(sd, iqr / 1.34) * n^(-1/5); sd when that minimum is 0, and 1 when sd is 0."""
@@ -37,7 +39,6 @@ def gaussian_density(df: DataFrame, column: str, points: int = 512) -> DataFrame
     st = vals.agg(
         F.count("*").alias("n"),
         F.stddev_samp("v").alias("sd"),
-        F.percentile("v", [0.25, 0.75]).alias("q"),
         F.min("v").alias("lo"),
         F.max("v").alias("hi"),
     ).first()
@@ -45,7 +46,8 @@ def gaussian_density(df: DataFrame, column: str, points: int = 512) -> DataFrame
     spark = df.sparkSession
     if n == 0:
         return spark.createDataFrame([], "point int, x double, density double")
-    iqr = st["q"][1] - st["q"][0]
+    q25, q75 = exact_quantiles(vals, "v", [0.25, 0.75])
+    iqr = q75 - q25
     h = kde_bandwidth(n, st["sd"], iqr)
     lo, hi = st["lo"], st["hi"]
     step = (hi - lo) / (points - 1)
