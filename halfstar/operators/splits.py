@@ -29,22 +29,41 @@ def keep_known_keys(rows: DataFrame, known: DataFrame, keys: list[str], bounds:
 
     Each key is checked on its own (the user is known and the item is known,
     not the pair). ``bounds`` may give an upper bound of each key's distinct
-    values, used for the broadcast size check; without one, the distinct ids
-    are checkpointed and counted, so they are computed once for both the
-    size check and the join.
+    values, used for the broadcast size check. Without bounds, the distinct
+    ids of every key come from one scan of ``known`` (one grouping set per
+    key) and are checkpointed and counted, so they are computed once for
+    both the size check and the joins.
     """
+    if bounds is None:
+        tables = known_ids(known, keys)
+    else:
+        tables = {k: (known.select(k).distinct(), bounds[k]) for k in keys}
     out = rows
     for k in keys:
-        ids = known.select(k).distinct().withColumn(f"known_{k}", F.lit(True))
-        n = (bounds or {}).get(k)
-        if n is None:
-            ids = ids.checkpoint(eager=True)
-            n = ids.count()
+        ids, n = tables[k]
+        ids = ids.withColumn(f"known_{k}", F.lit(True))
         out = lookup_join(out, ids, [k], "left", row_bytes=16, table_rows=n)
         out = out.withColumn(f"known_{k}", F.coalesce(F.col(f"known_{k}"), F.lit(False)))
     return out
 
 
+def known_ids(known: DataFrame, keys: list[str]) -> dict[str, tuple[DataFrame, int]]:
+    """Per key: the distinct values of ``key`` in ``known`` and their count, from one scan."""
+    sets = (
+        known.groupingSets([[k] for k in keys], *keys)
+        .agg(F.grouping_id().alias("_g"))
+        .checkpoint(eager=True)
+    )
+    sizes = {r["_g"]: r["n"] for r in sets.groupBy("_g").agg(F.count("*").alias("n")).collect()}
+    out = {}
+    every = (1 << len(keys)) - 1
+    for i, k in enumerate(keys):
+        # grouping_id sets a bit for each key left out of the grouping set.
+        g = every ^ (1 << (len(keys) - 1 - i))
+        out[k] = (sets.where(F.col("_g") == g).select(k), int(sizes.get(g, 0)))
+    return out
+
+
 def holdout_split(valid: DataFrame, p: float = 0.1, seed: int = 1, keep: Keep = _checkpointed) -> DataFrame:
     """Valid rating rows labelled 'dev' or 'holdout', with ``return_reason``.
 
