@@ -9,7 +9,11 @@ with the data. Here the value at each needed rank is found in three steps:
 2. one pass counts, per rank, the rows below lo and inside [lo, hi];
 3. the rows inside [lo, hi], grouped by value, are a few distinct values
    (about 4 n / accuracy at most, however often each repeats), and a
-   running count over them gives the value at the rank.
+   running count over them gives the value at the rank; one query does
+   this for every rank.
+
+The input is scanned four times; materialize it first when it is costly
+to compute.
 
 Quantiles then interpolate between the values at the floor and ceiling of
 the position p * (n - 1) exactly as ``percentile`` does. NULL and NaN values
@@ -58,14 +62,14 @@ def _values_at_ranks(vals: DataFrame, n: int, ranks: list[int], accuracy: int) -
           for i, (_, lo, _) in enumerate(bounds)],
         *[F.count_if(_inside(lo, hi)).alias(f"inside_{i}") for i, (_, lo, hi) in enumerate(bounds)],
     ).first()
-    out = {}
+    ranges = []
     for i, (r, lo, hi) in enumerate(bounds):
         below, inside = int(counts[f"below_{i}"]), int(counts[f"inside_{i}"])
         if not below <= r < below + inside:
             # The sketch's range missed the rank; search all values instead.
             lo, hi, below = None, None, 0
-        out[r] = _value_at(vals.where(_inside(lo, hi)), r - below)
-    return out
+        ranges.append((r, lo, hi, r - below))
+    return _values_in_ranges(vals, ranges)
 
 
 def _inside(lo: float | None, hi: float | None):
@@ -77,16 +81,31 @@ def _inside(lo: float | None, hi: float | None):
     return cond
 
 
-def _value_at(rows: DataFrame, k: int) -> float:
-    """The value at 0-based rank ``k`` of ``rows``, from counts per distinct value."""
-    running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    row = (
-        rows.groupBy("v")
+def _values_in_ranges(vals: DataFrame, ranges: list[tuple[int, float | None, float | None, int]]) -> dict[int, float]:
+    """For each (rank, lo, hi, k): the value at 0-based rank k among the values in [lo, hi].
+
+    One query serves every rank: each value inside a range is tagged with
+    that range, values are counted per (range, value), and a running count
+    per range finds the value; only the few distinct values inside the
+    ranges are ranked.
+    """
+    tags = F.filter(
+        F.array(*[F.when(_inside(lo, hi), F.lit(i)) for i, (_, lo, hi, _) in enumerate(ranges)]),
+        lambda t: t.isNotNull(),
+    )
+    k_of = F.lit(None).cast("bigint")
+    for i, (_, _, _, k) in enumerate(ranges):
+        k_of = F.when(F.col("_t") == i, F.lit(k)).otherwise(k_of)
+    running = Window.partitionBy("_t").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    found = (
+        vals.select("v", F.explode(tags).alias("_t"))
+        .groupBy("_t", "v")
         .agg(F.count("*").alias("c"))
         .withColumn("cum", F.sum("c").over(running))
-        .where(F.col("cum") > k)
-        .orderBy("v")
-        .select("v")
-        .first()
+        .where(F.col("cum") > k_of)
+        .groupBy("_t")
+        .agg(F.min("v").alias("v"))
+        .collect()
     )
-    return row["v"]
+    by_tag = {row["_t"]: row["v"] for row in found}
+    return {r: by_tag[i] for i, (r, _, _, _) in enumerate(ranges)}

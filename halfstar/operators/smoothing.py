@@ -35,7 +35,8 @@ def gaussian_density(df: DataFrame, column: str, points: int = 512) -> DataFrame
     Returns point (1 upward), x and density, the exact average over all
     values b of phi((x - b) / h) / h.
     """
-    vals = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    # One value per input row, read by several passes: materialized once.
+    vals = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v")).checkpoint(eager=True)
     st = vals.agg(
         F.count("*").alias("n"),
         F.stddev_samp("v").alias("sd"),
