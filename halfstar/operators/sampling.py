@@ -65,21 +65,42 @@ def stratum_of(column: str, breaks: Sequence[float]) -> Column:
     return expr
 
 
-def strata_table(df: DataFrame, column: str, breaks: Sequence[float]) -> DataFrame:
-    """One row per stratum: stratum, low, high, n (rows in it, 0 for an empty one)."""
+def strata_table(df: DataFrame, column: str, breaks: Sequence[float], weight: str | None = None) -> DataFrame:
+    """One row per stratum: stratum, low, high, n (rows in it, 0 for an empty one).
+
+    With ``weight``, each row of ``df`` stands for that many rows.
+    """
     spark = df.sparkSession
     if len(breaks) == 1:
         bounds = [(1, breaks[0], breaks[0])]
     else:
         bounds = [(k, breaks[k - 1], breaks[k]) for k in range(1, len(breaks))]
     limits = spark.createDataFrame(bounds, "stratum int, low double, high double")
-    counts = df.groupBy(stratum_of(column, breaks).alias("stratum")).agg(F.count("*").alias("n"))
+    rows = F.count("*") if weight is None else F.sum(weight)
+    counts = df.groupBy(stratum_of(column, breaks).alias("stratum")).agg(rows.alias("n"))
     return (
         limits.join(counts, "stratum", "left")
         .select("stratum", "low", "high", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
     )
 
 
+def quantile_strata(df: DataFrame, column: str, probs: Sequence[float] = QUARTILES) -> DataFrame:
+    """The strata of ``column`` (see ``strata_table``) from one scan of ``df``.
+
+    Rows are counted per distinct value once; the breaks (a percentile
+    weighted by those counts, equal to the plain one) and the stratum sizes
+    both come from that small table.
+    """
+    values = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_c")).checkpoint(eager=True)
+    row = values.agg(
+        F.percentile(F.col(column), [float(p) for p in probs], F.col("_c")).alias("q"), F.sum("_c").alias("n")
+    ).first()
+    breaks = [] if not row["n"] else sorted(set(float(v) for v in row["q"]))
+    if not breaks:
+        return df.sparkSession.createDataFrame([], "stratum int, low double, high double, n bigint")
+    return strata_table(values, column, breaks, weight="_c")
+
+
 def draw_order(salt: str, seed: int = 1) -> Column:
     """Lower-case hex md5 of the salt, the seed and the rating's fields."""
     return F.md5(

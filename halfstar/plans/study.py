@@ -17,7 +17,7 @@ from halfstar import __version__
 from halfstar.functions.ratings import valid_rating_rows
 from halfstar.functions.time import utc_year
 from halfstar.operators.joins import lookup_join
-from halfstar.operators.sampling import quantile_breaks, strata_table
+from halfstar.operators.sampling import quantile_strata
 from halfstar.operators.splits import (
     add_date_features,
     align_on_item,
@@ -121,8 +121,7 @@ class Study:
 
     def rating_strata(self) -> DataFrame:
         valid = self.valid()
-        breaks, _ = quantile_breaks(valid, "rating")
-        return strata_table(valid, "rating", breaks)
+        return quantile_strata(valid, "rating")
 
     # Date features ------------------------------------------------------------
 

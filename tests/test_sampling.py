@@ -12,6 +12,7 @@ from halfstar.operators.sampling import (
     draw_order,
     file_positions,
     quantile_breaks,
+    quantile_strata,
     strata_table,
     stratified_draw,
     stratum_of,
@@ -113,3 +114,11 @@ def test_draw_over_parquet_files_with_many_blocks_per_file(spark, monkeypatch):
     assert file_positions(df).select("_rg").distinct().count() > 16
     for p in (0.1, 0.3):
         assert _multiset(stratified_draw(df, "rating", p, "t")) == _multiset(_brute_force(df, p, "t"))
+
+
+@pytest.mark.parametrize("values", [[0.5, 1.0, 1.0, 3.0, 4.5, 5.0, None] * 7, [3.0, 3.0], [2.0], [None]])
+def test_strata_from_one_scan_equal_strata_from_breaks(spark, values):
+    df = spark.createDataFrame([(i, i, v, i) for i, v in enumerate(values)], SCHEMA)
+    breaks, _ = quantile_breaks(df.where("rating IS NOT NULL"), "rating")
+    want = sorted(tuple(r) for r in strata_table(df.where("rating IS NOT NULL"), "rating", breaks).collect())
+    assert sorted(tuple(r) for r in quantile_strata(df, "rating").collect()) == want
