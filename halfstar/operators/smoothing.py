@@ -18,14 +18,14 @@ from halfstar.operators.quantiles import exact_quantiles
 
 
 def kde_bandwidth(n: int, sd: float | None, iqr: float | None) -> float:
-    """0.9 * min(sd, iqr / 1.34) * n^(-1/5); sd when that minimum is 0, and 1 when sd is 0."""
+    """0.9 * m * n^(-1/5), m = min(sd, iqr / 1.34); m falls back to sd when 0, and to 1 when sd is 0."""
     sd = sd or 0.0
     iqr = iqr or 0.0
     lo = min(sd, iqr / 1.34)
     if lo <= 0:
         lo = sd
     if lo <= 0:
-        return 1.0
+        lo = 1.0
     return 0.9 * lo * n ** (-0.2)
 
 

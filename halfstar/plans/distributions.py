@@ -114,12 +114,38 @@ USER_AVERAGE_HISTOGRAM_SQL = _hist_sql(
     "SELECT round_even(avg(rating) * 2, 0) / 2 AS x FROM dev GROUP BY user_id", 9
 )
 
-ACTIVE_USER_BIAS_SQL = STUDY_SPLITS_SQL + """,
+_ACTIVE_USER_BIAS_STEPS = STUDY_SPLITS_SQL + """,
 mu AS (SELECT avg(rating) AS mu FROM train),
 bi AS (SELECT item_id, avg(rating - mu.mu) AS b_i FROM train, mu GROUP BY item_id),
 per_user AS (
     SELECT d.user_id, count(*) AS n, avg(d.rating - mu.mu - bi.b_i) AS m, count(bi.b_i) AS known
     FROM dev d CROSS JOIN mu LEFT JOIN bi ON d.item_id = bi.item_id GROUP BY d.user_id
-)
-SELECT user_id, n, CASE WHEN known = n THEN m END AS bias FROM per_user WHERE n > 50
+),
+active_user_bias AS (
+    SELECT user_id, n, CASE WHEN known = n THEN m END AS bias FROM per_user WHERE n > 50
+)"""
+
+ACTIVE_USER_BIAS_SQL = _ACTIVE_USER_BIAS_STEPS + """
+SELECT user_id, n, bias FROM active_user_bias
+"""
+
+# The density of the biases summed row by row over a 512-point grid; the
+# bandwidth's minimum falls back to the standard deviation, then to 1.
+USER_BIAS_DENSITY_SQL = _ACTIVE_USER_BIAS_STEPS + """,
+b AS (SELECT bias AS v FROM active_user_bias WHERE bias IS NOT NULL AND NOT isnan(bias)),
+st AS (
+    SELECT count(*) AS n, coalesce(stddev_samp(v), 0) AS s,
+           quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr, min(v) AS lo, max(v) AS hi
+    FROM b
+),
+bw AS (
+    SELECT *, 0.9 * CASE WHEN least(s, iqr / 1.34) > 0 THEN least(s, iqr / 1.34)
+                         WHEN s > 0 THEN s ELSE 1.0 END * pow(n, -0.2) AS h
+    FROM st WHERE n > 0
+),
+grid AS (SELECT range AS k, lo + range * (hi - lo) / 511 AS x FROM bw, range(512))
+SELECT CAST(grid.k + 1 AS INTEGER) AS point, grid.x,
+       sum(exp(-0.5 * pow((grid.x - b.v) / bw.h, 2))) / (bw.n * bw.h * sqrt(2 * pi())) AS density
+FROM grid, b, bw
+GROUP BY grid.k, grid.x, bw.n, bw.h
 """

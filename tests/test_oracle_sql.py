@@ -55,6 +55,7 @@ CASES = [
     (distributions.item_popularity_histogram, distributions.ITEM_POPULARITY_HISTOGRAM_SQL),
     (distributions.user_average_histogram, distributions.USER_AVERAGE_HISTOGRAM_SQL),
     (distributions.active_user_bias, distributions.ACTIVE_USER_BIAS_SQL),
+    (distributions.user_bias_density, distributions.USER_BIAS_DENSITY_SQL),
     (feeds.read_rating_lines, feeds.READ_RATING_LINES_SQL),
     (feeds.ingest_rating_feed, feeds.INGEST_RATING_FEED_SQL),
     (feeds.rating_feed_rejects, feeds.RATING_FEED_REJECTS_SQL),

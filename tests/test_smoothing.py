@@ -26,7 +26,7 @@ def test_density_matches_numpy(spark):
 
 def test_bandwidth_fallbacks():
     assert kde_bandwidth(10, 2.0, 0.0) == pytest.approx(0.9 * 2.0 * 10 ** -0.2)
-    assert kde_bandwidth(10, 0.0, 0.0) == 1.0
+    assert kde_bandwidth(10, 0.0, 0.0) == pytest.approx(0.9 * 10 ** -0.2)
 
 
 def test_loess_reproduces_a_quadratic(spark):
@@ -57,3 +57,11 @@ def test_histograms(spark):
     spread = spark.createDataFrame([(0.0,), (1.0,), (0.25,), (0.49,), (0.51,)], "x double")
     rows = equal_width_histogram(spread, "x", 3).orderBy("bin").collect()
     assert [(r["bin"], r["n"]) for r in rows] == [(0, 2), (1, 2), (2, 1)]
+
+
+def test_density_of_equal_values_uses_the_unit_fallback(spark):
+    df = spark.createDataFrame([(0.3,)] * 5, "bias double")
+    got = gaussian_density(df, "bias", 8).toPandas()
+    h = 0.9 * 5 ** -0.2
+    assert len(got) == 8 and (got["x"] == 0.3).all()
+    assert got["density"].to_numpy() == pytest.approx(1 / (h * math.sqrt(2 * math.pi)), rel=1e-12)
