@@ -1,5 +1,7 @@
 """Invariants of the study's splits, tuning and plans on the sf0.01 tables."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,52 @@ def test_plans_have_no_python_evaluation(spark, data_dir):
         plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
         for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
             assert node not in plan, (job.__name__, node)
+
+
+def _pandas_fit(rows, mu, lam):
+    """Sequential shrunk effects by plain pandas, NULL groups matching NULL."""
+    res = rows["rating"] - mu
+    effects = []
+    for key in ("item_id", "user_id", "genres", "release_year"):
+        sums = res.groupby(rows[key], dropna=False).agg(["sum", "count"])
+        table = sums["sum"] / (sums["count"] + lam)
+        effects.append((key, table))
+        res = res - _lookup(rows[key], table)
+    return effects
+
+
+def _lookup(keys, table):
+    nan_value = table[table.index.isna()]
+    out = keys.map(table)
+    if len(nan_value):
+        out = out.where(keys.notna(), nan_value.iloc[0])
+    return out
+
+
+def _pandas_predict(rows, mu, effects):
+    pred = pd.Series(mu, index=rows.index)
+    for key, table in effects:
+        pred = pred + _lookup(rows[key], table)
+    return pred
+
+
+def test_holdout_scores_and_predictions_against_pandas(spark, data_dir):
+    st = study_for(spark, data_dir)
+    scores = {r["method"]: r for r in modeling.holdout_rmse(spark, data_dir).collect()}
+    lam = scores["in_sample"]["lam"]
+    hold = st.holdout_release_years().toPandas()
+    dated = st.dated().toPandas()
+    mu_train = st.train().agg(F.avg("rating")).first()[0]
+    for method, fit_rows, mu in (("in_sample", hold, mu_train), ("out_of_sample", dated, dated["rating"].mean())):
+        pred = _pandas_predict(hold, mu, _pandas_fit(fit_rows, mu, lam))
+        err = (hold["rating"] - pred).dropna()
+        assert scores[method]["n_scored"] == len(err)
+        assert scores[method]["n_missing"] == len(hold) - len(err)
+        assert scores[method]["rmse"] == pytest.approx(float(np.sqrt((err**2).mean())), rel=1e-9)
+    ours = modeling.holdout_predictions(spark, data_dir).toPandas()
+    want = hold.assign(prediction=_pandas_predict(hold, dated["rating"].mean(), _pandas_fit(dated, dated["rating"].mean(), lam)))
+    keys = ["user_id", "item_id", "rating", "ts"]
+    a = ours.sort_values(keys + ["prediction"]).reset_index(drop=True)
+    b = want[keys + ["prediction"]].sort_values(keys + ["prediction"]).reset_index(drop=True)
+    assert len(a) == len(b)
+    assert np.allclose(a["prediction"].to_numpy(float), b["prediction"].to_numpy(float), rtol=1e-9, atol=1e-12, equal_nan=True)
