@@ -291,13 +291,17 @@ def stratified_draw(
     reading 32 more bytes per row.
     """
     keyed = None if _is_small(df) else file_positions(df)
+    # The quantiles need only the column: read from the input when it is
+    # scanned in place, so that pass asks the reader for no row positions.
+    source = df
     if keyed is None:
         with_id = spread(df.withColumn("_rid", F.monotonically_increasing_id()), "_rid")
         keyed = keep(with_id).withColumns(
             {"_rg": F.shiftright("_rid", _ROW_BITS), "_ri": F.col("_rid")}
         ).drop("_rid")
+        source = keyed
     keyed = keyed.withColumn("_h", draw_order(salt, seed))
-    breaks, n = quantile_breaks(keyed, column)
+    breaks, n = quantile_breaks(source, column)
     keyed = keyed.withColumn("_s", stratum_of(column, breaks) if breaks else F.lit(1))
     pred = _first_rows_predicate(keyed, p, n) if n else F.lit(False)
     return keyed.withColumn(flag, F.coalesce(pred, F.lit(False))).drop("_rg", "_ri", "_s", "_h")
