@@ -18,6 +18,7 @@ from halfstar.llm.language import fit_languages, identify_languages
 from halfstar.llm.lines import drop_shared_lines
 from halfstar.llm.neighbours import nearest_neighbours
 from halfstar.llm.packing import pack_documents
+from halfstar.llm.sentences import drop_repeated_passages
 from halfstar.llm.sharding import assign_shards
 from halfstar.llm.simhash import near_duplicates
 
@@ -104,3 +105,13 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other embeddings, by cosine, of every embedding whose id is a multiple of 50."""
     found = nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("id") % 50 == 0, count=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the sentences of passages seen in an earlier place; per document, the counts and a digest of what stays."""
+    kept = drop_repeated_passages(_documents(spark, data_dir))
+    size = F.octet_length(F.encode(F.coalesce("row.text", F.lit("")), "UTF-8")).cast("long")
+    return kept.select(
+        "row.doc_id", size.alias("n_bytes"), F.col("removed_bytes").alias("n_removed"),
+        F.col("removed_spans").alias("n_spans"), _digest("kept_text").alias("kept_sha256"),
+    )
