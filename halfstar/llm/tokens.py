@@ -17,8 +17,7 @@ import pyarrow.compute as pc
 
 from halfstar.llm.batches import kept_in_worker
 
-KEPT_WORDS = 600_000
-MAX_WORD_BYTES = 64
+KEPT_WORDS = 1_200_000
 
 
 class WordIds:
