@@ -21,6 +21,7 @@ from halfstar.llm.packing import pack_documents
 from halfstar.llm.sentences import drop_repeated_passages
 from halfstar.llm.sharding import assign_shards
 from halfstar.llm.simhash import near_duplicates
+from halfstar.llm.substrings import drop_repeated_strings
 
 SHARDS = 16
 
@@ -115,3 +116,12 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         "row.doc_id", size.alias("n_bytes"), F.col("removed_bytes").alias("n_removed"),
         F.col("removed_spans").alias("n_spans"), _digest("kept_text").alias("kept_sha256"),
     )
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every byte under a string of 200 bytes found more than once; per document, the counts and a digest."""
+    kept = drop_repeated_strings(_documents(spark, data_dir), length=200)
+    return kept.select(
+        "row.doc_id", F.col("bytes").alias("n_bytes"), F.col("removed_bytes").alias("n_removed"),
+        F.col("removed_spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
