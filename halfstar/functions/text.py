@@ -16,6 +16,10 @@ TRAILING_YEAR = r"\((\d{4})\)\z"
 # White space and control characters around a field, such as a carriage return.
 _EDGE_BLANKS = r"^[\s\p{Cntrl}]+|[\s\p{Cntrl}]+$"
 
+# A number as people write it. Casts to double also take Java literals such
+# as "4d" and "0x1p2", which are no numbers in a delivered file.
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -42,13 +46,13 @@ def lenient_long(text: Column | str) -> Column:
     '3.7' gives 3 and '123.0' gives 123; the direct cast comes first so that
     large ids stay exact.
     """
-    t = trim_blank(text)
-    return F.coalesce(t.try_cast("bigint"), t.try_cast("double").try_cast("bigint"))
+    return F.coalesce(trim_blank(text).try_cast("bigint"), lenient_double(text).try_cast("bigint"))
 
 
 def lenient_double(text: Column | str) -> Column:
-    """Text as a double, else NULL ('NA', '4,5' and '' give NULL)."""
-    return trim_blank(text).try_cast("double")
+    """Text as a double, else NULL ('NA', '4,5', '4d' and '' give NULL)."""
+    t = trim_blank(text)
+    return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
 
 
 def release_year(title: Column | str) -> Column:

@@ -14,22 +14,18 @@ from pyspark.sql import functions as F
 
 from halfstar import __version__
 from halfstar.operators import feeds
+from halfstar.operators.joins import lookup_join
+from halfstar.schemas import JOINED_COLUMNS
 from halfstar.sources.export import export_rating_lines as write_rating_lines
-from halfstar.sources.lines import parse_rating_lines, parse_title_lines
+from halfstar.sources.lines import parse_rating_lines, parse_title_lines, read_rating_text, read_title_text
 from halfstar.sources.tables import load_table, table_path
 from halfstar.workspace import Workspace, checkpoint_root, input_fingerprint
 
-_WORKSPACES: dict[tuple[str, str, tuple[str, ...]], Workspace] = {}
 
-
-def _workspace(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> Workspace:
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), tables)
-    if key not in _WORKSPACES:
-        tag = input_fingerprint(spark, [table_path(data_dir, t) for t in tables])
-        _WORKSPACES[key] = Workspace(
-            spark, f"{checkpoint_root(spark)}/halfstar-{__version__}/feeds-{'-'.join(tables)}-{tag}"
-        )
-    return _WORKSPACES[key]
+def feed_workspace(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> Workspace:
+    """The workspace for jobs on the given tables as they are now."""
+    tag = input_fingerprint(spark, [table_path(data_dir, t) for t in tables])
+    return Workspace(spark, f"{checkpoint_root(spark)}/halfstar-{__version__}/feeds-{'-'.join(tables)}-{tag}")
 
 
 def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +52,7 @@ def ingest_rating_feed_job(feed: DataFrame, ws: Workspace) -> tuple[DataFrame, D
 
 def ingest_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good delivered ratings as typed rows, one per good line; the rest is quarantined."""
-    ws = _workspace(spark, data_dir, ("rating_feed",))
+    ws = feed_workspace(spark, data_dir, ("rating_feed",))
     good, _ = ingest_rating_feed_job(load_table(spark, data_dir, "rating_feed"), ws)
     return good
 
@@ -78,7 +74,7 @@ def append_rating_feed_job(ratings: DataFrame, feed: DataFrame, ws: Workspace) -
 
 def append_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating log plus each good delivered rating it does not already hold."""
-    ws = _workspace(spark, data_dir, ("ratings", "rating_feed"))
+    ws = feed_workspace(spark, data_dir, ("ratings", "rating_feed"))
     return append_rating_feed_job(
         load_table(spark, data_dir, "ratings"), load_table(spark, data_dir, "rating_feed"), ws
     )
@@ -94,12 +90,26 @@ def upsert_title_feed_job(titles: DataFrame, feed: DataFrame, ws: Workspace) ->
 
 def upsert_title_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue with new items inserted and corrected items at their latest delivered version."""
-    ws = _workspace(spark, data_dir, ("titles", "title_feed"))
+    ws = feed_workspace(spark, data_dir, ("titles", "title_feed"))
     return upsert_title_feed_job(
         load_table(spark, data_dir, "titles"), load_table(spark, data_dir, "title_feed"), ws
     )
 
 
+def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows that the delivery adds or changes, with old and new values, for review before it is applied."""
+    checked = feeds.checked_title_lines(load_table(spark, data_dir, "title_feed"))
+    versions = feeds.latest_title_versions(checked.where(F.col("reason").isNull()))
+    return feeds.title_changes(load_table(spark, data_dir, "titles"), versions)
+
+
+def load_rating_files(spark: SparkSession, ratings_path: str, titles_path: str) -> DataFrame:
+    """Delivered '::' text files of ratings and titles as one typed table, a row per rating line."""
+    titles = read_title_text(spark, titles_path)
+    joined = lookup_join(read_rating_text(spark, ratings_path), titles, ["item_id"], "left", row_bytes=160)
+    return joined.select(*JOINED_COLUMNS)
+
+
 def title_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered catalogue lines that cannot be applied, with the first reason."""
     checked = feeds.checked_title_lines(load_table(spark, data_dir, "title_feed"))
@@ -121,7 +131,7 @@ def export_rating_lines_job(ratings: DataFrame, ws: Workspace) -> DataFrame:
 
 def export_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating log as headerless '::' lines that read back to the same values."""
-    ws = _workspace(spark, data_dir, ("ratings",))
+    ws = feed_workspace(spark, data_dir, ("ratings",))
     return export_rating_lines_job(load_table(spark, data_dir, "ratings"), ws)
 
 
@@ -211,12 +221,22 @@ TITLE_FEED_REJECTS_SQL = _PARSED_TITLE_LINES + """
 SELECT line_no, line, reason FROM checked WHERE reason IS NOT NULL
 """
 
-UPSERT_TITLE_FEED_SQL = _PARSED_TITLE_LINES + """,
+_LATEST_TITLES = _PARSED_TITLE_LINES + """,
 latest AS (
     SELECT item_id, arg_max(title, (received_at, line_no)) AS title,
            nullif(arg_max(genres, (received_at, line_no)), '') AS genres
     FROM checked WHERE reason IS NULL GROUP BY item_id
 )
+"""
+
+UPSERT_TITLE_FEED_SQL = _LATEST_TITLES + """
 SELECT item_id, title, genres FROM titles WHERE item_id NOT IN (SELECT item_id FROM latest)
 UNION ALL SELECT item_id, title, genres FROM latest
 """
+
+CATALOGUE_CHANGES_SQL = _LATEST_TITLES + """
+SELECT l.item_id, CASE WHEN t.item_id IS NULL THEN 'added' ELSE 'changed' END AS change,
+       t.title AS old_title, t.genres AS old_genres, l.title AS new_title, l.genres AS new_genres
+FROM latest l LEFT JOIN titles t ON l.item_id = t.item_id
+WHERE t.item_id IS NULL OR t.title IS DISTINCT FROM l.title OR t.genres IS DISTINCT FROM l.genres
+"""

@@ -268,10 +268,11 @@ def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
     """Run the study on the tables in ``input_dir`` and write every table to ``output_dir``.
 
     Writes the development, holdout, train and validation splits, the fitted
-    effects, the tuning scores and the scoreboard. A rerun with the same
-    folders reuses what is written and returns the same scores.
+    effects, the tuning scores and the scoreboard, in a folder of their own
+    for each state of the input. A rerun on unchanged tables reuses what is
+    written and returns the same scores; changed tables are studied anew.
     """
-    st = study_for(spark, input_dir, workspace_root=output_dir)
+    st = study_for(spark, input_dir, output_dir)
     st.dev_holdout()
     st.train_validation()
     return scoreboard(st)

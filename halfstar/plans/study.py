@@ -36,48 +36,48 @@ SEED = 1
 # Estimated bytes per catalogue row, for the broadcast size check.
 _TITLE_ROW_BYTES = 160
 
-_STUDIES: dict[tuple[str, str, str | None], "Study"] = {}
+_STUDIES: dict[tuple[str, str, str], "Study"] = {}
 
 
-def study_for(spark: SparkSession, data_dir: str, workspace_root: str | None = None) -> "Study":
-    """The study of ``data_dir`` in this session, created once and then reused."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), workspace_root)
+def study_for(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> "Study":
+    """The study of the tables now in ``data_dir``.
+
+    Its tables are kept under ``output_dir``, or the session's shared folder,
+    in a folder named after the input files. Unchanged input finds them
+    again; changed input starts a new study beside them.
+    """
+    data_dir = data_dir.rstrip("/")
+    tag = input_fingerprint(spark, [table_path(data_dir, "ratings"), table_path(data_dir, "titles")])
+    root = f"{(output_dir or f'{checkpoint_root(spark)}/halfstar-{__version__}').rstrip('/')}/study-{tag}"
+    key = (spark.sparkContext.applicationId, data_dir, root)
     if key not in _STUDIES:
-        _STUDIES[key] = Study(spark, data_dir, workspace_root)
+        _STUDIES[key] = Study(load_table(spark, data_dir, "ratings"), load_table(spark, data_dir, "titles"), root)
     return _STUDIES[key]
 
 
 class Study:
-    def __init__(self, spark: SparkSession, data_dir: str, workspace_root: str | None = None):
-        self.spark = spark
-        self.data_dir = data_dir.rstrip("/")
-        if workspace_root is None:
-            tag = input_fingerprint(
-                spark, [table_path(self.data_dir, "ratings"), table_path(self.data_dir, "titles")]
-            )
-            workspace_root = f"{checkpoint_root(spark)}/halfstar-{__version__}/study-{tag}"
-        self.workspace = Workspace(spark, workspace_root)
+    """The study of a rating log and a catalogue; ``root`` is the folder for its tables."""
+
+    def __init__(self, ratings: DataFrame, titles: DataFrame, root: str):
+        self.spark = ratings.sparkSession
+        self.ratings = ratings
+        self.titles = titles
+        self.workspace = Workspace(self.spark, root)
         self._tables: dict[str, DataFrame] = {}
         self._values: dict[str, object] = {}
 
     # Inputs -----------------------------------------------------------------
 
-    def ratings(self) -> DataFrame:
-        return load_table(self.spark, self.data_dir, "ratings")
-
-    def titles(self) -> DataFrame:
-        return load_table(self.spark, self.data_dir, "titles")
-
     def titles_count(self) -> int:
         if "titles_count" not in self._values:
-            self._values["titles_count"] = self.titles().count()
+            self._values["titles_count"] = self.titles.count()
         return self._values["titles_count"]
 
     def attach_titles(self, rows: DataFrame) -> DataFrame:
         """``rows`` left-joined to the catalogue on item_id."""
         return lookup_join(
             rows,
-            self.titles(),
+            self.titles,
             ["item_id"],
             "left",
             row_bytes=_TITLE_ROW_BYTES,
@@ -86,10 +86,10 @@ class Study:
 
     def joined(self) -> DataFrame:
         """Every rating with its catalogue title and genres (NULL without a catalogue row)."""
-        return self.attach_titles(self.ratings()).select(*JOINED_COLUMNS)
+        return self.attach_titles(self.ratings).select(*JOINED_COLUMNS)
 
     def valid(self) -> DataFrame:
-        return valid_rating_rows(self.ratings())
+        return valid_rating_rows(self.ratings)
 
     # Development and holdout --------------------------------------------------
 

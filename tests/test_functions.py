@@ -20,6 +20,9 @@ def test_lenient_casts(spark):
     assert got == [3, None, None, 12, -3, 123, None]
     got = [r[0] for r in df.select(lenient_double("t")).collect()]
     assert got == [3.7, None, None, 12.0, -3.7, 123.0, None]
+    literals = spark.createDataFrame([("4d",), ("4.0f",), ("0x1p2",), ("NaN",), ("1e2",), (".5",), ("+4.",)], "t string")
+    assert [r[0] for r in literals.select(lenient_double("t")).collect()] == [None, None, None, None, 100.0, 0.5, 4.0]
+    assert [r[0] for r in literals.select(lenient_long("t")).collect()] == [None, None, None, None, 100, 0, 4]
     bad = spark.createDataFrame([("NA",), ("4,5",), ("9223372036854775807",)], "t string")
     assert [r[0] for r in bad.select(lenient_double("t")).collect()][:2] == [None, None]
     assert bad.select(lenient_long("t")).collect()[2][0] == 9223372036854775807

@@ -64,6 +64,7 @@ CASES = [
     (feeds.read_title_lines, feeds.READ_TITLE_LINES_SQL),
     (feeds.title_feed_rejects, feeds.TITLE_FEED_REJECTS_SQL),
     (feeds.upsert_title_feed, feeds.UPSERT_TITLE_FEED_SQL),
+    (feeds.catalogue_changes, feeds.CATALOGUE_CHANGES_SQL),
 ]
 
 
