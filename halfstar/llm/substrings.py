@@ -23,12 +23,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import byte_texts, content_key, slices, written
+from halfstar.llm.batches import SLICE_BYTES, byte_texts, content_key, slices, written
 from halfstar.workspace import checkpoint_root
 
 PIECE = 1 << 22
 CHUNK_ROWS = 1 << 16
 PLACE = ["anchor", "surroundings", "key_a", "key_b", "position"]
+#: Places in different surroundings that one task compares for an anchor; those of more frequent anchors are counted.
+ANCHOR_PLACES = 1 << 16
 SPAN = "key_a long, key_b long, start long, end long"
 #: No byte of UTF-8 text has this value.
 OUTSIDE = 0xFF
@@ -89,7 +91,9 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A place's neighbours in the order tell whether its surroundings repeat.
     The first place of each surroundings stands for all of them in the
-    comparison, unless its anchor has no other place.
+    comparison, unless its anchor has no other place. An anchor may go on in
+    a neighbouring partition, so a partition's first and last place are
+    compared as well.
     """
 
     def judged(rows: np.ndarray) -> pa.RecordBatch:
@@ -105,7 +109,8 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
     def stranger(row: np.ndarray) -> np.ndarray:
-        return np.append(~row[:1], row[1:])[None]
+        """A place of the same anchor in other surroundings."""
+        return np.concatenate((row[:1], ~row[1:2], row[2:]))[None]
 
     held = None
     for batch in batches:
@@ -146,6 +151,44 @@ def _surroundings(length: int, gram: int):
     return run
 
 
+def _strings(length: int, gram: int):
+    """Start and hash of every string of ``length`` bytes that holds the gram at one of the places."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES // length):
+                digests, starts, counts = [], [], []
+                for text, places in zip(byte_texts(part.column("text")), part.column("places").to_pylist()):
+                    own = {
+                        start
+                        for p in places
+                        for start in range(max(0, p["position"] - length + gram), min(p["position"], len(text) - length) + 1)
+                    }
+                    digests += [xxhash.xxh3_128_digest(text[start : start + length]) for start in own]
+                    starts += own
+                    counts.append(len(own))
+                hashes = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+                keys = [np.repeat(part.column(k).to_numpy(), counts) for k in ("key_a", "key_b")]
+                columns = [hashes[:, 0].copy(), hashes[:, 1].copy(), *keys, np.array(starts, np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash_a", "hash_b", "key_a", "key_b", "start"])
+
+    return run
+
+
+def _counted_spans(around: DataFrame, length: int, gram: int) -> DataFrame:
+    """Spans of repeated strings around places whose anchors have too many surroundings for one task to compare.
+
+    Every string is counted by its hash, combined before the shuffle, so no
+    task holds the places of an anchor.
+    """
+    strings = around.mapInArrow(_strings(length, gram), "hash_a long, hash_b long, key_a long, key_b long, start long")
+    strings = written(strings.withColumn("place", F.xxhash64("key_a", "key_b", "start")), "strings")
+    repeated = strings.groupBy("hash_a", "hash_b").agg(F.min("place").alias("least"), F.max("place").alias("most"))
+    repeated = repeated.filter("least <> most").select("hash_a", "hash_b")
+    found = strings.join(repeated, ["hash_a", "hash_b"], "left_semi")
+    return found.select("key_a", "key_b", "start", (F.col("start") + length).alias("end"))
+
+
 def repeated_ends(groups: np.ndarray, rows: np.ndarray, length: int) -> np.ndarray:
     """For rows of bytes sorted by group: the columns where ``length`` bytes end that another row of the group has there too.
 
@@ -241,7 +284,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_repeated_strings(
-    documents: DataFrame, length: int = 200, gram: int = 64, document: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    length: int = 200,
+    gram: int = 64,
+    document: str = "doc_id",
+    text: str = "text",
+    anchor_places: int = ANCHOR_PLACES,
 ) -> DataFrame:
     """Every document without the bytes covered by a string of ``length`` bytes that also starts anywhere else.
 
@@ -263,14 +311,27 @@ def drop_repeated_strings(
     stored = spark.table(name).withColumn("text", F.col("row")[text].cast("string"))
 
     places = keyed.select("key_a", "key_b", "text").mapInArrow(_places(length, gram), ", ".join(f"{c} long" for c in PLACE))
-    ordered = places.repartition("anchor").sortWithinPartitions(*PLACE)
+    # Ranges divide an anchor of many places; written first, since finding them reads the places twice.
+    ordered = written(places, "places").repartitionByRange(*PLACE).sortWithinPartitions(*PLACE)
     judged = ordered.mapInArrow(_judged, "anchor long, key_a long, key_b long, position long, whole boolean")
     judged = written(judged, "anchors")
 
-    listed = judged.filter("not whole").groupBy("key_a", "key_b").agg(F.collect_list(F.struct("anchor", "position")).alias("places"))
-    around = stored.join(listed.hint("merge"), ["key_a", "key_b"]).select("key_a", "key_b", "text", "places")
-    around = around.mapInArrow(_surroundings(length, gram), "anchor long, key_a long, key_b long, position long, bytes binary")
+    def with_texts(places: DataFrame) -> DataFrame:
+        listed = places.groupBy("key_a", "key_b").agg(F.collect_list(F.struct("anchor", "position")).alias("places"))
+        return stored.join(listed.hint("merge"), ["key_a", "key_b"]).select("key_a", "key_b", "text", "places")
+
+    compared = judged.filter("not whole")
+    frequent = compared.groupBy("anchor").count().filter(F.col("count") > anchor_places).select("anchor")
+    frequent = written(frequent, "frequent-anchors")
+    counted = None
+    if not frequent.isEmpty():
+        counted = _counted_spans(with_texts(compared.join(frequent, "anchor", "left_semi")), length, gram)
+        compared = compared.join(frequent, "anchor", "left_anti")
+    around = with_texts(compared).mapInArrow(
+        _surroundings(length, gram), "anchor long, key_a long, key_b long, position long, bytes binary"
+    )
     merged = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compared(length, gram), SPAN)
+    merged = merged if counted is None else merged.unionByName(counted)
     start = F.greatest(F.col("position") - length + gram, F.lit(0)).alias("start")
     whole = judged.filter("whole").select("key_a", "key_b", start, (F.col("position") + length).alias("end"))
     spans = merged.unionByName(whole).groupBy("key_a", "key_b").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

@@ -27,8 +27,10 @@ def brute_force(rows, length):
     return sorted(results)
 
 
-@pytest.mark.parametrize("length, gram, piece", [(60, 16, 1 << 22), (45, 32, 100), (200, 64, 1 << 22)])
-def test_matches_brute_force(spark, monkeypatch, length, gram, piece):
+@pytest.mark.parametrize(
+    "length, gram, piece, anchor_places", [(60, 16, 1 << 22, 1 << 16), (45, 32, 100, 20), (200, 64, 1 << 22, 1 << 16), (60, 16, 1 << 22, 1)]
+)
+def test_matches_brute_force(spark, monkeypatch, length, gram, piece, anchor_places):
     monkeypatch.setattr(substrings, "PIECE", piece)
     monkeypatch.setattr(substrings, "CHUNK_ROWS", 50)
     rng = random.Random(length)
@@ -39,7 +41,7 @@ def test_matches_brute_force(spark, monkeypatch, length, gram, piece):
         for _ in range(rng.randint(0, 4)):
             text[rng.randrange(len(text))] = rng.choice("xyzé")
         rows.append((1000 + i, "".join(text)))
-    found = drop_repeated_strings(frame(spark, rows), length, gram).collect()
+    found = drop_repeated_strings(frame(spark, rows), length, gram, anchor_places=anchor_places).collect()
     got = sorted((r["row"]["doc_id"], bytes(r["kept"]), r["bytes"], r["removed_bytes"], r["removed_spans"]) for r in found)
     assert got == brute_force(rows, length)
 
