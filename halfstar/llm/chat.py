@@ -17,14 +17,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import kept_in_worker
-
 START, TEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 FORMATTED = "conversation {kind}, formatted string, token_ids array<int>, token_starts array<int>, token_ends array<int>, loss_mask array<boolean>"
 
@@ -82,6 +81,7 @@ def loss_mask(token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarr
     return np.cumsum(change[:-1]) > 0
 
 
+@cache
 def _tokenizer(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import AddedToken, Tokenizer
@@ -93,7 +93,7 @@ def _tokenizer(path: str):
 
 def _formatted(path: str, kind: pa.DataType):
     def formatted(conversations: list, turns: list[list[tuple[str, str]]]) -> pa.RecordBatch:
-        tokenizer = kept_in_worker(f"chat {path}", lambda: _tokenizer(path))
+        tokenizer = _tokenizer(path)
         texts = [rendered(t) for t in turns]
         columns = [[] for _ in range(4)]
         for (text, starts, ends), found in zip(texts, tokenizer.encode_batch([t for t, *_ in texts], add_special_tokens=False)):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import kept_in_worker, packed_rows, slices
+from halfstar.llm.batches import packed_rows, slices
 
 FEATURES = 1 << 13
 LONGEST_GRAM = 3
@@ -31,13 +32,14 @@ PIECE = 1 << 20
 SLACK = 0.5
 
 
+@cache
 def _letters() -> np.ndarray:
     return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def gram_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Counts of hashed n-grams of letters, one row a text, and whether a text has any letter."""
-    letter = kept_in_worker("letters", _letters)
+    letter = _letters()
     counts = np.zeros((len(texts), FEATURES), np.float32)
     lettered = np.zeros(len(texts), bool)
     for row, text in enumerate(texts):

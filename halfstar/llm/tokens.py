@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.batches import kept_in_worker
-
 KEPT_WORDS = 1_200_000
 
 
@@ -83,6 +82,7 @@ class WordIds:
         return ids, text_ends
 
 
+@cache
 def word_ids(path: str) -> WordIds:
-    """The worker's encoder for the tokenizer file at ``path``."""
-    return kept_in_worker(f"word ids {path}", lambda: WordIds(path))
+    """The encoder for the tokenizer file at ``path``; a Python worker keeps it, and the words it knows, between tasks."""
+    return WordIds(path)
