@@ -1,7 +1,8 @@
 """Removal of passages that repeat, found as runs of consecutive sentences.
 
-From every sentence on, the run of sentences that reaches a number of words
-is hashed. The hashes of all documents are range-partitioned and sorted
+For every sentence, the shortest runs of sentences that begin or end with it
+and reach a number of words are hashed; those inside a longer passage cover
+all of it. The hashes of all documents are range-partitioned and sorted
 with their places, so one pass finds every place after a run's first one;
 a run that spans partitions is settled from the rows at their edges. The
 sentences under such places are removed; the first copy of a passage stays.
@@ -50,6 +51,16 @@ def _runs(least: int, min_words: int):
                         positions.append(start)
                         lengths.append(end - start)
                         size -= len(own)
+                    begun, start, size = dict(zip(positions[before:], lengths[before:])), 0, 0
+                    for end, own in enumerate(words, 1):
+                        size += len(own)
+                        while end - start > least and size - len(words[start]) >= min_words:
+                            size -= len(words[start])
+                            start += 1
+                        if size >= min_words and end - start >= least and begun.get(start) != end - start:
+                            digests.append(xxhash.xxh3_128_digest(b"".join(hashes[start:end])))
+                            positions.append(start)
+                            lengths.append(end - start)
                     counts.append(len(positions) - before)
                 hashes = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
                 row = pa.array(np.repeat(np.arange(part.num_rows), counts))

@@ -15,7 +15,6 @@ def brute_force(rows, least, min_words):
             for end in range(start + least, len(keys) + 1):
                 if sum(map(len, keys[start:end])) >= min_words:
                     places.setdefault(tuple(keys[start:end]), []).append((document, start, end))
-                    break
     gone = {(d, s) for found in places.values() for d, start, end in found[1:] for s in range(start, end)}
     kept = {d: b"".join(x for i, x in enumerate(s) if (d, i) not in gone).decode() for d, s in cut.items()}
     return sorted((i, kept[(i is not None, i, t)]) for i, t in rows)
@@ -42,6 +41,12 @@ def test_matches_brute_force(spark, partitions, bounds):
         assert (r["removed_spans"] > 0) == (r["removed_bytes"] > 0)
 
 
+def test_the_last_sentences_of_a_passage_go_too(spark):
+    passage = "The first sentence has quite a few words in it. The second one also has as many words as that. Then a short end. "
+    found = drop_repeated_passages(frame(spark, [(1, passage + "One is here."), (2, passage + "Two is there.")]), min_words=15)
+    assert {r["row"]["doc_id"]: r["kept_text"] for r in found.collect()} == {1: passage + "One is here.", 2: "Two is there."}
+
+
 def test_null_ids_and_empty_tables(spark):
     text = "One sentence of several words for the test. Another sentence of several words, and then some more. End."
     rows = [(None, text), (1, text), (2, None), (2, "x")]
