@@ -6,6 +6,9 @@ all of it. The hashes of all documents are range-partitioned and sorted
 with their places, so one pass finds every place after a run's first one;
 a run that spans partitions is settled from the rows at their edges. The
 sentences under such places are removed; the first copy of a passage stays.
+
+Long sentences count as several: they are cut at words that hash lower than
+those around them, so the same words are cut alike in any surroundings.
 """
 
 from __future__ import annotations
@@ -21,15 +24,57 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.batches import byte_texts, slices, written
 
+#: Marks beyond ASCII that end a sentence, and the bytes they begin with.
+MARKS = [m.encode() for m in "。！？｡।॥؟۔።။។།"]
+MARK, LEADS = b"|".join(MARKS), b"".join({m[:1] for m in MARKS})
 #: A sentence with the marks and blanks that end it.
-SENTENCE = re.compile(rb"[^.!?\n]+[.!?\n\s]*|[.!?\n\s]+")
+SENTENCE = re.compile(
+    rb"(?:[^.!?\n%b]+|(?!%b)[%b])+(?:[.!?\n\s]+|%b)*|(?:[.!?\n\s]+|%b)+" % (LEADS, MARK, LEADS, MARK, MARK)
+)
+#: Letters of scripts without blanks between words: Chinese and Japanese, about two a word;
+#: Thai, Lao, Tibetan, Burmese and Khmer, about four.
+IDEOGRAPH = rb"[\xe3-\xe9][\x80-\xbf]{2}|\xf0[\xa0-\xbf][\x80-\xbf]{2}"
+SYLLABIC = rb"\xe0[\xb8-\xbf][\x80-\xbf]|\xe1[\x80\x81\x9e\x9f][\x80-\xbf]|\xe1\x82[\x80-\x9f]"
+UNSPACED = re.compile(rb"(%b)|%b" % (IDEOGRAPH, SYLLABIC))
+#: Such a letter, or a word of another script.
+UNIT = re.compile(
+    rb"%b|%b|(?:[^\s\xe0\xe1\xe3-\xe9\xf0]+|\xe0[\x80-\xb7]|\xe1(?:\x82[\xa0-\xbf]|[\x83-\x9d\xa0-\xbf])|\xf0[\x80-\x9f])+|\S"
+    % (IDEOGRAPH, SYLLABIC)
+)
+#: Sentences of so many words or unspaced letters are cut; a cut's word hashes lowest among REACH on either side.
+LONG = 20
+REACH = 4
 PLACE = ["document", "key", "position", "sentences"]
 RUN = ["hash_a", "hash_b", *PLACE]
 
 
+def _cut(sentence: bytes) -> list[bytes]:
+    """The parts of a long sentence."""
+    units = list(UNIT.finditer(sentence.lower()))
+    if len(units) < LONG:
+        return [sentence]
+    hashes = [xxhash.xxh3_64_intdigest(u[0]) for u in units]
+    cuts = [0]
+    for i in range(1, len(units)):
+        own = hashes[i]
+        if own <= min(hashes[i : i + REACH + 1]) and (i == 1 or own < min(hashes[max(1, i - REACH) : i])):
+            cuts.append(units[i].start())
+    return [sentence[a:b] for a, b in zip(cuts, [*cuts[1:], len(sentence)])]
+
+
 def sentences_of(text: bytes) -> list[bytes]:
-    """The text cut into sentences; joined, they are the text again."""
-    return SENTENCE.findall(text)
+    """The text cut into sentences, long ones into parts; joined, they are the text again."""
+    # A shorter sentence has too few bytes for the words of a long one.
+    return [part for s in SENTENCE.findall(text) for part in (_cut(s) if len(s) >= 2 * LONG - 1 else [s])]
+
+
+def word_count(sentence: bytes) -> float:
+    """The number of words; letters of scripts without blanks count as parts of words."""
+    letters = UNSPACED.findall(sentence)
+    if not letters:
+        return len(sentence.split())
+    ideographs = sum(map(bool, letters))
+    return len(UNIT.findall(sentence)) - len(letters) + ideographs / 2 + (len(letters) - ideographs) / 4
 
 
 def _runs(least: int, min_words: int):
@@ -38,24 +83,26 @@ def _runs(least: int, min_words: int):
             for part in slices(batch, "text"):
                 digests, positions, lengths, counts = [], [], [], []
                 for text in byte_texts(part.column("text")):
-                    words = [s.split() for s in sentences_of(text.lower())]
-                    hashes = [xxhash.xxh3_128_digest(b" ".join(w)) for w in words]
+                    sentences = sentences_of(text.lower())
+                    hashes = [xxhash.xxh3_128_digest(b" ".join(s.split())) for s in sentences]
+                    unspaced = UNSPACED.search(text)
+                    words = [word_count(s) if unspaced else len(s.split()) for s in sentences]
                     before, end, size = len(positions), 0, 0
                     for start, own in enumerate(words):
                         while end < len(words) and (size < min_words or end - start < least):
-                            size += len(words[end])
+                            size += words[end]
                             end += 1
                         if size < min_words or end - start < least:
                             break
                         digests.append(xxhash.xxh3_128_digest(b"".join(hashes[start:end])))
                         positions.append(start)
                         lengths.append(end - start)
-                        size -= len(own)
+                        size -= own
                     begun, start, size = dict(zip(positions[before:], lengths[before:])), 0, 0
                     for end, own in enumerate(words, 1):
-                        size += len(own)
-                        while end - start > least and size - len(words[start]) >= min_words:
-                            size -= len(words[start])
+                        size += own
+                        while end - start > least and size - words[start] >= min_words:
+                            size -= words[start]
                             start += 1
                         if size >= min_words and end - start >= least and begun.get(start) != end - start:
                             digests.append(xxhash.xxh3_128_digest(b"".join(hashes[start:end])))
@@ -109,7 +156,8 @@ def repeated_runs(
 
     A run has at least ``least`` sentences and ``min_words`` words; places
     are ordered by document id, null first, and position. White space and
-    the case of A-Z do not matter.
+    the case of A-Z do not matter. The parts of long sentences count as
+    sentences (see ``sentences_of``).
     """
     rows = documents.select(F.col(document).alias("document"), F.xxhash64(document, text).alias("key"), F.col(text).cast("string").alias("text"))
     kind = documents.schema[document].dataType.simpleString()
