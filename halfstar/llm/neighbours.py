@@ -158,7 +158,9 @@ def neighbour_graph(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     placed = written(nodes.mapInArrow(_placed(sides), "node long, unit binary, codes array<long>"), "units")
     units = placed.select("node", "unit")
 
-    coded = placed.select("node", "unit", F.explode("codes").alias("code"))
+    # Besides, each node is in a random block: it may be alone on its side of all planes.
+    drawn = F.pmod(F.xxhash64("node"), F.lit(-(-count // (2 * BLOCK_ROWS)) or 1)) + F.lit(PLANE_SETS << 40)
+    coded = placed.select("node", "unit", F.explode(F.concat("codes", F.array(drawn))).alias("code"))
     blocks = coded.groupBy("code").agg(F.ceil(F.count("*") / (2 * BLOCK_ROWS)).alias("blocks"))
     block = F.pmod(F.xxhash64("node", "code"), F.col("blocks")).alias("block")
     started = coded.join(blocks, "code").select("node", "unit", "code", block).groupBy("code", "block")

@@ -53,3 +53,7 @@ def test_few_or_no_vectors(spark):
     assert found(spark, [(0, [1.0, 0.0]), (1, [1.0, 1.0])]).keys() == {0}
     assert found(spark, [(0, [1.0, 0.0])]) == {}
     assert found(spark, []) == {}
+
+
+def test_opposite_vectors(spark):
+    assert found(spark, [(0, [1.0, -2.0, 3.0]), (10, [-1.0, 2.0, -3.0])]) == {0: [(10, pytest.approx(-1))], 10: [(0, pytest.approx(-1))]}
