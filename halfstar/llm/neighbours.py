@@ -3,9 +3,9 @@
 Vectors start with neighbours found among those on the same side of a few
 random planes. Then each round brings every vector's neighbours and those
 that name it as theirs together, since a neighbour's neighbour is likely a
-neighbour, and compares them with each other. A search walks the graph
-greedily: from the best vectors found so far to their neighbours, until
-none is better.
+neighbour, and compares them with each other, until hardly any list of
+neighbours changes. A search walks the graph greedily: from the best vectors
+found so far to their neighbours, until none is better.
 
 Equal vectors are one node, whose smallest ids are kept beside it; any
 number of copies costs no more than one. The graph is built and walked on
@@ -16,6 +16,7 @@ as given.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count as numbers
 
 import numpy as np
 import pandas as pd
@@ -32,8 +33,6 @@ MEMBERS = 40
 OFFERS = 3
 PLANE_SETS = 4
 BLOCK_ROWS = 200
-ROUNDS = 5
-STEPS = 6
 #: The best vectors that a query remembers; a step expands all new ones among them.
 REMEMBERED = 400
 BLOCK_QUERIES = 1 << 16
@@ -67,8 +66,20 @@ def distinct_vectors(vectors: DataFrame, identity: str, vector: str, copies: int
 
 def _units(rounded: list[bytes]) -> np.ndarray:
     """Unit vectors of the rounded ones."""
-    vectors = np.frombuffer(b"".join(rounded), np.int8).reshape(len(rounded), -1).astype(np.float32)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors, lengths = _whole(rounded)
+    return (vectors / lengths[:, None]).astype(np.float32)
+
+
+def _whole(rounded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The rounded vectors as whole numbers, and their lengths.
+
+    Their products are summed without rounding, so a pair has the same score
+    wherever it is compared and is listed once.
+    """
+    vectors = np.frombuffer(b"".join(rounded), np.int8).reshape(len(rounded), -1)
+    exact = np.float32 if vectors.shape[1] * 127**2 < 1 << 24 else np.float64
+    vectors = vectors.astype(exact)
+    return vectors, np.sqrt((vectors * vectors).sum(axis=1))
 
 
 def _placed(sides: int):
@@ -91,8 +102,8 @@ def _placed(sides: int):
 
 def _block_neighbours(rows: pd.DataFrame) -> pd.DataFrame:
     """The nearest neighbours of each row of a block among the others."""
-    nodes, units = rows["node"].to_numpy(), _units(rows["unit"].tolist())
-    scores = units @ units.T
+    nodes, (vectors, lengths) = rows["node"].to_numpy(), _whole(rows["unit"].tolist())
+    scores = (vectors @ vectors.T / (lengths[:, None] * lengths)).astype(np.float32)
     np.fill_diagonal(scores, -2)
     count = min(NEIGHBOURS, len(nodes) - 1)
     best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
@@ -108,20 +119,23 @@ def _nearest(edges: DataFrame) -> DataFrame:
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the members around each centre; keep what is better than a member's farthest neighbour."""
+    """Compare the members around each centre; offer each the best it does not know, if better than its farthest neighbour."""
 
     def compared(rows: pa.RecordBatch, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        units, nodes = _units(rows.column("unit").to_pylist()), rows.column("member").to_numpy()
-        bound = rows.column("farthest").to_numpy()
+        (vectors, lengths), nodes = _whole(rows.column("unit").to_pylist()), rows.column("member").to_numpy()
+        bound, own_hash = rows.column("farthest").to_numpy(), rows.column("hash").to_numpy()
+        known = rows.column("known").flatten().to_numpy().reshape(-1, NEIGHBOURS)
         counts = np.minimum(np.diff(np.append(starts, len(nodes))), MEMBERS)
         for at in range(0, len(starts), 1024):
             own = counts[at : at + 1024]
             places = np.minimum(starts[at : at + 1024, None] + np.arange(MEMBERS), len(nodes) - 1)
             real = np.arange(MEMBERS) < own[:, None]
-            block = units[places]
-            scores = block @ block.transpose(0, 2, 1)
-            better = real[:, :, None] & real[:, None, :] & (scores > bound[places][:, :, None] + 1e-6)
+            block, long = vectors[places], lengths[places]
+            scores = (block @ block.transpose(0, 2, 1) / (long[:, :, None] * long[:, None, :])).astype(np.float32)
+            better = real[:, :, None] & real[:, None, :] & (scores > bound[places][:, :, None])
             better &= ~np.eye(MEMBERS, dtype=bool)
+            group, a, b = np.nonzero(better)
+            better[group, a, b] = (known[places[group, a]] != own_hash[places[group, b], None]).all(axis=1)
             scores = np.where(better, scores, -3)
             offered = np.argpartition(-scores, OFFERS, axis=2)[:, :, :OFFERS]
             group, a, offer = np.nonzero(np.take_along_axis(scores, offered, 2) > -3)
@@ -167,30 +181,31 @@ def neighbour_graph(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges = started.applyInPandas(_block_neighbours, "node long, other long, score float")
     graph = written(_nearest(edges), "neighbours")
 
-    for _ in range(ROUNDS):
+    for turn in numbers():
         links = graph.select("node", F.posexplode("nearest").alias("rank", "link")).select("node", "link.other", "rank")
-        # A member's own neighbours come first, then those that name the centre as theirs, in random order.
+        # The centre's own neighbours come first, then those that name it as theirs, in another random order each round.
         around = links.select(F.col("node").alias("centre"), F.col("other").alias("member"), "rank").unionByName(
             links.select(
                 F.col("other").alias("centre"), F.col("node").alias("member"),
-                (F.pmod(F.xxhash64("node", "other"), F.lit(1 << 20)) + NEIGHBOURS).cast("int").alias("rank"),
+                (F.pmod(F.xxhash64("node", "other", F.lit(turn)), F.lit(1 << 20)) + NEIGHBOURS).cast("int").alias("rank"),
             )
         )
         around = around.groupBy("centre", "member").agg(F.min("rank").alias("rank"))
         full = F.size("nearest") == NEIGHBOURS
-        known = units.join(
-            graph.select("node", F.when(full, F.element_at("nearest", -1)["score"]).alias("farthest")), "node", "left"
-        )
-        known = known.select(F.col("node").alias("member"), "unit", F.coalesce("farthest", F.lit(-2.0)).cast("float").alias("farthest"))
+        # Neighbours are known by short hashes, which differ each round; a member's own fills up a short list.
+        hashes = F.transform("nearest", lambda x: F.hash(x["other"], F.lit(turn)))
+        hashes = F.slice(F.concat(hashes, F.array_repeat(F.hash("node", F.lit(turn)), NEIGHBOURS)), 1, NEIGHBOURS)
+        farthest = F.when(full, F.element_at("nearest", -1)["score"]).otherwise(F.lit(-2.0)).cast("float")
+        known = units.join(graph.select("node", farthest.alias("farthest"), hashes.alias("known")), "node")
+        known = known.select(F.col("node").alias("member"), "unit", "farthest", F.hash("node", F.lit(turn)).alias("hash"), "known")
         gathered = around.join(known, "member").repartition("centre").sortWithinPartitions("centre", "rank")
-        found = gathered.select("centre", "member", "unit", "farthest").mapInArrow(_compared, "node long, other long, score float")
+        found = gathered.select("centre", "member", "unit", "farthest", "hash", "known").mapInArrow(_compared, "node long, other long, score float")
         kept = graph.select("node", F.explode("nearest").alias("link")).select("node", "link.other", "link.score")
         before, graph = graph, written(_nearest(found.unionByName(kept)), "neighbours")
         nearest = before.select("node", F.transform("nearest", lambda x: x["other"]).alias("earlier"))
         changed = graph.join(nearest, "node", "left").filter(~F.transform("nearest", lambda x: x["other"]).eqNullSafe(F.col("earlier")))
-        if changed.count() * 100 < count:
-            break
-    return graph, units
+        if changed.count() * 100 < max(count, 1):
+            return graph, units
 
 
 def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +250,7 @@ def _walked(starts: DataFrame, links: DataFrame, units: DataFrame) -> DataFrame:
     found = starts.select(
         F.col("node").alias("query"), "node", F.lit(1.0).cast("float").alias("score"), F.lit(False).alias("expanded")
     )
-    for _ in range(STEPS):
+    while True:
         frontier = found.filter("not expanded").select("query", "node")
         near = frontier.join(links, "node").select("query", F.explode("near").alias("node")).distinct()
         near = near.join(found.select("query", "node"), ["query", "node"], "left_anti")
@@ -251,8 +266,7 @@ def _walked(starts: DataFrame, links: DataFrame, units: DataFrame) -> DataFrame:
         for r in full.filter(F.col("n") == REMEMBERED).collect():
             worst[np.searchsorted(queries, r["query"])] = r["worst"]
         if found.filter("not expanded").isEmpty():
-            break
-    return found.select("query", "node")
+            return found.select("query", "node")
 
 
 def nearest_neighbours(

@@ -57,3 +57,30 @@ def test_few_or_no_vectors(spark):
 
 def test_opposite_vectors(spark):
     assert found(spark, [(0, [1.0, -2.0, 3.0]), (10, [-1.0, 2.0, -3.0])]) == {0: [(10, pytest.approx(-1))], 10: [(0, pytest.approx(-1))]}
+
+
+def test_recall_where_no_direction_is_preferred(spark, monkeypatch):
+    """Neighbour lists of vectors without clusters take many rounds to settle."""
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 3)
+    vectors = np.random.default_rng(5).normal(size=(4000, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<double>")
+    graph, _ = neighbours.neighbour_graph(table)
+    # The graph is built on vectors rounded to bytes.
+    rounded = np.rint(vectors / np.abs(vectors).max(axis=1, keepdims=True) * 127)
+    units = rounded / np.linalg.norm(rounded, axis=1, keepdims=True)
+    scores = units @ units.T
+    np.fill_diagonal(scores, -2)
+    best = np.argsort(-scores, axis=1)[:, : neighbours.NEIGHBOURS]
+    hits = []
+    for r in graph.collect():
+        own = [x["other"] for x in r["nearest"]]
+        assert len(set(own)) == len(own) == neighbours.NEIGHBOURS
+        hits.append(len(set(own) & set(best[r["node"]].tolist())))
+    assert len(hits) == 4000 and np.mean(hits) / neighbours.NEIGHBOURS >= 0.9
+
+
+def test_search_goes_on_while_it_finds_better_vectors(spark):
+    units = spark.createDataFrame([(i, bytes([127 - i, 5 * i])) for i in range(12)], "node long, unit binary")
+    links = spark.createDataFrame([(i, [j for j in (i - 1, i + 1) if 0 <= j < 12]) for i in range(12)], "node long, near array<long>")
+    walked = neighbours._walked(units.filter("node = 0"), links, units)
+    assert {r["node"] for r in walked.collect()} == set(range(12))
