@@ -2,8 +2,10 @@
 
 The tokenizer's pre-tokenizer never joins characters across a blank, and it
 folds case, so a text's ids are the ids of its blank-separated, ASCII
-lower-cased words in order. Texts are split and their distinct words found
-by Arrow; only words not met before reach the tokenizer.
+lower-cased words in order. Special tokens such as ``<|endoftext|>`` are
+found before case is folded, so texts that may hold one keep their case.
+Texts are split and their distinct words found by Arrow; only words not met
+before reach the tokenizer.
 """
 
 from __future__ import annotations
@@ -67,7 +69,8 @@ class WordIds:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and where each text ends in it; null is empty."""
-        plain = pc.ascii_lower(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "))
+        plain = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        plain = pc.if_else(pc.match_substring(plain, "<|"), plain, pc.ascii_lower(plain))
         words = pc.split_pattern(plain, " ")
         per_text = np.diff(words.offsets.to_numpy())
         coded = words.flatten().dictionary_encode()

@@ -17,7 +17,9 @@ def tokenizer() -> str:
 
 
 def test_pieces_hold_every_id_once(spark, tokenizer):
-    rows = corpus()
+    # Special tokens in several cases, made up for the test; only the exact strings are special.
+    special = ["<|endoftext|>", "<|ENDOFTEXT|> A", "b<|StartOfText|>C <|startoftext|>."]
+    rows = corpus() + [(800 + n, text) for n, text in enumerate(special)]
     pieces = pack_documents(frame(spark, rows), tokenizer, window=WINDOW).collect()
     encode = Tokenizer.from_file(tokenizer).encode
     expected = sorted((i, tuple([*encode(t or "", add_special_tokens=False).ids, 2])) for i, t in rows)
