@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.decontaminate import find_benchmark_passages
+from halfstar.llm.encoding import encode_texts
 from halfstar.llm.language import fit_languages, identify_languages
 from halfstar.llm.lines import drop_shared_lines
 from halfstar.llm.neighbours import nearest_neighbours
 from halfstar.llm.packing import pack_documents
+from halfstar.llm.search import search_documents
 from halfstar.llm.sentences import drop_repeated_passages
 from halfstar.llm.sharding import assign_shards
 from halfstar.llm.simhash import near_duplicates
@@ -125,3 +127,19 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         "row.doc_id", F.col("bytes").alias("n_bytes"), F.col("removed_bytes").alias("n_removed"),
         F.col("removed_spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document; per document, the number of tokens and digests of its ids and decoded text."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = encode_texts(_documents(spark, data_dir), tokenizer, decode=True)
+    return encoded.select(
+        "row.doc_id", F.col("tokens").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        _digest("decoded").alias("decoded_sha256"),
+    )
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that score highest for the terms of each benchmark item."""
+    found = search_documents(_documents(spark, data_dir), _table(spark, data_dir, "benchmark"), count=50)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("document").alias("doc_id"), "score")
