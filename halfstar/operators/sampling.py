@@ -6,11 +6,14 @@ right-closed intervals between the distinct 0, 25, 50, 75 and 100%
 quantiles (linear interpolation) of a numeric column; the first also holds
 the minimum.
 
-Finding the rank cut never sorts a whole stratum in one task. Row counts per
-hash prefix locate the prefix bucket holding the cut; counts per full hash
-inside that bucket locate the cut hash; and, as identical rows share a hash,
-counts per row group of those copies locate the exact copy, ordered by the
-row's position. A row's group and position are its file block and row index
+One scan counts the rows per value and hash prefix, which gives the
+quantiles, the size of every stratum and the prefix that holds its rank cut.
+Hashes are spread evenly, so the cut lies near the drawn share of their
+range; there the same scan counts every hash by itself and so finds the cut
+hash too. (Where many copies of a row push the cut elsewhere, the rows of its
+prefix are counted by another scan.) As identical rows share a hash, counts
+per row group of those copies locate the exact copy, ordered by the row's
+position. A row's group and position are its file block and row index
 when the input is read straight from Parquet files, so a large input is
 never copied; a small input, or one built in memory, is spread over the
 cores with ids taken at the scan and written once. Each step aggregates
@@ -54,6 +57,12 @@ def quantile_breaks(df: DataFrame, column: str, probs: Sequence[float] = QUARTIL
     return sorted(set(float(v) for v in row["q"])), int(row["n"])
 
 
+def weighted_breaks(values: DataFrame, column: str, weight: str, probs: Sequence[float] = QUARTILES) -> list[float]:
+    """Distinct exact quantiles (linear interpolation) of ``column``, each row standing for ``weight`` rows."""
+    found = values.agg(F.percentile(F.col(column), [float(p) for p in probs], F.col(weight)).alias("q")).first()["q"]
+    return sorted(set(float(v) for v in found or []))
+
+
 def stratum_of(column: str, breaks: Sequence[float]) -> Column:
     """Stratum number (1 upward) of ``column`` for the given breaks."""
     if len(breaks) <= 1:
@@ -92,10 +101,7 @@ def quantile_strata(df: DataFrame, column: str, probs: Sequence[float] = QUARTIL
     both come from that small table.
     """
     values = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_c")).checkpoint(eager=True)
-    row = values.agg(
-        F.percentile(F.col(column), [float(p) for p in probs], F.col("_c")).alias("q"), F.sum("_c").alias("n")
-    ).first()
-    breaks = [] if not row["n"] else sorted(set(float(v) for v in row["q"]))
+    breaks = weighted_breaks(values, column, "_c", probs)
     if not breaks:
         return df.sparkSession.createDataFrame([], "stratum int, low double, high double, n bigint")
     return strata_table(values, column, breaks, weight="_c")
@@ -123,6 +129,14 @@ def _prefix_length(n: int) -> int:
     return max(1, min(7, round(math.log(n, 16) / 2)))
 
 
+#: Prefix digits for inputs that are not counted first: 65,536 buckets.
+LARGE_DIGITS = 4
+
+#: How far from the drawn share of the hash range single hashes are counted, at
+#: least. The cut of n rows misses the share by about 1 / (2 sqrt(n)).
+NEAR_CUT = 1 / 256
+
+
 @dataclass(frozen=True)
 class _Cut:
     stratum: int
@@ -133,14 +147,26 @@ class _Cut:
     index: int | None = None
 
 
-def _first_rows_predicate(keyed: DataFrame, p: float, n_total: int) -> Column:
+def _counted(keyed: DataFrame, column: str, p: float, digits: int, near_cut: float) -> DataFrame:
+    """Rows (``c``) per value ``_v`` and hash prefix ``_p``; around the share ``p`` of the hash range, per hash ``_full``."""
+    ends = 16**digits
+    low, high = (round(p * ends) + side * max(1, math.ceil(ends * near_cut)) for side in (-1, 1))
+    prefix = F.substring("_h", 1, digits)
+    near = prefix.between(f"{max(low, 0):0{digits}x}", f"{min(high, ends - 1):0{digits}x}")
+    return keyed.groupBy(F.col(column).alias("_v"), prefix.alias("_p"), F.when(near, F.col("_h")).alias("_full")).agg(
+        F.count("*").alias("c")
+    )
+
+
+def _first_rows_predicate(keyed: DataFrame, counts: DataFrame, breaks: Sequence[float], p: float, digits: int) -> Column:
     """Predicate true for the first ceil(p * n_s) rows of every stratum s.
 
     ``keyed`` holds ``_s`` (stratum), ``_h`` (order hash), and ``_rg`` and
-    ``_ri``, the row's group and its position in it, which order copies.
+    ``_ri``, the row's group and its position in it, which order copies;
+    ``counts`` is its ``_counted`` table.
     """
-    k = _prefix_length(n_total)
-    buckets = keyed.groupBy("_s", F.substring("_h", 1, k).alias("_p")).agg(F.count("*").alias("c"))
+    counts = counts.withColumn("_s", stratum_of("_v", breaks))
+    buckets = counts.groupBy("_s", "_p").agg(F.sum("c").alias("c"), F.count("_full").alias("by_hash"))
     by_stratum = Window.partitionBy("_s")
     running = Window.partitionBy("_s").orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
     quota = F.ceil(F.lit(float(p)) * F.sum("c").over(by_stratum))
@@ -148,7 +174,7 @@ def _first_rows_predicate(keyed: DataFrame, p: float, n_total: int) -> Column:
         buckets.withColumn("q", quota)
         .withColumn("cum", F.sum("c").over(running))
         .where((F.col("cum") >= F.col("q")) & (F.col("cum") - F.col("c") < F.col("q")))
-        .select("_s", "_p", "q", (F.col("cum") - F.col("c")).alias("before"))
+        .select("_s", "_p", "by_hash", "q", (F.col("cum") - F.col("c")).alias("before"))
         .collect()
     )
     if not level1:
@@ -162,9 +188,13 @@ def _first_rows_predicate(keyed: DataFrame, p: float, n_total: int) -> Column:
 
     in_cut_bucket = None
     for c in cuts.values():
-        cond = (F.col("_s") == c.stratum) & (F.substring("_h", 1, k) == c.prefix)
+        cond = (F.col("_s") == c.stratum) & (F.substring("_h", 1, digits) == c.prefix)
         in_cut_bucket = cond if in_cut_bucket is None else in_cut_bucket | cond
-    per_hash = keyed.where(in_cut_bucket).groupBy("_s", "_h").agg(F.count("*").alias("c"))
+    if all(r["by_hash"] for r in level1):
+        hashes = counts.select("_s", F.col("_full").alias("_h"), "c")
+    else:
+        hashes = keyed.select("_s", "_h", F.lit(1).alias("c"))
+    per_hash = hashes.where(in_cut_bucket).groupBy("_s", "_h").agg(F.sum("c").alias("c"))
     need_col = F.col("_s")
     need_expr = None
     for s, v in need.items():
@@ -291,17 +321,15 @@ def stratified_draw(
     reading 32 more bytes per row.
     """
     keyed = None if _is_small(df) else file_positions(df)
-    # The quantiles need only the column: read from the input when it is
-    # scanned in place, so that pass asks the reader for no row positions.
-    source = df
+    digits, near_cut = LARGE_DIGITS, NEAR_CUT
     if keyed is None:
-        with_id = spread(df.withColumn("_rid", F.monotonically_increasing_id()), "_rid")
-        keyed = keep(with_id).withColumns(
-            {"_rg": F.shiftright("_rid", _ROW_BITS), "_ri": F.col("_rid")}
-        ).drop("_rid")
-        source = keyed
+        with_id = keep(spread(df.withColumn("_rid", F.monotonically_increasing_id()), "_rid"))
+        n = with_id.count()
+        digits, near_cut = _prefix_length(n), max(NEAR_CUT, 4 / math.sqrt(n + 1))
+        keyed = with_id.withColumns({"_rg": F.shiftright("_rid", _ROW_BITS), "_ri": F.col("_rid")}).drop("_rid")
     keyed = keyed.withColumn("_h", draw_order(salt, seed))
-    breaks, n = quantile_breaks(source, column)
-    keyed = keyed.withColumn("_s", stratum_of(column, breaks) if breaks else F.lit(1))
-    pred = _first_rows_predicate(keyed, p, n) if n else F.lit(False)
+    counts = _counted(keyed, column, p, digits, near_cut).checkpoint(eager=True)
+    breaks = weighted_breaks(counts, column="_v", weight="c")
+    keyed = keyed.withColumn("_s", stratum_of(column, breaks))
+    pred = _first_rows_predicate(keyed, counts, breaks, p, digits) if breaks else F.lit(False)
     return keyed.withColumn(flag, F.coalesce(pred, F.lit(False))).drop("_rg", "_ri", "_s", "_h")

@@ -122,3 +122,18 @@ def test_strata_from_one_scan_equal_strata_from_breaks(spark, values):
     breaks, _ = quantile_breaks(df.where("rating IS NOT NULL"), "rating")
     want = sorted(tuple(r) for r in strata_table(df.where("rating IS NOT NULL"), "rating", breaks).collect())
     assert sorted(tuple(r) for r in quantile_strata(df, "rating").collect()) == want
+
+
+def test_a_draw_counts_its_input_once(spark, monkeypatch):
+    """The cut comes from the one table of counts, unless copies of a row push it away from the drawn share."""
+    drawn_from = []
+    plain = sampling._first_rows_predicate
+
+    def noted(keyed, counts, *rest):
+        drawn_from.append((keyed, counts))
+        return plain(spark.createDataFrame([], keyed.schema), counts, *rest)
+
+    monkeypatch.setattr(sampling, "_first_rows_predicate", noted)
+    df = spark.createDataFrame(_rows(5000), SCHEMA).repartition(5)
+    assert _multiset(stratified_draw(df, "rating", 0.1, "t")) == _multiset(_brute_force(df, 0.1, "t"))
+    assert len(drawn_from) == 1
