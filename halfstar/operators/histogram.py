@@ -1,7 +1,8 @@
 """Histograms as tables: one row per bin, empty bins included with count 0.
 
-Only the bin range (two scalars) reaches the driver; counting happens in a
-map-side partial aggregate.
+The input is counted per distinct value once, and that table written; the
+range of the bins (two scalars, which reach the driver) and the bins
+themselves follow from it.
 """
 
 from __future__ import annotations
@@ -10,6 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _value_counts(df: DataFrame, x: Column) -> DataFrame:
+    """How many rows (``c``) have each value ``x``, without NULL, written to the checkpoint folder."""
+    return df.select(x.alias("x")).where(F.col("x").isNotNull()).groupBy("x").agg(F.count("*").alias("c")).checkpoint()
+
+
 def _fill_bins(counts: DataFrame, lo_bin: int, hi_bin: int) -> DataFrame:
     spark = counts.sparkSession
     bins = spark.range(lo_bin, hi_bin + 1).select(F.col("id").cast("int").alias("bin"))
@@ -23,9 +29,8 @@ def width_histogram(df: DataFrame, column: str, width: float = 0.5) -> DataFrame
 
     One row per bin from the smallest to the largest value present: center, n.
     """
-    x = F.col(column)
-    b = F.ceil((x - F.lit(width / 2)) / F.lit(width)).cast("int")
-    counts = df.where(x.isNotNull()).groupBy(b.alias("bin")).agg(F.count("*").alias("n"))
+    b = F.ceil((F.col("x") - F.lit(width / 2)) / F.lit(width)).cast("int")
+    counts = _value_counts(df, F.col(column)).groupBy(b.alias("bin")).agg(F.sum("c").alias("n"))
     rng = counts.agg(F.min("bin").alias("lo"), F.max("bin").alias("hi")).first()
     if rng["lo"] is None:
         return counts.select((F.col("bin") * width).alias("center"), "n")
@@ -41,7 +46,7 @@ def equal_width_histogram(df: DataFrame, value: Column | str, bins: int) -> Data
     bin 0. One row per bin from 0 to the largest bin: bin, center, n.
     """
     x = F.col(value) if isinstance(value, str) else value
-    vals = df.select(x.alias("x")).where(F.col("x").isNotNull())
+    vals = _value_counts(df, x)
     stats = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     lo, hi = stats["lo"], stats["hi"]
     if lo is None:
@@ -52,7 +57,7 @@ def equal_width_histogram(df: DataFrame, value: Column | str, bins: int) -> Data
     else:
         w = (hi - lo) / (bins - 1)
         b = F.ceil((F.col("x") - F.lit(lo)) / F.lit(w) - F.lit(0.5)).cast("int")
-    counts = vals.groupBy(b.alias("bin")).agg(F.count("*").alias("n"))
+    counts = vals.groupBy(b.alias("bin")).agg(F.sum("c").alias("n"))
     top = counts.agg(F.max("bin").alias("hi")).first()["hi"]
     filled = _fill_bins(counts, 0, top)
     return filled.select("bin", (F.lit(lo) + F.col("bin") * F.lit(w)).alias("center"), "n")

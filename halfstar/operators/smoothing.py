@@ -1,32 +1,35 @@
 """Smoothed summaries as tables: Gaussian kernel density and a LOESS curve.
 
-Both evaluate a fixed grid of points. Values are first collapsed to their
-distinct values with counts; each distinct value then contributes to every
-grid point through an array it expands map-side, and a partial aggregate
-sums the contributions per grid point, so no task ever holds more than one
-partition of values plus one grid of sums.
+Values are first collapsed to their distinct values with counts. For the
+density each of them contributes to every grid point through an array it
+expands map-side, and a partial aggregate sums the contributions, so no task
+holds more than one partition of values plus one grid of sums. For the curve
+the tasks share out the points at which a local fit is made.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.quantiles import exact_quantiles
 
 
-def kde_bandwidth(n: int, sd: float | None, iqr: float | None) -> float:
-    """0.9 * m * n^(-1/5), m = min(sd, iqr / 1.34); m falls back to sd when 0, and to 1 when sd is 0."""
+def kde_bandwidth(n: int, sd: float | None, iqr: float | None, value: float = 0.0) -> float:
+    """0.9 * m * n^(-1/5), m = min(sd, iqr / 1.34), or sd where that is 0.
+
+    Where sd is 0 too, all values are equal: m is then the size of that
+    ``value``, and 1 if it is 0.
+    """
     sd = sd or 0.0
     iqr = iqr or 0.0
-    lo = min(sd, iqr / 1.34)
-    if lo <= 0:
-        lo = sd
-    if lo <= 0:
-        lo = 1.0
-    return 0.9 * lo * n ** (-0.2)
+    spread = min(sd, iqr / 1.34)
+    return 0.9 * (spread if spread > 0 else sd or abs(value) or 1.0) * n ** (-0.2)
 
 
 def gaussian_density(df: DataFrame, column: str, points: int = 512) -> DataFrame:
@@ -49,8 +52,8 @@ def gaussian_density(df: DataFrame, column: str, points: int = 512) -> DataFrame
         return spark.createDataFrame([], "point int, x double, density double")
     q25, q75 = exact_quantiles(vals, "v", [0.25, 0.75])
     iqr = q75 - q25
-    h = kde_bandwidth(n, st["sd"], iqr)
     lo, hi = st["lo"], st["hi"]
+    h = kde_bandwidth(n, st["sd"] if hi > lo else 0.0, iqr, hi)
     step = (hi - lo) / (points - 1)
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     distinct = vals.groupBy("v").agg(F.count("*").alias("c"))
@@ -71,6 +74,69 @@ def gaussian_density(df: DataFrame, column: str, points: int = 512) -> DataFrame
     )
 
 
+class LocalQuadratic:
+    """Local quadratic fits to observations given by distinct, sorted ``x`` with counts and sums of y."""
+
+    def __init__(self, x: np.ndarray, count: np.ndarray, total: np.ndarray, near: int):
+        self.x, self.count, self.total, self.near = x, count, total, near
+        self.before = np.concatenate(([0], np.cumsum(count)))
+
+    def _radius(self, at: float) -> float:
+        """Distance to the observation that is the ``near``-th nearest one."""
+
+        def enough(distance: float) -> bool:
+            first = np.searchsorted(self.x, at - distance, side="left")
+            return self.before[np.searchsorted(self.x, at + distance, side="right")] - self.before[first] >= self.near
+
+        middle = int(np.searchsorted(self.x, at))
+        found = max(abs(at - self.x[0]), abs(self.x[-1] - at))
+        for places in (range(middle - 1, -1, -1), range(middle, len(self.x))):
+            low, high = 0, len(places)  # distances grow along the places
+            while low < high:
+                step = (low + high) // 2
+                low, high = (low, step) if enough(abs(self.x[places[step]] - at)) else (step + 1, high)
+            if low < len(places):
+                found = min(found, abs(self.x[places[low]] - at))
+        return float(found)
+
+    def at(self, at: float) -> tuple[float, float, float]:
+        """The fit at a point, the squared length of its weights, and its weight on an observation at the point itself."""
+        radius = self._radius(at)
+        if radius == 0:
+            place = int(np.searchsorted(self.x, at))
+            return self.total[place] / self.count[place], 1 / self.count[place], 1 / self.count[place]
+        # Rounding may push the outermost value just outside; its weight is 0 anyway.
+        part = slice(np.searchsorted(self.x, at - radius), np.searchsorted(self.x, at + radius, side="right"))
+        u = (self.x[part] - at) / radius
+        tricube = np.where(np.abs(u) < 1, (1 - np.abs(u) ** 3) ** 3, 0.0)
+        used = tricube > 0
+        u, tricube, count, total = u[used], tricube[used], self.count[part][used], self.total[part][used]
+        weight = tricube * count
+        m0, m1, m2, m3, m4 = (float((weight * u**k).sum()) for k in range(5))
+        cubic = m0 * (m2 * m4 - m3 * m3) - m1 * (m1 * m4 - m2 * m3) + m2 * (m1 * m3 - m2 * m2)
+        square = m0 * m2 - m1 * m1
+        if len(u) >= 3 and abs(cubic) > 1e-12 * m0**3:
+            a0, a1, a2 = (m2 * m4 - m3 * m3) / cubic, -(m1 * m4 - m2 * m3) / cubic, (m1 * m3 - m2 * m2) / cubic
+        elif len(u) >= 2 and abs(square) > 1e-12 * m0**2:
+            a0, a1, a2 = m2 / square, -m1 / square, 0.0
+        else:
+            a0, a1, a2 = 1 / m0, 0.0, 0.0
+        own = tricube * (a0 + a1 * u + a2 * u * u)
+        return float((own * total).sum()), float((own * own * count).sum()), a0 if (u == 0).any() else 0.0
+
+
+def _fits(curve: LocalQuadratic, low: float, step: float, points: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Fit at the grid points, numbered from 0, and at every distinct x, numbered after them."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = [low + k * step if k < points else curve.x[k - points] for k in batch["id"]]
+            fits = [curve.at(float(x)) for x in at]
+            yield pd.DataFrame({"k": batch["id"], "x": at}).join(pd.DataFrame(fits, columns=["fit", "l2", "leverage"]))
+
+    return run
+
+
 def loess_curve(
     df: DataFrame,
     x: str,
@@ -81,7 +147,7 @@ def loess_curve(
 ) -> DataFrame:
     """Local quadratic regression of ``y`` on ``x`` at ``points`` evenly spaced x values.
 
-    At each grid point x0 the nearest q = floor(span * n) observations get
+    At each point x0 the nearest q = floor(span * n) observations get
     tricube weights (1 - (d / h)^3)^3, h being the distance to the q-th
     nearest one, and a weighted quadratic in (x - x0) / h is fitted; the fit
     at x0 is its intercept. Fewer than three distinct weighted x values lower
@@ -89,115 +155,40 @@ def loess_curve(
 
     The band is fit +/- z * s * ||l||, where l holds the fit's weights on the
     observations and s^2 is the residual variance of the curve,
-    RSS / (n - 2 tr(L) + tr(L'L)), with the smoother matrix L approximated
-    from the grid fits: residuals and leverages are read off at each
-    observation's nearest grid point.
+    RSS / (n - 2 tr(L) + tr(L'L)). The curve is fitted at every distinct x
+    too, which gives the residuals and the rows of the smoother matrix L.
 
-    Returns point, x, fit, lower, upper and se.
+    Returns point, x, fit, lower, upper and se. The distinct x values go to
+    every task. ``x`` is meant to hold counts: those of N ratings take at
+    most sqrt(2 N) different values.
     """
     spark = df.sparkSession
     obs = df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull()
     )
-    st = obs.agg(F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-    n = st["n"]
-    if n == 0:
-        return spark.createDataFrame(
-            [], "point int, x double, fit double, lower double, upper double, se double"
-        )
-    q = max(1, min(n, int(math.floor(span * n))))
-    lo, hi = st["lo"], st["hi"]
-    step = (hi - lo) / (points - 1) if points > 1 else 0.0
-    # Observations collapse to distinct x with count, sum of y and sum of y^2.
     by_x = obs.groupBy("x").agg(
         F.count("*").alias("c"), F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy")
-    )
-    grid = by_x.select(
-        "x",
-        "c",
-        "sy",
-        "syy",
-        F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k", "_k"),
-    ).select(
-        "x", "c", "sy", "syy", "k", (F.lit(lo) + F.col("k") * F.lit(step)).alias("x0")
-    )
-    grid = grid.withColumn("d", F.abs(F.col("x") - F.col("x0")))
-    # Radius: the distance at which the running count of nearest observations reaches q.
-    w_near = Window.partitionBy("k").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
-    radius = (
-        grid.withColumn("cum", F.sum("c").over(w_near))
-        .where((F.col("cum") >= q) & (F.col("cum") - F.col("c") < q))
-        .select("k", F.col("d").alias("h"))
-    )
-    grid = grid.persist()
-    g = grid.join(F.broadcast(radius), "k")
-    u = F.when(F.col("h") > 0, (F.col("x") - F.col("x0")) / F.col("h")).otherwise(F.lit(0.0))
-    tricube = F.when(
-        F.col("h") > 0,
-        F.when(F.abs(u) < 1, F.pow(1 - F.pow(F.abs(u), 3), 3)).otherwise(F.lit(0.0)),
-    ).otherwise(F.when(F.col("d") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-    g = g.withColumn("u", u).withColumn("w", tricube * F.col("c")).where(F.col("w") > 0).persist()
-    moments = g.groupBy("k", "x0", "h").agg(
-        F.sum("w").alias("m0"),
-        F.sum(F.col("w") * F.col("u")).alias("m1"),
-        F.sum(F.col("w") * F.pow("u", 2)).alias("m2"),
-        F.sum(F.col("w") * F.pow("u", 3)).alias("m3"),
-        F.sum(F.col("w") * F.pow("u", 4)).alias("m4"),
-        F.sum(F.col("w") * F.col("sy") / F.col("c")).alias("t0"),
-        F.sum(F.col("w") * F.col("u") * F.col("sy") / F.col("c")).alias("t1"),
-        F.sum(F.col("w") * F.pow("u", 2) * F.col("sy") / F.col("c")).alias("t2"),
-        F.count("*").alias("nx"),
-    )
-    # Closed-form 3x3 solve for the intercept e' A^-1 t, and the weight vector
-    # coefficients (a0, a1, a2) with l_i = w_i (a0 + a1 u_i + a2 u_i^2).
-    m0, m1, m2, m3, m4 = (F.col(f"m{i}") for i in range(5))
-    det3 = m0 * (m2 * m4 - m3 * m3) - m1 * (m1 * m4 - m2 * m3) + m2 * (m1 * m3 - m2 * m2)
-    c0 = (m2 * m4 - m3 * m3) / det3
-    c1 = -(m1 * m4 - m2 * m3) / det3
-    c2 = (m1 * m3 - m2 * m2) / det3
-    det2 = m0 * m2 - m1 * m1
-    quad = (F.col("nx") >= 3) & (F.abs(det3) > F.lit(1e-12) * F.pow(m0, 3))
-    lin = (F.col("nx") >= 2) & (F.abs(det2) > F.lit(1e-12) * F.pow(m0, 2))
-    coef = moments.select(
-        "k",
-        "x0",
-        "h",
-        F.when(quad, c0).when(lin, m2 / det2).otherwise(1 / m0).alias("a0"),
-        F.when(quad, c1).when(lin, -m1 / det2).otherwise(F.lit(0.0)).alias("a1"),
-        F.when(quad, c2).otherwise(F.lit(0.0)).alias("a2"),
-    )
-    # Fit and ||l||^2 per grid point, from the weights of its observations.
-    lw = g.join(F.broadcast(coef.select("k", "a0", "a1", "a2")), "k").withColumn(
-        "l", F.col("w") / F.col("c") * (F.col("a0") + F.col("a1") * F.col("u") + F.col("a2") * F.pow("u", 2))
-    )
-    lw = lw.persist()
-    per_point = lw.groupBy("k").agg(
-        F.sum(F.col("l") * F.col("sy")).alias("fit"),
-        F.sum(F.col("l") * F.col("l") * F.col("c")).alias("l2"),
-    ).checkpoint(eager=True)
-    # Residual variance: each distinct x is read off at its nearest grid point.
-    near_k = (
-        F.least(F.lit(points - 1), F.greatest(F.lit(0), F.round((F.col("x") - F.lit(lo)) / F.lit(step)))).cast("int")
-        if step > 0
-        else F.lit(0)
-    )
-    self_l = lw.where(F.col("k") == near_k).select("x", "k", "l")
-    resid = by_x.withColumn("k", near_k).join(F.broadcast(per_point), "k").join(self_l, ["x", "k"], "left")
-    resid = resid.withColumn("l_self", F.coalesce("l", F.lit(0.0)))
-    stats = resid.agg(
-        F.sum(F.col("syy") - 2 * F.col("fit") * F.col("sy") + F.col("c") * F.pow("fit", 2)).alias("rss"),
-        F.sum(F.col("c") * F.col("l_self")).alias("tr"),
-        F.sum(F.col("c") * F.col("l2")).alias("tr2"),
-    ).first()
-    for cached in (grid, g, lw):
-        cached.unpersist()
-    dof = n - 2 * stats["tr"] + stats["tr2"]
-    s = math.sqrt(max(stats["rss"], 0.0) / dof) if dof > 0 else float("nan")
-    return per_point.select(
-        (F.col("k") + 1).cast("int").alias("point"),
-        (F.lit(lo) + F.col("k") * F.lit(step)).alias("x"),
-        "fit",
-        (F.col("fit") - F.lit(z * s) * F.sqrt("l2")).alias("lower"),
-        (F.col("fit") + F.lit(z * s) * F.sqrt("l2")).alias("upper"),
-        (F.lit(s) * F.sqrt("l2")).alias("se"),
-    )
+    ).toPandas().sort_values("x")
+    n = int(by_x["c"].sum())
+    if n == 0:
+        return spark.createDataFrame([], "point int, x double, fit double, lower double, upper double, se double")
+    near = max(1, min(n, int(math.floor(span * n))))
+    xs = by_x["x"].to_numpy()
+    low, step = float(xs[0]), float(xs[-1] - xs[0]) / (points - 1) if points > 1 else 0.0
+    curve = LocalQuadratic(xs, by_x["c"].to_numpy(), by_x["sy"].to_numpy(), near)
+    size = points + len(xs)
+    tasks = min(size, max(spark.sparkContext.defaultParallelism, size // 1000))
+    fits = spark.range(0, size, 1, tasks).mapInPandas(
+        _fits(curve, low, step, points), "k long, x double, fit double, l2 double, leverage double"
+    ).toPandas().sort_values("k")
+
+    grid, own = fits[:points], fits[points:]
+    count, fit = by_x["c"].to_numpy(), own["fit"].to_numpy()
+    rss = float((by_x["syy"].to_numpy() - 2 * fit * by_x["sy"].to_numpy() + count * fit**2).sum())
+    freedom = n - 2 * float((count * own["leverage"].to_numpy()).sum()) + float((count * own["l2"].to_numpy()).sum())
+    s = math.sqrt(max(rss, 0.0) / freedom) if freedom > 1e-9 * n else float("nan")
+    rows = [
+        (int(r.k) + 1, r.x, r.fit, r.fit - z * s * math.sqrt(r.l2), r.fit + z * s * math.sqrt(r.l2), s * math.sqrt(r.l2))
+        for r in grid.itertuples()
+    ]
+    return spark.createDataFrame(rows, "point int, x double, fit double, lower double, upper double, se double")

@@ -130,7 +130,8 @@ SELECT user_id, n, bias FROM active_user_bias
 """
 
 # The density of the biases summed row by row over a 512-point grid; the
-# bandwidth's minimum falls back to the standard deviation, then to 1.
+# bandwidth's minimum falls back to the standard deviation, then to the size of
+# the biases, which are all equal, then to 1.
 USER_BIAS_DENSITY_SQL = _ACTIVE_USER_BIAS_STEPS + """,
 b AS (SELECT bias AS v FROM active_user_bias WHERE bias IS NOT NULL AND NOT isnan(bias)),
 st AS (
@@ -140,7 +141,7 @@ st AS (
 ),
 bw AS (
     SELECT *, 0.9 * CASE WHEN least(s, iqr / 1.34) > 0 THEN least(s, iqr / 1.34)
-                         WHEN s > 0 THEN s ELSE 1.0 END * pow(n, -0.2) AS h
+                         WHEN s > 0 THEN s WHEN hi <> 0 THEN abs(hi) ELSE 1.0 END * pow(n, -0.2) AS h
     FROM st WHERE n > 0
 ),
 grid AS (SELECT range AS k, lo + range * (hi - lo) / 511 AS x FROM bw, range(512))

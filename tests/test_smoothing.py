@@ -59,9 +59,48 @@ def test_histograms(spark):
     assert [(r["bin"], r["n"]) for r in rows] == [(0, 2), (1, 2), (2, 1)]
 
 
-def test_density_of_equal_values_uses_the_unit_fallback(spark):
-    df = spark.createDataFrame([(0.3,)] * 5, "bias double")
+@pytest.mark.parametrize("value,m", [(0.2, 0.2), (-0.3, 0.3), (0.0, 1.0)])
+def test_density_of_equal_values(spark, value, m):
+    """Without any spread the bandwidth follows the size of the value, and is that of 1 for zeros."""
+    df = spark.createDataFrame([(value,)] * 10, "bias double")
     got = gaussian_density(df, "bias", 8).toPandas()
-    h = 0.9 * 5 ** -0.2
-    assert len(got) == 8 and (got["x"] == 0.3).all()
+    h = 0.9 * m * 10 ** -0.2
+    assert len(got) == 8 and (got["x"] == value).all()
     assert got["density"].to_numpy() == pytest.approx(1 / (h * math.sqrt(2 * math.pi)), rel=1e-12)
+
+
+def direct_loess(x, y, span, points, z):
+    """Curve and band from the whole smoother matrix, one least-squares fit a row."""
+    n, near = len(x), max(1, int(span * len(x)))
+
+    def row(at):
+        d = np.abs(x - at)
+        h = np.sort(d)[near - 1]
+        if h == 0:
+            return (d == 0) / (d == 0).sum()
+        w = np.clip(1 - (d / h) ** 3, 0, None) ** 3
+        degree = min(2, len(np.unique(x[w > 0])) - 1)
+        basis = np.vander((x - at) / h, degree + 1, increasing=True)
+        return np.linalg.pinv(basis * np.sqrt(w)[:, None])[0] * np.sqrt(w)
+
+    smoother = np.array([row(at) for at in x])
+    rss = ((y - smoother @ y) ** 2).sum()
+    s = np.sqrt(rss / (n - 2 * np.trace(smoother) + (smoother**2).sum()))
+    rows = np.array([row(at) for at in np.linspace(x.min(), x.max(), points)])
+    return rows @ y, z * s * np.sqrt((rows**2).sum(axis=1))
+
+
+def test_loess_band_matches_numpy(spark):
+    rng = np.random.default_rng(6)
+    x = np.concatenate((np.repeat([1.0, 2.0], 40), np.round(10 ** rng.uniform(0, 2.2, 260))))
+    y = 3 + np.log10(x) + rng.normal(0, 0.5, len(x))
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)] + [(None, 1.0), (1.0, None)], "n double, m double")
+    got = loess_curve(df, "n", "m", span=0.15, points=25).orderBy("point").toPandas()
+    fit, half = direct_loess(x, y, 0.15, 25, 1.96)
+    assert got["fit"].to_numpy() == pytest.approx(fit, abs=1e-8)
+    assert (got["upper"] - got["fit"]).to_numpy() == pytest.approx(half, abs=1e-8)
+    assert (got["fit"] - got["lower"]).to_numpy() == pytest.approx(half, abs=1e-8)
+
+
+def test_loess_without_rows(spark):
+    assert loess_curve(spark.createDataFrame([(None, 1.0)], "n double, m double"), "n", "m").count() == 0
