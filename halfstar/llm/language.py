@@ -140,7 +140,9 @@ def fit_languages(
     """
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(language).cast("string").alias("language"))
     rows = rows.filter("text is not null and language is not null")
-    totals = rows.groupBy("language").count().collect()
+    totals = rows.groupBy("language").agg(
+        F.count("*").alias("count"), F.approx_count_distinct("text", 0.02).alias("texts")
+    ).collect()
     if not totals:
         return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.zeros(0), np.ones(FEATURES, np.float32))
 
@@ -150,9 +152,11 @@ def fit_languages(
         frequencies[r["feature"]] += r["n"]
     idf = (np.log((2 + sum(r["count"] for r in totals)) / frequencies)).astype(np.float32)
 
+    # Copies are drawn as one text, so they don't count. A tenth more makes up
+    # for the error of the estimate: languages with few texts use them all.
     share = F.lit(1.0)
     for r in totals:
-        share = F.when(F.col("language") == r["language"], sample_rows / r["count"]).otherwise(share)
+        share = F.when(F.col("language") == r["language"], 1.1 * sample_rows / max(r["texts"], 1)).otherwise(share)
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)
     sample = rows.filter(drawn).distinct()
     fitted = sample.groupBy("language").applyInPandas(

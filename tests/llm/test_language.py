@@ -38,6 +38,30 @@ def test_held_out_accuracy(spark, model):
     assert all(0 <= r["score"] <= 1 for r in found)
 
 
+def test_copies_hide_no_language(spark):
+    """Nearly all Finnish rows repeat one text without common words; the eight others teach the language."""
+    rows = [r for r in texts(300, 3) if r[2] != "fi"]
+    rows += [(1000 + i, "aaa bbb", "fi") for i in range(20_000)]
+    rows += [(i, " ".join(random.Random(i).choices(VOCABULARY["fi"], k=40)), "fi") for i in range(30_000, 30_008)]
+    model = fit_languages(spark.createDataFrame(rows, "id long, text string, lang string"), sample_rows=100)
+    finnish = [r for r in texts(300, 4) if r[2] == "fi" and len(r[1].split()) > 20]
+    found = identify_languages(spark.createDataFrame(finnish, "id long, text string, lang string"), model).collect()
+    assert len(found) > 30 and all(r["language"] == "fi" and not r["rejected"] for r in found)
+
+
+def test_predictions_are_the_nearest_centroids(spark, model):
+    """Centroid by centroid and gram by gram, in double precision."""
+    rows = texts(60, 5)
+    counts = gram_counts([text for _, text, _ in rows])[0].astype(float)
+    found = identify_languages(spark.createDataFrame(rows, "id long, text string, lang string"), model).collect()
+    for r in found:
+        vector = [np.sqrt(c) * w for c, w in zip(counts[r["row"]["id"]], model.idf)]
+        length = sum(x * x for x in vector) ** 0.5
+        cosines = [sum(x * y for x, y in zip(vector, c) if x) / length for c in model.centroids]
+        best = max(range(len(cosines)), key=cosines.__getitem__)
+        assert r["language"] == model.languages[best] and abs(r["score"] - cosines[best]) < 1e-5
+
+
 def test_odd_texts(spark, model):
     rows = [(None,), ("",), ("123 *** \n",), ("漢字かな交じり文の例です",), ("der und die " * 200_000,), ("a",)]
     found = identify_languages(spark.createDataFrame(rows, "text string").coalesce(1), model).collect()
