@@ -3,12 +3,13 @@
 Vectors start with neighbours found among those on the same side of a few
 random planes. Then each round brings every vector's neighbours and those
 that name it as theirs together, since a neighbour's neighbour is likely a
-neighbour, and compares them with each other, until hardly any list of
-neighbours changes. A search walks the graph greedily: from the best vectors
+neighbour, and compares those that are new there with all others, until
+hardly any list of neighbours changes. A search walks the graph greedily: from the best vectors
 found so far to their neighbours, until none is better.
 
-Equal vectors are one node, whose smallest ids are kept beside it; any
-number of copies costs no more than one. The graph is built and walked on
+Equal vectors, and those that differ by a power of two only, are one node,
+whose smallest ids are kept beside it; any number of copies costs no more
+than one. The graph is built and walked on
 vectors rounded to bytes; the scores returned are computed from the vectors
 as given.
 """
@@ -22,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import written
@@ -44,8 +45,18 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
+def _scaled(vector: Column) -> Column:
+    """The vector times the power of two that brings its largest component to between 1 and 2, which is exact."""
+    most = F.array_max(F.transform(vector, F.abs))
+    power = F.floor(F.log2(most))
+    # The logarithm is rounded, so the power may be one off.
+    part = most * F.pow(F.lit(2.0), -power)
+    power = power + F.when(part >= 2, 1).when(part < 1, -1).otherwise(0)
+    return F.transform(vector, lambda x: x * F.pow(F.lit(2.0), -power))
+
+
 def distinct_vectors(vectors: DataFrame, identity: str, vector: str, copies: int) -> DataFrame:
-    """One row per distinct usable vector: node (its smallest id), ids (its ``copies`` smallest) and the vector.
+    """One row per distinct usable vector: node (its smallest id), ids (its ``copies`` smallest) and the scaled vector.
 
     Ids are reduced in two steps, so a vector that many rows share never
     gathers all of them at once. Of rows that repeat an id the smallest
@@ -55,6 +66,7 @@ def distinct_vectors(vectors: DataFrame, identity: str, vector: str, copies: int
     rows = rows.filter(F.col("id").isNotNull() & _usable(F.col("vector")))
     length = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     rows = rows.filter(F.size("vector") == (length["length"] if length else 0)).groupBy("id").agg(F.min("vector").alias("vector"))
+    rows = rows.select("id", _scaled(F.col("vector")).alias("vector"))
 
     def least(ids: Column) -> Column:
         return F.slice(F.sort_array(ids), 1, copies).alias("ids")
@@ -119,11 +131,15 @@ def _nearest(edges: DataFrame) -> DataFrame:
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the members around each centre; offer each the best it does not know, if better than its farthest neighbour."""
+    """Compare the members around each centre, of which one at least is new there.
+
+    Each is offered the best it does not know, if better than its farthest neighbour.
+    """
 
     def compared(rows: pa.RecordBatch, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         (vectors, lengths), nodes = _whole(rows.column("unit").to_pylist()), rows.column("member").to_numpy()
         bound, own_hash = rows.column("farthest").to_numpy(), rows.column("hash").to_numpy()
+        fresh = rows.column("fresh").to_numpy(zero_copy_only=False)
         known = rows.column("known").flatten().to_numpy().reshape(-1, NEIGHBOURS)
         counts = np.minimum(np.diff(np.append(starts, len(nodes))), MEMBERS)
         for at in range(0, len(starts), 1024):
@@ -133,7 +149,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block, long = vectors[places], lengths[places]
             scores = (block @ block.transpose(0, 2, 1) / (long[:, :, None] * long[:, None, :])).astype(np.float32)
             better = real[:, :, None] & real[:, None, :] & (scores > bound[places][:, :, None])
-            better &= ~np.eye(MEMBERS, dtype=bool)
+            better &= ~np.eye(MEMBERS, dtype=bool) & (fresh[places][:, :, None] | fresh[places][:, None, :])
             group, a, b = np.nonzero(better)
             better[group, a, b] = (known[places[group, a]] != own_hash[places[group, b], None]).all(axis=1)
             scores = np.where(better, scores, -3)
@@ -179,33 +195,51 @@ def neighbour_graph(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     block = F.pmod(F.xxhash64("node", "code"), F.col("blocks")).alias("block")
     started = coded.join(blocks, "code").select("node", "unit", "code", block).groupBy("code", "block")
     edges = started.applyInPandas(_block_neighbours, "node long, other long, score float")
-    graph = written(_nearest(edges), "neighbours")
+    graph = _nearest(edges).withColumn("fresh", F.transform("nearest", lambda x: x["other"]))
+    graph = written(graph, "neighbours")
 
     for turn in numbers():
-        links = graph.select("node", F.posexplode("nearest").alias("rank", "link")).select("node", "link.other", "rank")
-        # The centre's own neighbours come first, then those that name it as theirs, in another random order each round.
-        around = links.select(F.col("node").alias("centre"), F.col("other").alias("member"), "rank").unionByName(
-            links.select(
-                F.col("other").alias("centre"), F.col("node").alias("member"),
-                (F.pmod(F.xxhash64("node", "other", F.lit(turn)), F.lit(1 << 20)) + NEIGHBOURS).cast("int").alias("rank"),
-            )
-        )
-        around = around.groupBy("centre", "member").agg(F.min("rank").alias("rank"))
-        full = F.size("nearest") == NEIGHBOURS
-        # Neighbours are known by short hashes, which differ each round; a member's own fills up a short list.
-        hashes = F.transform("nearest", lambda x: F.hash(x["other"], F.lit(turn)))
-        hashes = F.slice(F.concat(hashes, F.array_repeat(F.hash("node", F.lit(turn)), NEIGHBOURS)), 1, NEIGHBOURS)
-        farthest = F.when(full, F.element_at("nearest", -1)["score"]).otherwise(F.lit(-2.0)).cast("float")
-        known = units.join(graph.select("node", farthest.alias("farthest"), hashes.alias("known")), "node")
-        known = known.select(F.col("node").alias("member"), "unit", "farthest", F.hash("node", F.lit(turn)).alias("hash"), "known")
-        gathered = around.join(known, "member").repartition("centre").sortWithinPartitions("centre", "rank")
-        found = gathered.select("centre", "member", "unit", "farthest", "hash", "known").mapInArrow(_compared, "node long, other long, score float")
+        gathered = _gathered(graph, units, turn)
+        found = gathered.mapInArrow(_compared, "node long, other long, score float")
         kept = graph.select("node", F.explode("nearest").alias("link")).select("node", "link.other", "link.score")
-        before, graph = graph, written(_nearest(found.unionByName(kept)), "neighbours")
-        nearest = before.select("node", F.transform("nearest", lambda x: x["other"]).alias("earlier"))
-        changed = graph.join(nearest, "node", "left").filter(~F.transform("nearest", lambda x: x["other"]).eqNullSafe(F.col("earlier")))
-        if changed.count() * 100 < max(count, 1):
-            return graph, units
+        known = graph.select("node", F.transform("nearest", lambda x: x["other"]).alias("earlier"))
+        others = F.transform("nearest", lambda x: x["other"])
+        fresh = F.array_except(others, F.coalesce("earlier", F.array().cast("array<long>"))).alias("fresh")
+        graph = _nearest(found.unionByName(kept)).join(known, "node", "left").select("node", "nearest", fresh)
+        graph = written(graph, "neighbours")
+        if graph.filter(F.size("fresh") > 0).count() * 100 < max(count, 1):
+            return graph.select("node", "nearest"), units
+
+
+def _gathered(graph: DataFrame, units: DataFrame, turn: int) -> DataFrame:
+    """The members around each centre that has a new one, with their vectors, sorted by centre.
+
+    A centre's own neighbours come first, then those that name it as theirs:
+    the new ones, and others in another random order each round. At most
+    MEMBERS of them are kept, before any vector is attached.
+    """
+    links = graph.select("node", "fresh", F.posexplode("nearest").alias("rank", "link"))
+    links = links.select("node", "link.other", "rank", F.array_contains("fresh", F.col("link.other")).alias("fresh"))
+    drawn = F.pmod(F.xxhash64("node", "other", F.lit(turn)), F.lit(1 << 20)) + F.when(F.col("fresh"), 0).otherwise(1 << 20)
+    around = links.select(F.col("node").alias("centre"), F.col("other").alias("member"), "rank", "fresh").unionByName(
+        links.select(F.col("other").alias("centre"), F.col("node").alias("member"), (drawn + NEIGHBOURS).cast("int").alias("rank"), "fresh")
+    )
+    of_centre = Window.partitionBy("centre")
+    # Two in each direction may name the same member, which then counts once.
+    first = around.withColumn("place", F.row_number().over(of_centre.orderBy("rank"))).filter(F.col("place") <= 2 * MEMBERS)
+    first = first.groupBy("centre", "member").agg(F.min("rank").alias("rank"), F.max("fresh").alias("fresh"))
+    first = first.withColumn("place", F.row_number().over(of_centre.orderBy("rank"))).filter(F.col("place") <= MEMBERS)
+    first = first.withColumn("any", F.max("fresh").over(of_centre)).filter("any").select("centre", "member", "place", "fresh")
+
+    full = F.size("nearest") == NEIGHBOURS
+    # Neighbours are known by short hashes, which differ each round; a member's own fills up a short list.
+    hashes = F.transform("nearest", lambda x: F.hash(x["other"], F.lit(turn)))
+    hashes = F.slice(F.concat(hashes, F.array_repeat(F.hash("node", F.lit(turn)), NEIGHBOURS)), 1, NEIGHBOURS)
+    farthest = F.when(full, F.element_at("nearest", -1)["score"]).otherwise(F.lit(-2.0)).cast("float")
+    known = units.join(graph.select("node", farthest.alias("farthest"), hashes.alias("known")), "node")
+    known = known.select(F.col("node").alias("member"), "unit", "farthest", F.hash("node", F.lit(turn)).alias("hash"), "known")
+    gathered = first.join(known, "member").repartition("centre").sortWithinPartitions("centre", "place")
+    return gathered.select("centre", "member", "unit", "farthest", "hash", "known", "fresh")
 
 
 def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,7 +268,7 @@ def _reached(sent: Broadcast):
             for at in range(0, len(row), 1 << 17):
                 q, r = places[at : at + (1 << 17)], row[at : at + (1 << 17)]
                 scores = np.einsum("ij,ij->i", vectors[q], units[r])
-                better = scores > worst[q]
+                better = scores >= worst[q]
                 columns = [queries[q[better]], nodes[r[better]], scores[better]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query", "node", "score"])
 
@@ -258,7 +292,8 @@ def _walked(starts: DataFrame, links: DataFrame, units: DataFrame) -> DataFrame:
         sent = context.broadcast((queries, rounded, worst))
         better = asking.mapInArrow(_reached(sent), "query long, node long, score float")
         known = found.withColumn("expanded", F.lit(True)).unionByName(better.withColumn("expanded", F.lit(False)))
-        best = F.sort_array(F.collect_list(F.struct("score", "node", "expanded")), asc=False)
+        # Of equal scores the smaller id is remembered.
+        best = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("minus"), "node", "score", "expanded")))
         best = known.groupBy("query").agg(F.slice(best, 1, REMEMBERED).alias("best"))
         rows = best.select("query", F.explode("best").alias("b"))
         found = written(rows.select("query", "b.node", "b.score", "b.expanded"), "found")
@@ -275,7 +310,8 @@ def nearest_neighbours(
     """For each row that ``queries`` selects, the ``count`` nearest other rows by cosine, found by greedy graph search.
 
     ``queries`` is a condition on the column ``id``. Every usable row is a
-    candidate; null, zero and non-finite vectors take no part. Queries walk
+    candidate; null, zero and non-finite vectors take no part, nor do those
+    whose length is not the most frequent one. Queries walk
     the graph in blocks of BLOCK_QUERIES. Returns (query_id, rank from 1,
     id, score), nearest first and ties by smaller id.
     """
@@ -286,7 +322,8 @@ def nearest_neighbours(
     links = written(both.groupBy("node").agg(F.collect_set("other").alias("near")), "links")
 
     own = vectors.select(F.col(identity).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    asked = own.filter(queries & _usable(F.col("vector"))).join(nodes.select("node", "vector"), "vector")
+    own = own.filter(queries & _usable(F.col("vector"))).select("id", _scaled(F.col("vector")).alias("vector"))
+    asked = own.join(nodes.select("node", "vector"), "vector")
     asked = written(asked.groupBy("id").agg(F.min("node").alias("node")), "queries")
     # Copies search once, from their own node.
     starts = written(asked.select("node").distinct().join(units, "node"), "starts")

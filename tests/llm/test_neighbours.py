@@ -49,6 +49,14 @@ def test_copies_and_unusable_vectors(spark):
         assert [i for i, _ in own] == [i for i, _ in brute_force(good, q, 5)]
 
 
+def test_ties_go_to_smaller_ids(spark):
+    """Vectors of one direction are equally near, however many there are."""
+    rows = [(i, [x * 2.0 ** (i % 90 - 45) for x in (0.3, -1.7, 0.9)]) for i in range(700)]
+    rows += [(700 + i, [0.3, -1.7, 0.9 + 1e-5 * i]) for i in range(1, 450)]
+    got = found(spark, rows)
+    assert [i for i, _ in got[0]] == [1, 2, 3, 4, 5] and [i for i, _ in got[690]] == [0, 1, 2, 3, 4]
+
+
 def test_few_or_no_vectors(spark):
     assert found(spark, [(0, [1.0, 0.0]), (1, [1.0, 1.0])]).keys() == {0}
     assert found(spark, [(0, [1.0, 0.0])]) == {}
