@@ -159,7 +159,7 @@ def _hits(sent: Broadcast, items_kind: pa.DataType):
                     counts.append(len(words))
                     marked.append(int(np.bitwise_count(np.frombuffer(hit, np.uint8)).sum()) if hit else 0)
                     hits.append(hit)
-                    found.append(list(items))
+                    found.append(list(items - {None}))
                 columns = [part.column("row"), part.column("text"), pa.array(counts, pa.int64())]
                 columns += [pa.array(hits, pa.binary()), pa.array(marked, pa.int64()), pa.array(found, pa.list_(items_kind))]
                 yield pa.RecordBatch.from_arrays(columns, ["row", "text", "words", "hit", "hit_words", "items"])
@@ -182,8 +182,8 @@ def find_benchmark_passages(
     ``row``, its ``text``, the number of ``words``, ``hit`` (packed bits, one
     a word, null where nothing is hit), the number of ``hit_words`` and
     ``items``, the distinct ids of the items found. Null and empty texts have no words. Repeated items count
-    once by id, items with a null id are passed over, and an empty benchmark
-    hits nothing.
+    once by id; those with a null id hit words but are not listed. An empty
+    benchmark hits nothing.
     """
     from pyspark.sql.pandas.types import to_arrow_type
 
@@ -199,7 +199,7 @@ def find_benchmark_passages(
         F.array().cast(f"array<{kind.simpleString()}>").alias("items"),
     )
     schema = found.schema.simpleString().removeprefix("struct<").removesuffix(">")
-    blocks = _window_blocks(benchmark.filter(F.col(item).isNotNull()), item, text, window, block_windows)
+    blocks = _window_blocks(benchmark, item, text, window, block_windows)
     for number, block in enumerate(chain([next(blocks, WindowBlock([]))], blocks)):
         counts = texts.mapInArrow(_counts(_sent(context, block)), "shingle long, n long")
         counts = counts.groupBy("shingle").agg(F.sum("n").alias("n")).collect()
