@@ -26,7 +26,7 @@ FAN_OUT = 16
 PAIR_BLOCK = 1 << 20
 CHUNK_ROWS = 1 << 18
 #: Groups of more fingerprints than this are split by a second block.
-GROUP_ROWS = 1 << 20
+GROUP_ROWS = 1 << 16
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -84,56 +84,93 @@ def _levels(groups: np.ndarray, values: np.ndarray) -> list[tuple]:
     return levels
 
 
-def close_pairs(groups: np.ndarray, values: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+class Joined:
+    """Sets of linked values; ``root`` names the least member of each value's set."""
+
+    def __init__(self, size: int):
+        self.root = np.arange(size)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Note for every node of the index the least and greatest root below it."""
+        self.extremes = [(self.root, self.root)]
+        while len(self.extremes[-1][0]) > FAN_OUT:
+            least, most = self.extremes[-1]
+            starts = np.arange(0, len(least), FAN_OUT)
+            self.extremes.append((np.minimum.reduceat(least, starts), np.maximum.reduceat(most, starts)))
+
+    def apart(self, level: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """False for pairs of nodes that lie in one set already."""
+        least, most = self.extremes[level]
+        return (least[left] != most[right]) | (most[left] != least[right])
+
+    def link(self, a: np.ndarray, b: np.ndarray) -> None:
+        root = self.root
+        while True:
+            low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+            apart = low != high
+            if not apart.any():
+                break
+            a, b = a[apart], b[apart]
+            np.minimum.at(root, high[apart], low[apart])
+            while (root != (higher := root[root])).any():
+                root = higher
+        self.root = root
+        self.refresh()
+
+
+def close_pairs(
+    groups: np.ndarray, values: np.ndarray, distance: int, joined: Joined | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of index pairs i < j of one group whose values differ in at most ``distance`` bits.
 
-    ``groups`` must be ascending; memory is bounded whatever the number of pairs.
+    ``groups`` must be ascending. The index is searched depth first, a slice
+    of pairs at a time, so memory is bounded whatever the number of pairs.
+    With ``joined``, pairs that lie in one of its sets already are left out,
+    whole runs at once.
     """
     levels = _levels(groups, values)
-    top = np.arange(len(levels[-1][0]))
-    left, right = np.triu_indices(len(top))
-    waiting = [(len(levels) - 1, left, right)]
+    waiting = [(len(levels) - 1, *np.triu_indices(len(levels[-1][0])))]
+    sizes = [1 << 16, *[PAIR_BLOCK // FAN_OUT**2] * len(levels)]
     while waiting:
         level, left, right = waiting.pop()
+        if len(left) > (step := sizes[level]):
+            waiting.append((level, left[step:], right[step:]))
+            left, right = left[:step], right[:step]
         every, some, first, last = levels[level]
         shared = ~(every[left] ^ some[left]) & ~(every[right] ^ some[right])
         differing = np.bitwise_count((every[left] ^ every[right]) & shared)
         near = (differing <= distance) & (last[left] >= first[right])
+        if joined:
+            near &= joined.apart(level, left, right)
         left, right = left[near], right[near]
         if level == 0:
             apart = left < right
             yield left[apart], right[apart]
             continue
-        below, step = len(levels[level - 1][0]), PAIR_BLOCK // FAN_OUT**2
-        for at in range(0, len(left), step):
-            a = (left[at : at + step, None] * FAN_OUT + np.repeat(np.arange(FAN_OUT), FAN_OUT)).ravel()
-            b = (right[at : at + step, None] * FAN_OUT + np.tile(np.arange(FAN_OUT), FAN_OUT)).ravel()
-            real = (a <= b) & (b < below)
-            waiting.append((level - 1, a[real], b[real]))
-
-
-def _join(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Union the sets of each pair; every entry of ``parent`` names the least member of its set."""
-    while True:
-        low, high = np.minimum(parent[a], parent[b]), np.maximum(parent[a], parent[b])
-        apart = low != high
-        if not apart.any():
-            return parent
-        a, b = a[apart], b[apart]
-        np.minimum.at(parent, high[apart], low[apart])
-        while (parent != (higher := parent[parent])).any():
-            parent = higher
+        below = len(levels[level - 1][0])
+        a = (left[:, None] * FAN_OUT + np.repeat(np.arange(FAN_OUT), FAN_OUT)).ravel()
+        b = (right[:, None] * FAN_OUT + np.tile(np.arange(FAN_OUT), FAN_OUT)).ravel()
+        real = (a <= b) & (b < below)
+        waiting.append((level - 1, a[real], b[real]))
+
+
+def linked(groups: np.ndarray, values: np.ndarray, distance: int) -> np.ndarray:
+    """For each value the least index linked to it by steps of at most ``distance`` bits inside its group."""
+    joined = Joined(len(values))
+    for a, b in close_pairs(groups, values, distance, joined):
+        if len(a):
+            joined.link(a, b)
+    return joined.root
 
 
 def _links(distance: int):
     """Links that connect all close fingerprints of each group: one per fingerprint at most."""
 
     def links(groups: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        parent = np.arange(len(values))
-        for a, b in close_pairs(groups, values, distance):
-            parent = _join(parent, a, b)
-        child = np.flatnonzero(parent != np.arange(len(values)))
-        ends = values[child], values[parent[child]]
+        root = linked(groups, values, distance)
+        child = np.flatnonzero(root != np.arange(len(values)))
+        ends = values[child], values[root[child]]
         return pa.RecordBatch.from_arrays([pa.array(e.view(np.int64)) for e in ends], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,6 +65,23 @@ def test_pairs_of_the_gray_order_index(distance):
     assert found == expected
 
 
+@pytest.mark.parametrize("distance", [0, 3, 6])
+def test_linked_values(distance):
+    rng = random.Random(distance)
+    centres = [rng.getrandbits(64) for _ in range(9)]
+    values = sorted({c ^ sum(1 << rng.randrange(64) for _ in range(rng.randrange(9))) & (2**64 - 1) for c in centres * 40})
+    found = simhash.linked(np.zeros(len(values), int), np.array(values, np.uint64), distance)
+    assert found.tolist() == plain_groups(values, distance)
+
+
+def test_a_dense_group_is_searched_by_runs():
+    """100,000 fingerprints within three bits of one centre: a plain search would compare billions of pairs."""
+    rng = np.random.default_rng(1)
+    flips = rng.integers(0, 64, (100_000, 3)).astype(np.uint64)
+    values = np.unique(np.bitwise_xor.reduce(np.uint64(1) << flips, axis=1) ^ np.uint64(0x1234567890ABCDEF))
+    assert (simhash.linked(np.zeros(len(values), int), values, 3) == 0).all()
+
+
 def test_large_groups_split_without_losing_a_link(spark):
     rng = random.Random(1)
     values = [rng.getrandbits(64) for _ in range(40)]
