@@ -52,7 +52,9 @@ def _scaled(vector: Column) -> Column:
     # The logarithm is rounded, so the power may be one off.
     part = most * F.pow(F.lit(2.0), -power)
     power = power + F.when(part >= 2, 1).when(part < 1, -1).otherwise(0)
-    return F.transform(vector, lambda x: x * F.pow(F.lit(2.0), -power))
+    # Inside a function over an array's elements, the factor would be computed for every component.
+    both = F.array(F.struct(vector.alias("vector"), F.pow(F.lit(2.0), -power).alias("factor")))
+    return F.transform(both, lambda b: F.transform(b["vector"], lambda x: x * b["factor"]))[0]
 
 
 def distinct_vectors(vectors: DataFrame, identity: str, vector: str, copies: int) -> DataFrame:
