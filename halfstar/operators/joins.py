@@ -1,8 +1,10 @@
 """Joins of a large row set to a lookup table.
 
 A lookup table is broadcast only after its row count is known and its
-estimated size fits the session's broadcast threshold; otherwise the join
-shuffles both sides and adaptive execution splits skewed keys.
+estimated size fits the session's broadcast threshold. Otherwise the join
+shuffles both sides: keys with more rows than one task should hold are found
+first and their rows split into parts, each of which meets a copy of the
+key's table row.
 """
 
 from __future__ import annotations
@@ -31,6 +33,57 @@ def fits_broadcast(spark: SparkSession, n_rows: int, row_bytes: int) -> bool:
     return limit >= 0 and n_rows * row_bytes <= limit
 
 
+#: Rows of one key that a single task of a shuffle join may get.
+HOT_KEY_ROWS = 4_000_000
+
+#: The hot keys themselves are broadcast up to this size; they are few, since each has many rows.
+HOT_TABLE_BYTES = 64 << 20
+
+_PART = "__part"
+
+
+def _on_keys(left: DataFrame, right: DataFrame, on: Sequence[str], null_safe: Sequence[str], how: str) -> DataFrame:
+    """Join on columns of the same names, NULL matching NULL for those in ``null_safe``; the left ones stay."""
+    if not null_safe:
+        return left.join(right, list(on), how)
+    renamed = {k: f"__key_{k}" for k in on}
+    right = right.select(*[F.col(c).alias(renamed.get(c, c)) for c in right.columns])
+    cond = None
+    for k in on:
+        left_k, right_k = left[k], right[renamed[k]]
+        c = left_k.eqNullSafe(right_k) if k in null_safe else left_k == right_k
+        cond = c if cond is None else cond & c
+    joined = left.join(right, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        return joined
+    return joined.drop(*renamed.values())
+
+
+def split_hot_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot_rows: int = HOT_KEY_ROWS
+) -> tuple[DataFrame, DataFrame] | None:
+    """Both sides with a column ``__part`` to join on besides ``on``, or None where no key has over ``hot_rows`` rows.
+
+    A key's rows are dealt to as many parts as keep each within
+    ``hot_rows``, by a hash of the whole row; its table rows are repeated
+    once per part. Keys that are NULL are split as well.
+    """
+    parts = F.ceil(F.count("*") / hot_rows).cast("int")
+    hot = rows.groupBy(*on).agg(parts.alias("__parts")).where(F.col("__parts") > 1).checkpoint()
+    n = hot.count()
+    if not n:
+        return None
+    side = F.broadcast(hot) if n * 64 <= HOT_TABLE_BYTES else hot
+
+    def with_parts(df: DataFrame) -> DataFrame:
+        return _on_keys(df, side, on, on, "left").withColumn("__parts", F.coalesce("__parts", F.lit(1)))
+
+    dealt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("__parts")).cast("int")
+    rows = with_parts(rows).withColumn(_PART, dealt).drop("__parts")
+    table = with_parts(table).withColumn(_PART, F.explode(F.sequence(F.lit(0), F.col("__parts") - 1))).drop("__parts")
+    return rows, table
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -45,24 +98,13 @@ def lookup_join(
     Keys listed in ``null_safe`` match NULL to NULL. ``table_rows`` may give
     the table's row count when the caller knows it; otherwise it is counted.
     """
-    spark = rows.sparkSession
     n = table.count() if table_rows is None else table_rows
-    right = F.broadcast(table) if fits_broadcast(spark, n, row_bytes) else table
-    if not null_safe:
-        return rows.join(right, list(on), how)
-    renamed = {k: f"__key_{k}" for k in on}
-    right = right.select(
-        *[F.col(c).alias(renamed.get(c, c)) for c in table.columns]
-    )
-    cond = None
-    for k in on:
-        left_k, right_k = rows[k], right[renamed[k]]
-        c = left_k.eqNullSafe(right_k) if k in null_safe else left_k == right_k
-        cond = c if cond is None else cond & c
-    joined = rows.join(right, cond, how)
-    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
-        return joined
-    return joined.drop(*renamed.values())
+    if fits_broadcast(rows.sparkSession, n, row_bytes):
+        return _on_keys(rows, F.broadcast(table), on, null_safe, how)
+    split = split_hot_keys(rows, table, on)
+    if split is None:
+        return _on_keys(rows, table, on, null_safe, how)
+    return _on_keys(*split, [*on, _PART], null_safe, how).drop(_PART)
 
 
 def rows_not_in(left: DataFrame, right: DataFrame) -> DataFrame:
