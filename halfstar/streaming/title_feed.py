@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.operators import feeds
-from halfstar.streaming.batches import read_batches, write_batch
+from halfstar.streaming.batches import merge_batches, read_batches, write_batch
 
 _VERSIONS = "item_id bigint, v struct<received_at: timestamp, line_no: bigint, title: string, genres: string>"
 
@@ -37,6 +37,10 @@ class CatalogueFolders:
         return f"{self.root}/checkpoints/{name}"
 
 
+def _latest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("item_id").agg(F.max("v").alias("v"))
+
+
 def start_title_upsert(lines: DataFrame, folders: CatalogueFolders, available_now: bool = True, interval: str | None = None) -> list[StreamingQuery]:
     """Start the quarantine and latest-version queries over a stream of catalogue lines."""
     checked = feeds.checked_title_lines(lines)
@@ -54,6 +58,7 @@ def start_title_upsert(lines: DataFrame, folders: CatalogueFolders, available_no
 
     def append(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, folders.versions, batch_id)
+        merge_batches(batch.sparkSession, folders.versions, _VERSIONS, batch_id, _latest)
 
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", folders.checkpoint("versions")).foreachBatch(append)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")
@@ -62,8 +67,7 @@ def start_title_upsert(lines: DataFrame, folders: CatalogueFolders, available_no
 
 def current_catalogue(spark: SparkSession, titles: DataFrame, folders: CatalogueFolders) -> DataFrame:
     """The base catalogue with each item's latest delivered version applied."""
-    changes = read_batches(spark, folders.versions, _VERSIONS)
-    latest = changes.groupBy("item_id").agg(F.max("v").alias("v"))
+    latest = _latest(read_batches(spark, folders.versions, _VERSIONS))
     versions = latest.select(
         "item_id",
         F.col("v.title").alias("title"),
