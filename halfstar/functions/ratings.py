@@ -14,14 +14,15 @@ def is_valid_rating(rating: Column | str = "rating") -> Column:
     return r.isin(HALF_STARS)
 
 
+def valid_rating_condition() -> Column:
+    """True for a row with user, item, rating and time present and a half-star rating; else false or NULL."""
+    present = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("ts").isNotNull()
+    return present & is_valid_rating("rating")
+
+
 def valid_rating_rows(df: DataFrame) -> DataFrame:
     """Rows with user, item, rating and time present and a half-star rating."""
-    return df.where(
-        F.col("user_id").isNotNull()
-        & F.col("item_id").isNotNull()
-        & F.col("ts").isNotNull()
-        & is_valid_rating("rating")
-    )
+    return df.where(valid_rating_condition())
 
 
 def round_to_half(x: Column | str) -> Column:
