@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import valid_rating_condition
+from halfstar.functions.ratings import HALF_STARS, valid_rating_condition
 from halfstar.functions.time import utc_year
 from halfstar.operators.joins import lookup_join
 from halfstar.operators.model import AdditiveModel, predict
-from halfstar.plans.modeling import fit, tuned_lambda
+from halfstar.plans.modeling import fit, holdout_predictions, tuned_lambda
 from halfstar.plans.study import STUDY_SPLITS_SQL, study_for
 from halfstar.schemas import RATING_COLUMNS
 
@@ -75,6 +77,38 @@ def holdout_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_profile(st.holdout_release_years(), fit(st, "dated", st.dated(), [lam]))
 
 
+def order_accuracy(scored: DataFrame, decimals: int = 6) -> DataFrame:
+    """Per user, how often the predictions of two ratings are in the order of the ratings.
+
+    Returns (user_id, n_pairs, n_right, n_tied, accuracy) for users with
+    ratings that differ. Pairs are counted, not built: rows are first counted
+    per rating and rounded prediction, and running counts per half-star value
+    say how many lower ratings have a lower, or the same, prediction.
+    """
+    place = F.round(F.round("prediction", decimals) * 10**decimals).cast("long")
+    cells = scored.where(F.col("prediction").isNotNull()).groupBy("user_id", "rating", place.alias("place")).agg(F.count("*").alias("c"))
+    of_user = Window.partitionBy("user_id")
+    in_order = of_user.orderBy("place")
+
+    def lower_ratings(window: WindowSpec) -> Column:
+        counts = [(v, F.coalesce(F.sum(F.when(F.col("rating") == v, F.col("c"))).over(window), F.lit(0))) for v in HALF_STARS]
+        return reduce(Column.__add__, [F.when(F.col("rating") > v, n).otherwise(0) for v, n in counts])
+
+    frames = {
+        "n_pairs": of_user,
+        "n_right": in_order.rangeBetween(Window.unboundedPreceding, -1),
+        "n_tied": in_order.rangeBetween(0, 0),
+    }
+    pairs = cells.select("user_id", *[(F.col("c") * lower_ratings(w)).alias(name) for name, w in frames.items()])
+    users = pairs.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in frames]).where(F.col("n_pairs") > 0)
+    return users.withColumn("accuracy", (F.col("n_right") + F.col("n_tied") / 2) / F.col("n_pairs"))
+
+
+def ranking_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, how often the tuned model orders two titles as the user's own holdout ratings do."""
+    return order_accuracy(holdout_predictions(spark, data_dir))
+
+
 UNUSED_RATINGS_SQL = STUDY_SPLITS_SQL + """
 SELECT user_id, item_id, rating, ts, 'invalid' AS reason FROM ratings
 WHERE user_id IS NULL OR item_id IS NULL OR ts IS NULL OR rating IS NULL

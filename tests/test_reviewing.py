@@ -1,4 +1,6 @@
+import itertools
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
@@ -55,3 +57,23 @@ def test_top_genres_wide_is_the_ranking_in_one_row(spark, data_dir):
     wide = profiling.top_genres_wide(spark, data_dir).collect()
     assert [r.asDict() for r in wide] == [{r["genre"]: r["n"] for r in ranked}]
     assert sorted(wide[0], reverse=True) == list(wide[0])
+
+
+def test_order_accuracy_pair_by_pair(spark):
+    rng = random.Random(3)
+    rows = [(rng.randrange(6), rng.randrange(1, 11) / 2, rng.choice([None, 3 + rng.randrange(9) * 4e-7, rng.random()])) for _ in range(300)]
+    rows += [(8, 3.0, 1.0), (8, 3.0, 2.0), (9, 1.0, 1.0)]
+    expected = {}
+    for user in {u for u, _, _ in rows}:
+        own = [(r, round(p, 6)) for u, r, p in rows if u == user and p is not None]
+        pairs = [(a, b) for a, b in itertools.permutations(own, 2) if a[0] < b[0]]
+        right, tied = sum(a[1] < b[1] for a, b in pairs), sum(a[1] == b[1] for a, b in pairs)
+        if pairs:
+            expected[user] = (len(pairs), right, tied, pytest.approx((right + tied / 2) / len(pairs)))
+    found = reviewing.order_accuracy(spark.createDataFrame(rows, "user_id long, rating double, prediction double"))
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == expected and len(expected) == 6
+
+
+def test_ranking_beats_chance(spark, data_dir):
+    users = reviewing.ranking_accuracy(spark, data_dir).collect()
+    assert sum(r["n_right"] + r["n_tied"] / 2 for r in users) > 0.5 * sum(r["n_pairs"] for r in users)
