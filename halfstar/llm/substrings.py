@@ -306,9 +306,13 @@ def drop_repeated_strings(
     # Bucketed by key, so that the documents are joined twice without moving them.
     name = f"llm_documents_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = keyed.select("key_a", "key_b", "row").write.bucketBy(buckets, "key_a", "key_b")
+    # Dealt by the same hash first, so that a bucket is one file.
+    dealt = keyed.select("key_a", "key_b", "row").repartition(buckets, "key_a", "key_b")
+    writer = dealt.write.bucketBy(buckets, "key_a", "key_b")
     writer.option("path", f"{checkpoint_root(spark)}/llm/{name}").saveAsTable(name)
     stored = spark.table(name).withColumn("text", F.col("row")[text].cast("string"))
+    # The files are read through the frame; their entry in the catalogue is not needed any more.
+    spark.sql(f"DROP TABLE {name}")
 
     places = keyed.select("key_a", "key_b", "text").mapInArrow(_places(length, gram), ", ".join(f"{c} long" for c in PLACE))
     # Ranges divide an anchor of many places; written first, since finding them reads the places twice.

@@ -66,3 +66,9 @@ def test_every_string_has_an_anchor():
 
 def test_no_documents(spark):
     assert drop_repeated_strings(frame(spark, [])).count() == 0
+
+
+def test_no_table_is_left_in_the_catalogue(spark):
+    before = {t.name for t in spark.catalog.listTables()}
+    assert drop_repeated_strings(frame(spark, corpus(20)), length=40, gram=16).count() == len(corpus(20))
+    assert {t.name for t in spark.catalog.listTables()} == before
