@@ -24,6 +24,7 @@ from halfstar.operators.model import (
     sweep_scores,
 )
 from halfstar.operators.joins import fits_broadcast, lookup_join
+from halfstar.operators.taste import add_taste, learn_taste
 from halfstar.operators.tuning import grid_search
 from halfstar.plans.study import STUDY_SPLITS_SQL, Study, study_for
 
@@ -244,6 +245,29 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def taste_predictions(st: Study) -> DataFrame:
+    """Each holdout rating with the tuned model's ``baseline`` and the ``prediction`` that adds the user's taste.
+
+    Taste is learned from what the model leaves unexplained in the
+    development rows. A prediction is NULL where the baseline is.
+    """
+    lam, _ = tuned_lambda(st)
+    model = fit(st, "dated", st.dated(), [lam])
+    if "taste" not in st._values:
+        left = F.col("rating") - F.col("prediction_0")
+        st._values["taste"] = learn_taste(predict(st.dated(), model).select("user_id", "item_id", left.alias("residual")))
+    rows = add_taste(predict(st.holdout_release_years(), model), st._values["taste"])
+    baseline = F.col("prediction_0")
+    return rows.select(
+        "user_id", "item_id", "rating", "ts", baseline.alias("baseline"), (baseline + F.col("taste")).alias("prediction")
+    )
+
+
+def factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout ratings predicted from learned personal taste on top of the tuned model."""
+    return taste_predictions(study_for(spark, data_dir))
+
+
 def scoreboard(st: Study) -> DataFrame:
     """Seven rows: the five ladder models, the tuned model and the holdout score."""
 

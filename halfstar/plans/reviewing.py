@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import HALF_STARS, valid_rating_condition
-from halfstar.functions.time import utc_year
+from halfstar.functions.text import release_year
+from halfstar.functions.time import utc_date_of_timestamp, utc_year
+from halfstar.operators.feeds import checked_rating_lines, good_ratings, new_arrivals
 from halfstar.operators.joins import lookup_join
-from halfstar.operators.model import AdditiveModel, predict
+from halfstar.operators.model import AdditiveModel, join_effect, predict
 from halfstar.plans.modeling import fit, holdout_predictions, tuned_lambda
 from halfstar.plans.study import STUDY_SPLITS_SQL, study_for
 from halfstar.schemas import RATING_COLUMNS
+from halfstar.sources.tables import load_table
 
 
 def unused_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +112,41 @@ def ranking_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_accuracy(holdout_predictions(spark, data_dir))
 
 
+def drift_by_day(rows: DataFrame, model: AdditiveModel) -> DataFrame:
+    """Errors of a fitted model on later ratings per ``day``: (day, n_scored, n_new, mean_error, rmse).
+
+    ``rows`` has the model's keys, rating and day. A user, item, genres value
+    or year that the model has not met adds nothing to a prediction, so every
+    row is scored; ``n_new`` counts those with an unmet user or item.
+    """
+    prediction = F.lit(model.mu)
+    for effect in model.effects:
+        rows = join_effect(rows, effect, 1).withColumnRenamed("b_0", f"_{effect.name}")
+        prediction = prediction + F.coalesce(f"_{effect.name}", F.lit(0.0))
+    unmet = F.col("_user").isNull() | F.col("_item").isNull()
+    errors = rows.select("day", unmet.alias("new"), (F.col("rating") - prediction).alias("error"))
+    return errors.groupBy("day").agg(
+        F.count("*").alias("n_scored"),
+        F.count_if("new").alias("n_new"),
+        F.avg("error").alias("mean_error"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+    )
+
+
+def rating_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the saved tuned model on newly delivered ratings per UTC delivery day, to see when it needs refitting.
+
+    A rating counts once, on the day it was first delivered, and not at all
+    if the rating log holds it already. The model never learns from the feed.
+    """
+    st = study_for(spark, data_dir)
+    lam, _ = tuned_lambda(st)
+    good = good_ratings(checked_rating_lines(load_table(spark, data_dir, "rating_feed")))
+    year, day = release_year("title").alias("release_year"), utc_date_of_timestamp("received_at").alias("day")
+    rows = st.attach_titles(new_arrivals(st.ratings, good)).select("user_id", "item_id", "rating", "genres", year, day)
+    return drift_by_day(rows, fit(st, "dated", st.dated(), [lam]))
+
+
 UNUSED_RATINGS_SQL = STUDY_SPLITS_SQL + """
 SELECT user_id, item_id, rating, ts, 'invalid' AS reason FROM ratings
 WHERE user_id IS NULL OR item_id IS NULL OR ts IS NULL OR rating IS NULL

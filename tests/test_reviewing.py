@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from halfstar.plans import modeling, profiling, reviewing
+from halfstar.functions.text import release_year
+from halfstar.plans import feeds, modeling, profiling, reviewing
 from halfstar.plans.study import study_for
 from tests.compare import assert_same_rows, duckdb_frame
 
@@ -77,3 +79,32 @@ def test_order_accuracy_pair_by_pair(spark):
 def test_ranking_beats_chance(spark, data_dir):
     users = reviewing.ranking_accuracy(spark, data_dir).collect()
     assert sum(r["n_right"] + r["n_tied"] / 2 for r in users) > 0.5 * sum(r["n_pairs"] for r in users)
+
+
+def test_drift_scores_each_new_rating_once(spark, data_dir):
+    """Every delivered line is looked up by itself in the fitted effects."""
+    st = study_for(spark, data_dir)
+    model = modeling.fit(st, "dated", st.dated(), [modeling.tuned_lambda(st)[0]])
+    effects = {e.name: {r[e.key]: r["b_0"] for r in e.table.collect()} for e in model.effects}
+    titles = {r["item_id"]: r for r in st.titles.withColumn("year", release_year("title")).collect()}
+    known = {tuple(r) for r in st.ratings.select("user_id", "item_id", "rating", "ts").collect()}
+    first = {}
+    seconds = F.unix_seconds("received_at").alias("received")
+    for r in feeds.ingest_rating_feed(spark, data_dir).select("user_id", "item_id", "rating", "ts", seconds).collect():
+        key = tuple(r)[:4]
+        if key not in known:
+            first[key] = min(first.get(key, r["received"]), r["received"])
+    expected = defaultdict(list)
+    for (user, item, rating, _), received in first.items():
+        t = titles.get(item)
+        of = {"item": item, "user": user, "genres": t and t["genres"], "year": t and t["year"]}
+        error = rating - model.mu - sum(effects[name].get(key, 0.0) for name, key in of.items())
+        new = user not in effects["user"] or item not in effects["item"]
+        expected[datetime.fromtimestamp(received, timezone.utc).date()].append((error, new))
+    found = {r["day"]: r for r in reviewing.rating_model_drift(spark, data_dir).collect()}
+    assert found.keys() == expected.keys()
+    for day, rows in expected.items():
+        r, errors = found[day], [e for e, _ in rows]
+        assert (r["n_scored"], r["n_new"]) == (len(rows), sum(new for _, new in rows))
+        assert r["mean_error"] == pytest.approx(sum(errors) / len(errors), abs=1e-9)
+        assert r["rmse"] == pytest.approx(math.sqrt(sum(e * e for e in errors) / len(errors)), abs=1e-9)
