@@ -16,8 +16,9 @@ Effect tables hold one row per group (key, n, b_0 .. b_{m-1}); they stay
 distributed, and are materialized so that the lineage of a fit stays short.
 Each is joined back through a size-checked lookup join. When a later
 effect table (users, as data grows) is too large to broadcast, the rows are
-first folded into residual sums per cell of the remaining keys, so the join
-meets cells instead of single ratings.
+first written clustered by its key, so fitting the effect and joining it back
+move no rows; what remains is folded into residual sums per cell of the keys
+still to fit.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import fits_broadcast, lookup_join
+from halfstar.workspace import clustered
 
 # The effects in fitting order: (effect name, grouping column).
 EFFECTS: tuple[tuple[str, str], ...] = (
@@ -133,8 +135,13 @@ def fit_additive(
     )
     model = AdditiveModel(mu=mu, lambdas=lambdas)
     spark = train.sparkSession
+    groups = train.agg(*[F.approx_count_distinct(k).alias(k) for k in keys]).first()
     folded = False
     for i, (name, key) in enumerate(effects):
+        width = _KEY_BYTES.get(key, 32) + 8 * m + 16
+        by_key = i > 0 and not folded and key not in NULLABLE_KEYS and not fits_broadcast(spark, groups[key], width)
+        if by_key:
+            rows = clustered(rows.select(*keys[i:], "_w", *[_r(j) for j in range(m)]), key)
         grouped = rows.groupBy(key).agg(
             F.sum("_w").alias("n"), *[F.sum(_r(j)).alias(f"_s_{j}") for j in range(m)]
         )
@@ -147,15 +154,16 @@ def fit_additive(
         effect = EffectTable(name, key, table, table.count())
         model.effects.append(effect)
         if i + 1 < len(effects):
-            if i > 0 and not folded and not fits_broadcast(spark, effect.n_rows, _row_bytes(effect, m)):
-                # Too many groups to broadcast (users, as data grows): rather
-                # than shuffle single ratings to meet the table, fold them.
-                rows = _fold_into_cells(rows, keys[i:], m)
-                folded = True
-            rows = join_effect(rows, effect, m)
+            if by_key:
+                rows = rows.join(table.drop("n").hint("shuffle_hash"), key, "left")
+            else:
+                rows = join_effect(rows, effect, m)
             rows = rows.withColumns(
                 {_r(j): F.col(_r(j)) - F.col("_w") * F.col(_b(j)) for j in range(m)}
             ).drop(*[_b(j) for j in range(m)])
+            if by_key:
+                rows = _fold_into_cells(rows, keys[i + 1:], m).checkpoint()
+                folded = True
     return model
 
 
@@ -164,8 +172,7 @@ def _fold_into_cells(rows: DataFrame, keys: Sequence[str], m: int) -> DataFrame:
 
     Every remaining effect is constant within such a cell, so its fit and
     the residual updates are exact on the cells. The fold is a map-side
-    combined aggregate, so no later step joins or shuffles single ratings,
-    and a hot user holds at most one cell per (genres, year) pair.
+    combined aggregate, so no later step joins or shuffles single ratings.
     """
     return rows.groupBy(*keys).agg(
         F.sum("_w").alias("_w"), *[F.sum(_r(j)).alias(_r(j)) for j in range(m)]
@@ -418,12 +425,9 @@ def sweep_frame(
     effects as ``fit_additive``:
 
     - item effects come from per-item sums: b_i = (sum_i - n_i mu) / (n_i + lam);
-    - the item residuals are summed per (user, genres, year), a table whose
-      rows per user are bounded by the genre and year groups, so neither a hot
-      user nor a hot item reaches one task;
-    - user effects are sums of that table per user; joined back to it, they
-      give per-(genres, year) residual sums, from which the genre effects and
-      then the year effects follow exactly.
+    - user effects are sums of the item residuals per user; joined back to
+      the rows, they give per-(genres, year) residual sums, from which the
+      genre effects and then the year effects follow exactly.
 
     Validation rows are scored through per-user sums of e and e^2, with e the
     residual before the user effect: sum (e - b_u)^2 = sum e^2 - 2 b_u sum e
@@ -431,7 +435,8 @@ def sweep_frame(
 
     Rows of ``train`` or ``validation`` that already carry ``n_i`` and
     ``sum_i`` (the item's training rows and rating sum) are used as they
-    are, so a caller can attach them once for many sweeps.
+    are, so a caller can attach them once for many sweeps. If both are also
+    clustered by user, a sweep moves sums only.
 
     ``group_rows`` gives the number of genre and year groups of ``train``
     (counted when omitted); their effect tables are broadcast to the
@@ -454,24 +459,18 @@ def sweep_frame(
 
     def with_items(rows: DataFrame) -> DataFrame:
         if ITEM_SUM_COLUMNS <= set(rows.columns):
-            return rows.select(*row_cols, *sorted(ITEM_SUM_COLUMNS))
+            return rows
         return lookup_join(rows.select(*row_cols), items, ["item_id"], "left", row_bytes=24, table_rows=items_rows)
 
-    t1 = with_items(train)
-    p = t1.groupBy("user_id", "genres", "release_year").agg(
-        F.count("*").alias("n"),
-        *[F.sum(F.col("rating") - mu_c - b_item[j]).alias(f"s_{j}") for j in range(m)],
-    )
-    users = p.groupBy("user_id").agg(
-        F.sum("n").alias("n_u"), *[F.sum(f"s_{j}").alias(f"su_{j}") for j in range(m)]
+    t = with_items(train)
+    left = [F.col("rating") - mu_c - b_item[j] for j in range(m)]
+    users = t.groupBy("user_id").agg(
+        F.count("*").alias("n_u"), *[F.sum(left[j]).alias(f"su_{j}") for j in range(m)]
     ).select("user_id", "n_u", *[(F.col(f"su_{j}") / (F.col("n_u") + lam[j])).alias(f"bu_{j}") for j in range(m)])
     joint = (
-        p.join(users, "user_id")
+        t.join(users.hint("shuffle_hash"), "user_id")
         .groupBy("genres", "release_year")
-        .agg(
-            F.sum("n").alias("n"),
-            *[F.sum(F.col(f"s_{j}") - F.col("n") * F.col(f"bu_{j}")).alias(f"s_{j}") for j in range(m)],
-        )
+        .agg(F.count("*").alias("n"), *[F.sum(left[j] - F.col(f"bu_{j}")).alias(f"s_{j}") for j in range(m)])
     )
     genres = joint.groupBy("genres").agg(
         F.sum("n").alias("n_g"), *[F.sum(f"s_{j}").alias(f"sg_{j}") for j in range(m)]
@@ -502,7 +501,7 @@ def sweep_frame(
         *[F.sum(f"e_{j}").alias(f"se_{j}") for j in range(m)],
         *[F.sum(F.col(f"e_{j}") * F.col(f"e_{j}")).alias(f"see_{j}") for j in range(m)],
     )
-    scored = per_user.join(users, "user_id", "left")
+    scored = per_user.join(users.hint("shuffle_hash"), "user_id", "left")
     known = F.col("n_u").isNotNull()
     aggs = [F.sum("rows").alias("rows")]
     for j in range(m):

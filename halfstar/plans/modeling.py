@@ -23,10 +23,11 @@ from halfstar.operators.model import (
     score_sums,
     sweep_scores,
 )
-from halfstar.operators.joins import fits_broadcast, lookup_join
+from halfstar.operators.joins import lookup_join
 from halfstar.operators.taste import add_taste, learn_taste
 from halfstar.operators.tuning import grid_search
 from halfstar.plans.study import STUDY_SPLITS_SQL, Study, study_for
+from halfstar.workspace import clustered
 
 DEFAULT_LAMBDA = 5.0
 SWEEP_LAMBDAS = (2.0, 3.0, 4.0, 5.0, 6.0)
@@ -70,23 +71,19 @@ def train_item_sums(st: Study) -> tuple[DataFrame, int]:
 
 
 def sweep_rows(st: Study) -> tuple[DataFrame, DataFrame]:
-    """Train and validation rows for the sweeps.
+    """Train and validation rows for the sweeps, with their item's sums and clustered by user.
 
-    When the item table is too large to broadcast, every sweep would shuffle
-    all rows to meet it on the item (a hot title included); the item's sums
-    are then attached once per study and written, and each of the tuning
-    fits reads them. A small item table is broadcast in each sweep instead.
+    They are written once, so that none of the tuning fits moves the rows again.
     """
-    items, n_items = train_item_sums(st)
-    if fits_broadcast(st.spark, n_items, 24):
-        return st.train(), st.validation()
+    if "sweep_rows" not in st._values:
+        items, n_items = train_item_sums(st)
 
-    def attach(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows.select(*MODEL_COLUMNS), items, ["item_id"], "left", row_bytes=24, table_rows=n_items)
+        def attach(rows: DataFrame) -> DataFrame:
+            rows = lookup_join(rows.select(*MODEL_COLUMNS), items, ["item_id"], "left", row_bytes=24, table_rows=n_items)
+            return clustered(rows.drop("item_id"), "user_id")
 
-    train = st._table("train_with_item_sums", lambda: attach(st.train()))
-    validation = st._table("validation_with_item_sums", lambda: attach(st.validation()))
-    return train, validation
+        st._values["sweep_rows"] = attach(st.train()), attach(st.validation())
+    return st._values["sweep_rows"]
 
 
 def sweep(st: Study, lambdas: Sequence[float]) -> list[dict]:
