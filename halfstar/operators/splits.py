@@ -135,8 +135,9 @@ def item_alignment(drawn: DataFrame) -> DataFrame:
 
 def align_on_item(drawn: DataFrame, alignment: DataFrame) -> DataFrame:
     """Drawn rows of kept items, labelled 'train' or 'validation'; other rows are dropped."""
-    kept = alignment.where("kept").select("item_id")
-    rows = lookup_join(drawn, kept, ["item_id"], "left_semi", row_bytes=16)
+    # The dropped items are few, so looking for them seldom moves the rows.
+    dropped = alignment.where("not kept").select("item_id")
+    rows = lookup_join(drawn.where(F.col("item_id").isNotNull()), dropped, ["item_id"], "left_anti", row_bytes=16)
     return rows.withColumn(
         "split", F.when(F.col("_val"), F.lit("validation")).otherwise(F.lit("train"))
     ).drop("_val")

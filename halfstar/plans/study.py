@@ -93,9 +93,9 @@ class Study:
 
     # Development and holdout --------------------------------------------------
 
-    def _table(self, name: str, build, partition_by=None) -> DataFrame:
+    def _table(self, name: str, build) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self.workspace.table(name, build, partition_by)
+            self._tables[name] = self.workspace.table(name, build)
         return self._tables[name]
 
     def _build_dev_holdout(self) -> DataFrame:
@@ -105,8 +105,8 @@ class Study:
         return self.attach_titles(both).select(*JOINED_COLUMNS, "return_reason", "split")
 
     def dev_holdout(self) -> DataFrame:
-        """Valid ratings labelled 'dev' or 'holdout' (written once, partitioned by split)."""
-        return self._table("dev_holdout", self._build_dev_holdout, ["split"])
+        """Valid ratings labelled 'dev' or 'holdout' (written once)."""
+        return self._table("dev_holdout", self._build_dev_holdout)
 
     def dev(self) -> DataFrame:
         return self.dev_holdout().where(F.col("split") == "dev").select(*JOINED_COLUMNS)
@@ -168,7 +168,7 @@ class Study:
 
     def train_validation(self) -> DataFrame:
         """Dated rows labelled 'train' or 'validation' after item alignment (written once)."""
-        return self._table("train_validation", self._build_train_validation, ["split"])
+        return self._table("train_validation", self._build_train_validation)
 
     def train(self) -> DataFrame:
         return self.train_validation().where(F.col("split") == "train").select(*DATED_COLUMNS)

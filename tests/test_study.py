@@ -151,3 +151,9 @@ def test_holdout_scores_and_predictions_against_pandas(spark, data_dir):
     b = want[keys + ["prediction"]].sort_values(keys + ["prediction"]).reset_index(drop=True)
     assert len(a) == len(b)
     assert np.allclose(a["prediction"].to_numpy(float), b["prediction"].to_numpy(float), rtol=1e-9, atol=1e-12, equal_nan=True)
+
+
+def test_splits_are_written_without_sorting_their_rows(spark, data_dir):
+    st = study_for(spark, data_dir)
+    for table in (st.dev_holdout(), st.train_validation()):
+        assert not any("split=" in file for file in table.inputFiles())
