@@ -4,7 +4,8 @@ A lookup table is broadcast only after its row count is known and its
 estimated size fits the session's broadcast threshold. Otherwise the join
 shuffles both sides: keys with more rows than one task should hold are found
 first and their rows split into parts, each of which meets a copy of the
-key's table row.
+key's table row. A task holds its share of the table and streams the rows
+past it, so the rows are neither sorted nor spilled.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ HOT_KEY_ROWS = 4_000_000
 #: The hot keys themselves are broadcast up to this size; they are few, since each has many rows.
 HOT_TABLE_BYTES = 64 << 20
 
+#: Groups of keys counted before single keys are.
+KEY_GROUPS = 1 << 16
+
 _PART = "__part"
 
 
@@ -59,18 +63,37 @@ def _on_keys(left: DataFrame, right: DataFrame, on: Sequence[str], null_safe: Se
     return joined.drop(*renamed.values())
 
 
+def _hot_keys(rows: DataFrame, on: Sequence[str], hot_rows: int) -> DataFrame | None:
+    """The keys with over ``hot_rows`` rows and their ``__parts``, or None.
+
+    Rows are counted per group of keys first. Single keys are told apart only
+    in groups with that many rows, so no task holds a count for every key.
+    """
+    group = F.pmod(F.xxhash64(*on), F.lit(KEY_GROUPS))
+    full = rows.groupBy(group.alias("g")).agg(F.count("*").alias("n")).where(F.col("n") > hot_rows).collect()
+    if not full:
+        return None
+    parts = F.ceil(F.count("*") / hot_rows).cast("int")
+    near = rows.where(group.isin([r["g"] for r in full]))
+    return near.groupBy(*on).agg(parts.alias("__parts")).where(F.col("__parts") > 1).checkpoint()
+
+
 def split_hot_keys(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], hot_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    counted: DataFrame | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> tuple[DataFrame, DataFrame] | None:
     """Both sides with a column ``__part`` to join on besides ``on``, or None where no key has over ``hot_rows`` rows.
 
     A key's rows are dealt to as many parts as keep each within
     ``hot_rows``, by a hash of the whole row; its table rows are repeated
-    once per part. Keys that are NULL are split as well.
+    once per part. Keys that are NULL are split as well. ``counted`` may give
+    rows with the same keys that are cheaper to read than ``rows``.
     """
-    parts = F.ceil(F.count("*") / hot_rows).cast("int")
-    hot = rows.groupBy(*on).agg(parts.alias("__parts")).where(F.col("__parts") > 1).checkpoint()
-    n = hot.count()
+    hot = _hot_keys(rows if counted is None else counted, on, hot_rows)
+    n = 0 if hot is None else hot.count()
     if not n:
         return None
     side = F.broadcast(hot) if n * 64 <= HOT_TABLE_BYTES else hot
@@ -92,19 +115,22 @@ def lookup_join(
     null_safe: Sequence[str] = (),
     row_bytes: int = 64,
     table_rows: int | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on the columns ``on``.
 
     Keys listed in ``null_safe`` match NULL to NULL. ``table_rows`` may give
     the table's row count when the caller knows it; otherwise it is counted.
+    ``counted`` is as in ``split_hot_keys``.
     """
     n = table.count() if table_rows is None else table_rows
     if fits_broadcast(rows.sparkSession, n, row_bytes):
         return _on_keys(rows, F.broadcast(table), on, null_safe, how)
-    split = split_hot_keys(rows, table, on)
+    split = split_hot_keys(rows, table, on, counted)
     if split is None:
-        return _on_keys(rows, table, on, null_safe, how)
-    return _on_keys(*split, [*on, _PART], null_safe, how).drop(_PART)
+        return _on_keys(rows, table.hint("shuffle_hash"), on, null_safe, how)
+    rows, table = split
+    return _on_keys(rows, table.hint("shuffle_hash"), [*on, _PART], null_safe, how).drop(_PART)
 
 
 def rows_not_in(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.text import release_year, strip_release_year
@@ -24,7 +24,9 @@ from halfstar.schemas import RATING_COLUMNS
 Keep = Callable[[DataFrame], DataFrame]
 
 
-def keep_known_keys(rows: DataFrame, known: DataFrame, keys: list[str], bounds: dict[str, int] | None = None) -> DataFrame:
+def keep_known_keys(
+    rows: DataFrame, known: DataFrame | Column, keys: list[str], bounds: dict[str, int] | None = None
+) -> DataFrame:
     """``rows`` with a boolean ``known_<key>`` per key: the key occurs in ``known``.
 
     Each key is checked on its own (the user is known and the item is known,
@@ -33,7 +35,18 @@ def keep_known_keys(rows: DataFrame, known: DataFrame, keys: list[str], bounds:
     ids of every key come from one scan of ``known`` (one grouping set per
     key) and are checkpointed and counted, so they are computed once for
     both the size check and the joins.
+
+    ``known`` may also be a condition that picks the known rows among
+    ``rows``. Then only the ids without such a row are looked up; they are few
+    where most rows are known ones.
     """
+    if isinstance(known, Column):
+        out = rows
+        for k, (ids, n) in known_ids(rows, keys, lacking=known).items():
+            ids = ids.withColumn("_unknown", F.lit(True))
+            out = lookup_join(out, ids, [k], "left", row_bytes=16, table_rows=n)
+            out = out.withColumn(f"known_{k}", F.col(k).isNotNull() & F.col("_unknown").isNull()).drop("_unknown")
+        return out
     if bounds is None:
         tables = known_ids(known, keys)
     else:
@@ -47,11 +60,16 @@ def keep_known_keys(rows: DataFrame, known: DataFrame, keys: list[str], bounds:
     return out
 
 
-def known_ids(known: DataFrame, keys: list[str]) -> dict[str, tuple[DataFrame, int]]:
-    """Per key: the distinct values of ``key`` in ``known`` and their count, from one scan."""
+def known_ids(known: DataFrame, keys: list[str], lacking: Column | None = None) -> dict[str, tuple[DataFrame, int]]:
+    """Per key: the distinct values of ``key`` in ``known`` and their count, from one scan.
+
+    With ``lacking``, only the values none of whose rows meet that condition.
+    """
     sets = (
-        known.groupingSets([[k] for k in keys], *keys)
-        .agg(F.grouping_id().alias("_g"))
+        known.select(*keys, F.lit(False).alias("_met") if lacking is None else lacking.alias("_met"))
+        .groupingSets([[k] for k in keys], *keys)
+        .agg(F.grouping_id().alias("_g"), F.bool_or("_met").alias("_met"))
+        .where(~F.col("_met"))
         .checkpoint(eager=True)
     )
     sizes = {r["_g"]: r["n"] for r in sets.groupBy("_g").agg(F.count("*").alias("n")).collect()}
@@ -73,27 +91,15 @@ def holdout_split(valid: DataFrame, p: float = 0.1, seed: int = 1, keep: Keep =
     'both'. Every input row appears once.
     """
     drawn = stratified_draw(valid.select(*RATING_COLUMNS), "rating", p, "holdout", seed, flag="_cand", keep=keep)
-    rest = drawn.where(~F.col("_cand")).select(*RATING_COLUMNS)
-    cands = drawn.where(F.col("_cand")).select(*RATING_COLUMNS)
-    # The id tables are counted before the join, so a small one is broadcast
-    # and the candidates are not shuffled on a hot item or user.
-    checked = keep_known_keys(cands, rest, ["user_id", "item_id"])
-    u, i = F.col("known_user_id"), F.col("known_item_id")
-    reason = (
-        F.when(u & i, F.lit(None).cast("string"))
-        .when(i, F.lit("user"))
-        .when(u, F.lit("item"))
-        .otherwise(F.lit("both"))
-    )
-    checked = checked.select(
+    # The rows are read once to find the ids that only candidates have, and once more for the result.
+    drawn = keep_known_keys(drawn, ~F.col("_cand"), ["user_id", "item_id"])
+    cand, u, i = F.col("_cand"), F.col("known_user_id"), F.col("known_item_id")
+    reason = F.when(~cand | (u & i), F.lit(None)).when(i, F.lit("user")).when(u, F.lit("item")).otherwise(F.lit("both"))
+    return drawn.select(
         *RATING_COLUMNS,
-        F.when(reason.isNull(), F.lit("holdout")).otherwise(F.lit("dev")).alias("split"),
-        reason.alias("return_reason"),
-    )
-    rest = rest.select(
-        *RATING_COLUMNS, F.lit("dev").alias("split"), F.lit(None).cast("string").alias("return_reason")
+        F.when(cand & u & i, F.lit("holdout")).otherwise(F.lit("dev")).alias("split"),
+        reason.cast("string").alias("return_reason"),
     )
-    return rest.unionByName(checked)
 
 
 def add_date_features(dev: DataFrame, last_year: int | None = None) -> DataFrame:

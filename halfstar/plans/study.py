@@ -73,8 +73,8 @@ class Study:
             self._values["titles_count"] = self.titles.count()
         return self._values["titles_count"]
 
-    def attach_titles(self, rows: DataFrame) -> DataFrame:
-        """``rows`` left-joined to the catalogue on item_id."""
+    def attach_titles(self, rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+        """``rows`` left-joined to the catalogue on item_id; ``counted`` is as in ``lookup_join``."""
         return lookup_join(
             rows,
             self.titles,
@@ -82,6 +82,7 @@ class Study:
             "left",
             row_bytes=_TITLE_ROW_BYTES,
             table_rows=self.titles_count(),
+            counted=counted,
         )
 
     def joined(self) -> DataFrame:
@@ -102,7 +103,7 @@ class Study:
         both = holdout_split(
             self.valid(), HOLDOUT_SHARE, SEED, keep=lambda keyed: self.workspace.table("holdout_draw", lambda: keyed)
         )
-        return self.attach_titles(both).select(*JOINED_COLUMNS, "return_reason", "split")
+        return self.attach_titles(both, counted=self.ratings).select(*JOINED_COLUMNS, "return_reason", "split")
 
     def dev_holdout(self) -> DataFrame:
         """Valid ratings labelled 'dev' or 'holdout' (written once)."""

@@ -1,5 +1,7 @@
 """Known-key checks of the holdout split against plain distinct values."""
 
+from pyspark.sql import functions as F
+
 from halfstar.operators.splits import keep_known_keys, known_ids
 
 SCHEMA = "user_id long, item_id long"
@@ -30,3 +32,14 @@ def test_keys_are_checked_one_by_one(spark):
         (3, 10): (False, True),
         (None, 10): (False, True),
     }
+
+
+def test_known_rows_may_be_picked_by_a_condition(spark):
+    rows = spark.createDataFrame(
+        [(1, 10, True), (1, 20, False), (2, 10, False), (3, 30, False), (None, 10, False)], f"{SCHEMA}, known boolean"
+    )
+    got = keep_known_keys(rows, F.col("known"), ["user_id", "item_id"]).drop("known")
+    plain = keep_known_keys(rows.drop("known"), rows.where("known"), ["user_id", "item_id"])
+    assert sorted(map(str, got.collect())) == sorted(map(str, plain.select(got.columns).collect()))
+    few = known_ids(rows, ["user_id"], lacking=F.col("known"))["user_id"][0]
+    assert {r[0] for r in few.collect()} == {2, 3, None}
