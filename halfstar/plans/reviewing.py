@@ -13,7 +13,7 @@ from halfstar.functions.time import utc_date_of_timestamp, utc_year
 from halfstar.operators.feeds import checked_rating_lines, good_ratings, new_arrivals
 from halfstar.operators.joins import lookup_join
 from halfstar.operators.model import AdditiveModel, join_effect, predict
-from halfstar.plans.modeling import fit, holdout_predictions, tuned_lambda
+from halfstar.plans.modeling import dated_fit, holdout_predictions, tuned_lambda
 from halfstar.plans.study import STUDY_SPLITS_SQL, study_for
 from halfstar.schemas import RATING_COLUMNS
 from halfstar.sources.tables import load_table
@@ -52,7 +52,7 @@ def error_profile(rows: DataFrame, model: AdditiveModel) -> DataFrame:
     for name, key in (("item", "item_id"), ("user", "user_id")):
         effect = model.effect(name)
         counts = effect.table.select(key, F.col("n").alias(f"{name}_n"))
-        scored = lookup_join(scored, counts, [key], "left", row_bytes=24, table_rows=effect.n_rows)
+        scored = lookup_join(scored, counts, [key], "left", row_bytes=24, table_rows=effect.n_rows, counted=rows)
     values = {
         "release_year": F.col("release_year").cast("string"),
         "year_rated": utc_year("ts").cast("string"),
@@ -77,7 +77,7 @@ def holdout_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tuned model errs on the holdout: by genre, years, and the ratings known of the item and user."""
     st = study_for(spark, data_dir)
     lam, _ = tuned_lambda(st)
-    return error_profile(st.holdout_release_years(), fit(st, "dated", st.dated(), [lam]))
+    return error_profile(st.holdout_release_years(), dated_fit(st, [lam]))
 
 
 def order_accuracy(scored: DataFrame, decimals: int = 6) -> DataFrame:
@@ -120,8 +120,9 @@ def drift_by_day(rows: DataFrame, model: AdditiveModel) -> DataFrame:
     row is scored; ``n_new`` counts those with an unmet user or item.
     """
     prediction = F.lit(model.mu)
+    delivered = rows
     for effect in model.effects:
-        rows = join_effect(rows, effect, 1).withColumnRenamed("b_0", f"_{effect.name}")
+        rows = join_effect(rows, effect, 1, delivered).withColumnRenamed("b_0", f"_{effect.name}")
         prediction = prediction + F.coalesce(f"_{effect.name}", F.lit(0.0))
     unmet = F.col("_user").isNull() | F.col("_item").isNull()
     errors = rows.select("day", unmet.alias("new"), (F.col("rating") - prediction).alias("error"))
@@ -143,8 +144,10 @@ def rating_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     lam, _ = tuned_lambda(st)
     good = good_ratings(checked_rating_lines(load_table(spark, data_dir, "rating_feed")))
     year, day = release_year("title").alias("release_year"), utc_date_of_timestamp("received_at").alias("day")
-    rows = st.attach_titles(new_arrivals(st.ratings, good)).select("user_id", "item_id", "rating", "genres", year, day)
-    return drift_by_day(rows, fit(st, "dated", st.dated(), [lam]))
+    # The rating log is searched once; what is new in the feed is small beside it.
+    new = new_arrivals(st.ratings, good).checkpoint()
+    rows = st.attach_titles(new).select("user_id", "item_id", "rating", "genres", year, day)
+    return drift_by_day(rows, dated_fit(st, [lam]))
 
 
 UNUSED_RATINGS_SQL = STUDY_SPLITS_SQL + """
