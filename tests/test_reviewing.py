@@ -108,3 +108,7 @@ def test_drift_scores_each_new_rating_once(spark, data_dir):
         assert (r["n_scored"], r["n_new"]) == (len(rows), sum(new for _, new in rows))
         assert r["mean_error"] == pytest.approx(sum(errors) / len(errors), abs=1e-9)
         assert r["rmse"] == pytest.approx(math.sqrt(sum(e * e for e in errors) / len(errors)), abs=1e-9)
+
+
+def test_drift_reads_the_rating_log_once(spark, data_dir):
+    assert not [f for f in reviewing.rating_model_drift(spark, data_dir).inputFiles() if "ratings.parquet" in f]
