@@ -96,3 +96,13 @@ def test_changes_applied_to_the_catalogue_give_the_merged_one(spark, data_dir):
     )
     merged = feeds.upsert_title_feed(spark, data_dir)
     assert applied.exceptAll(merged).isEmpty() and merged.exceptAll(applied).isEmpty()
+
+
+def test_yearly_scores_come_from_sums(spark):
+    rows = spark.range(300).selectExpr(
+        "id % 20 AS user_id", "id % 7 AS item_id", "'Drama' AS genres", "1990 AS release_year",
+        "1.0D + id % 5 AS rating", "2000 + id % 3 AS year_rated",
+    )
+    scores = yearly_scores(rows, 5.0)
+    assert "user_id" not in scores._jdf.queryExecution().executedPlan().toString()
+    assert {r["year_rated"]: r["n_scored"] for r in scores.collect()} == {2001: 100, 2002: 100}
