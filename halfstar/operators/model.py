@@ -309,7 +309,9 @@ def nested_scores(rows: DataFrame, model: AdditiveModel) -> DataFrame:
     Model k predicts with mu and the first k effects, using the first
     shrinkage value; rows with a prediction are scored. As in
     ``score_sums``, the user effect is applied to per-user sums of the
-    residuals, so single ratings are never joined on the user.
+    residuals, so single ratings are never joined on the user. Rows that
+    carry their item's ``item_sums`` over the fitted rows are not joined on
+    the item either.
     """
     effects = model.effects
     user = next((e for e in effects if e.key == "user_id"), None)
@@ -320,7 +322,10 @@ def nested_scores(rows: DataFrame, model: AdditiveModel) -> DataFrame:
         return nested_predictions(rows, model).agg(*aggs)
     out = rows
     for e in effects:
-        if e is not user:
+        if e.key == "item_id" and ITEM_SUM_COLUMNS <= set(rows.columns):
+            of_item = (F.col("sum_i") - F.col("n_i") * F.lit(model.mu)) / (F.col("n_i") + F.lit(model.lambdas[0]))
+            out = out.withColumn(f"_{e.name}", of_item)
+        elif e is not user:
             out = join_effect(out, e, 1, rows).withColumnRenamed(_b(0), f"_{e.name}")
     resid: Column = F.col("rating") - F.lit(model.mu)
     uses_user = []

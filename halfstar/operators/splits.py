@@ -102,12 +102,12 @@ def holdout_split(valid: DataFrame, p: float = 0.1, seed: int = 1, keep: Keep =
     )
 
 
-def add_date_features(dev: DataFrame, last_year: int | None = None) -> DataFrame:
+def add_date_features(dev: DataFrame, last_year: int | None = None, *others: str) -> DataFrame:
     """``dev`` with release_year, the title without its year, year_rated and item_age.
 
     The release year is read before the title is stripped. item_age is the
     UTC year of the newest timestamp of ``dev`` (or ``last_year``) minus the
-    release year.
+    release year. Columns named in ``others`` follow.
     """
     if last_year is None:
         max_ts = dev.agg(F.max("ts")).first()[0]
@@ -122,11 +122,12 @@ def add_date_features(dev: DataFrame, last_year: int | None = None) -> DataFrame
         release_year("title").alias("release_year"),
         utc_year("ts").alias("year_rated"),
         (F.lit(last_year).cast("bigint") - release_year("title")).alias("item_age"),
+        *others,
     )
 
 
 def validation_draw(dated: DataFrame, p: float = 0.2, seed: int = 1, keep: Keep = _checkpointed) -> DataFrame:
-    """``dated`` with ``_val``: the first ceil(p * n) rows of each stratum in the 'valid' hash order."""
+    """Development rows with ``_val``: the first ceil(p * n) rows of each stratum in the 'valid' hash order."""
     return stratified_draw(dated, "rating", p, "valid", seed, flag="_val", keep=keep)
 
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.text import release_year
 from halfstar.operators.model import (
     AdditiveModel,
     effect_rows,
@@ -41,7 +42,7 @@ def _cents(lambdas: Sequence[float]) -> str:
 
 def train_mean(st: Study) -> tuple[float, int]:
     if "train_mean" not in st._values:
-        st._values["train_mean"] = mean_of(st.train())
+        st._values["train_mean"] = mean_of(st.train_ratings())
     return st._values["train_mean"]
 
 
@@ -73,14 +74,14 @@ def dated_fit(st: Study, lambdas: Sequence[float]) -> AdditiveModel:
 def train_item_sums(st: Study) -> tuple[DataFrame, int]:
     """Per training item rows and rating sums, written once per study."""
     if "train_item_sums" not in st._values:
-        table = st._table("train_item_sums", lambda: item_sums(st.train()))
+        table = st._table("train_item_sums", lambda: item_sums(st.train_ratings()))
         st._values["train_item_sums"] = (table, table.count())
     return st._values["train_item_sums"]
 
 
 def dated_item_sums(st: Study) -> DataFrame:
     """Per development item rows and rating sums, written once per study."""
-    return st._table("dated_item_sums", lambda: item_sums(st.dated()))
+    return st._table("dated_item_sums", lambda: item_sums(st.dev_ratings()))
 
 
 def clustered_rows(st: Study) -> DataFrame:
@@ -91,14 +92,15 @@ def clustered_rows(st: Study) -> DataFrame:
     """
     if "clustered_rows" not in st._values:
         dropped = st.item_alignment().where("not kept").select("item_id")
-        unaligned = lookup_join(st.dated(), dropped, ["item_id"], "left_semi", row_bytes=16)
-        rows = st.train_validation().select(*MODEL_COLUMNS, "split").unionByName(
-            unaligned.select(*MODEL_COLUMNS, F.lit(None).cast("string").alias("split"))
+        unaligned = lookup_join(st.dev_ratings(), dropped, ["item_id"], "left_semi", row_bytes=16)
+        columns = ["user_id", "item_id", "rating"]
+        rows = st.aligned_ratings().select(*columns, "split").unionByName(
+            unaligned.select(*columns, F.lit(None).cast("string").alias("split"))
         )
         train = train_item_sums(st)[0].withColumnsRenamed({"n_i": "n_train", "sum_i": "sum_train"})
-        items = dated_item_sums(st).join(train, "item_id", "left")
-        n_items = dated_item_sums(st).count()
-        rows = lookup_join(rows, items, ["item_id"], "left", row_bytes=40, table_rows=n_items, counted=st.ratings)
+        items = st.attach_titles(dated_item_sums(st).join(train, "item_id", "left"))
+        items = items.withColumn("release_year", release_year("title")).drop("title").checkpoint()
+        rows = lookup_join(rows, items, ["item_id"], "left", row_bytes=100, table_rows=items.count(), counted=st.dev_ratings())
         st._values["clustered_rows"] = clustered(rows.drop("item_id"), "user_id")
     return st._values["clustered_rows"]
 
@@ -141,7 +143,7 @@ def _effect_table(spark: SparkSession, data_dir: str, name: str, out: str) -> Da
 
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean train rating (the constant predictor) and the train rows."""
-    return study_for(spark, data_dir).train().agg(
+    return study_for(spark, data_dir).train_ratings().agg(
         F.avg("rating").alias("mu"), F.count("*").alias("n")
     )
 
@@ -171,7 +173,7 @@ def validation_predictions(spark: SparkSession, data_dir: str, lam: float = DEFA
     """Every validation rating with the prediction of the model fitted on train."""
     st = study_for(spark, data_dir)
     model = train_fit(st, [lam])
-    return predict(st.validation(), model).select(
+    return predict(st.with_features(st.validation_ratings()), model).select(
         "user_id", "item_id", "rating", "ts", F.col("prediction_0").alias("prediction")
     )
 
@@ -184,7 +186,7 @@ def model_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 def ladder(st: Study) -> DataFrame:
     """Validation RMSE of the five nested unshrunk models of a study."""
     model = train_fit(st, [0.0])
-    wide = nested_scores(st.validation(), model)
+    wide = nested_scores(clustered_split(st, "validation"), model)
     args = ", ".join(
         f"{k + 1}, '{name}', rmse_{k}, n_scored_{k}, n_missing_{k}" for k, name in enumerate(LADDER_METHODS)
     )
@@ -279,7 +281,7 @@ def taste_predictions(st: Study) -> DataFrame:
     model = dated_fit(st, [lam])
     if "taste" not in st._values:
         left = F.col("rating") - F.col("prediction_0")
-        st._values["taste"] = learn_taste(predict(st.dated(), model).select("user_id", "item_id", left.alias("residual")))
+        st._values["taste"] = learn_taste(predict(st.with_features(st.dev_ratings()), model).select("user_id", "item_id", left.alias("residual")))
     rows = add_taste(predict(st.holdout_release_years(), model), st._values["taste"])
     baseline = F.col("prediction_0")
     return rows.select(

@@ -5,7 +5,8 @@ it only ratings whose user and item also occur in the development rest;
 adds date features to the development rows; draws an 80/20 train and
 validation split from them and keeps only items present on both sides.
 Each split is written once to the study's workspace and read back by every
-job, so reruns reuse it and scores stay the same.
+job, so reruns reuse it and scores stay the same. The splits are made of the
+ratings alone; the catalogue is joined to them only for jobs that need it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar import __version__
 from halfstar.functions.ratings import valid_rating_rows
+from halfstar.functions.text import release_year
 from halfstar.functions.time import utc_year
 from halfstar.operators.joins import lookup_join
 from halfstar.operators.sampling import quantile_strata
@@ -25,7 +27,7 @@ from halfstar.operators.splits import (
     item_alignment,
     validation_draw,
 )
-from halfstar.schemas import DATED_COLUMNS, JOINED_COLUMNS
+from halfstar.schemas import DATED_COLUMNS, JOINED_COLUMNS, RATING_COLUMNS
 from halfstar.sources.tables import load_table, table_path
 from halfstar.workspace import Workspace, checkpoint_root, input_fingerprint
 
@@ -99,14 +101,26 @@ class Study:
             self._tables[name] = self.workspace.table(name, build)
         return self._tables[name]
 
-    def _build_dev_holdout(self) -> DataFrame:
-        both = holdout_split(
+    def _build_holdout_split(self) -> DataFrame:
+        return holdout_split(
             self.valid(), HOLDOUT_SHARE, SEED, keep=lambda keyed: self.workspace.table("holdout_draw", lambda: keyed)
         )
-        return self.attach_titles(both, counted=self.ratings).select(*JOINED_COLUMNS, "return_reason", "split")
+
+    def split_ratings(self) -> DataFrame:
+        """Valid ratings labelled 'dev' or 'holdout', without the catalogue's columns (written once)."""
+        return self._table("split_ratings", self._build_holdout_split)
+
+    def dev_ratings(self) -> DataFrame:
+        return self.split_ratings().where(F.col("split") == "dev").select(*RATING_COLUMNS)
+
+    def holdout_ratings(self) -> DataFrame:
+        return self.split_ratings().where(F.col("split") == "holdout").select(*RATING_COLUMNS)
+
+    def _build_dev_holdout(self) -> DataFrame:
+        return self.attach_titles(self.split_ratings()).select(*JOINED_COLUMNS, "return_reason", "split")
 
     def dev_holdout(self) -> DataFrame:
-        """Valid ratings labelled 'dev' or 'holdout' (written once)."""
+        """Valid ratings with title and genres, labelled 'dev' or 'holdout' (written once)."""
         return self._table("dev_holdout", self._build_dev_holdout)
 
     def dev(self) -> DataFrame:
@@ -129,7 +143,7 @@ class Study:
     def latest(self) -> tuple[int | None, int | None]:
         """Largest development timestamp and its UTC year."""
         if "latest" not in self._values:
-            row = self.dev().agg(F.max("ts").alias("max_ts")).first()
+            row = self.dev_ratings().agg(F.max("ts").alias("max_ts")).first()
             max_ts = row["max_ts"]
             year = None
             if max_ts is not None:
@@ -142,19 +156,26 @@ class Study:
         _, last_year = self.latest()
         return add_date_features(self.dev(), last_year)
 
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Rating rows with their title and genres, and the date features of ``dated``."""
+        _, last_year = self.latest()
+        return add_date_features(self.attach_titles(rows), last_year)
+
     def item_release_years(self) -> DataFrame:
-        return self.dated().select("item_id", "release_year").distinct()
+        items = self.dev_ratings().select("item_id").distinct()
+        return self.attach_titles(items).select("item_id", release_year("title").alias("release_year"))
 
     def holdout_release_years(self) -> DataFrame:
-        years = self._table("item_release_years", self.item_release_years)
-        return lookup_join(self.holdout(), years, ["item_id"], "left", row_bytes=24)
+        """Holdout rows with their item's release year; every such item has development ratings too."""
+        rows = self.attach_titles(self.holdout_ratings())
+        return rows.select(*JOINED_COLUMNS, release_year("title").alias("release_year"))
 
     # Train and validation -------------------------------------------------------
 
     def _validation_draw(self) -> DataFrame:
         if "validation_draw" not in self._tables:
             self._tables["validation_draw"] = validation_draw(
-                self.dated(), VALIDATION_SHARE, SEED,
+                self.dev_ratings(), VALIDATION_SHARE, SEED,
                 keep=lambda keyed: self.workspace.table("validation_draw", lambda: keyed),
             )
         return self._tables["validation_draw"]
@@ -163,9 +184,23 @@ class Study:
         """Per item: train and validation candidates and whether both sides have some."""
         return self._table("item_alignment", lambda: item_alignment(self._validation_draw()))
 
+    def _build_aligned_ratings(self) -> DataFrame:
+        return align_on_item(self._validation_draw(), self.item_alignment()).select(*RATING_COLUMNS, "split")
+
+    def aligned_ratings(self) -> DataFrame:
+        """The rows of ``train_validation`` without catalogue and date columns (written once)."""
+        return self._table("aligned_ratings", self._build_aligned_ratings)
+
+    def train_ratings(self) -> DataFrame:
+        return self.aligned_ratings().where(F.col("split") == "train").select(*RATING_COLUMNS)
+
+    def validation_ratings(self) -> DataFrame:
+        return self.aligned_ratings().where(F.col("split") == "validation").select(*RATING_COLUMNS)
+
     def _build_train_validation(self) -> DataFrame:
-        rows = align_on_item(self._validation_draw(), self.item_alignment())
-        return rows.select(*DATED_COLUMNS, "split")
+        _, last_year = self.latest()
+        rows = self.attach_titles(self.aligned_ratings())
+        return add_date_features(rows, last_year, "split")
 
     def train_validation(self) -> DataFrame:
         """Dated rows labelled 'train' or 'validation' after item alignment (written once)."""

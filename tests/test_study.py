@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import valid_rating_rows
-from halfstar.operators.model import fit_additive
+from halfstar.operators.model import fit_additive, nested_scores
 from halfstar.operators.tuning import best_of, refine
 from halfstar.plans import modeling, profiling, splits
-from halfstar.plans.study import study_for
+from halfstar.plans.study import Study, study_for
 from halfstar.schemas import RATING_COLUMNS
 from halfstar.sources.tables import load_table
 
@@ -157,3 +157,21 @@ def test_splits_are_written_without_sorting_their_rows(spark, data_dir):
     st = study_for(spark, data_dir)
     for table in (st.dev_holdout(), st.train_validation()):
         assert not any("split=" in file for file in table.inputFiles())
+
+
+def test_splits_and_counts_need_no_catalogue(spark, data_dir, tmp_path):
+    st = Study(load_table(spark, data_dir, "ratings"), None, str(tmp_path / "study"))
+    whole = study_for(spark, data_dir)
+    assert _counts(st.dev_ratings(), RATING_COLUMNS) == _counts(whole.dev(), RATING_COLUMNS)
+    assert _counts(st.aligned_ratings(), ["item_id", "split"]) == _counts(whole.train_validation(), ["item_id", "split"])
+    assert modeling.train_item_sums(st)[1] == whole.train().select("item_id").distinct().count()
+
+
+def test_ladder_moves_no_rating_by_item_or_user(spark, data_dir):
+    """Scores from the item sums that clustered rows carry equal those of a plain fit and joins."""
+    st = study_for(spark, data_dir)
+    rows = modeling.clustered_split(st, "validation")
+    assert "item_id" not in rows.columns
+    model = modeling.train_fit(st, [0.0])
+    found, plain = nested_scores(rows, model).first(), nested_scores(st.validation(), model).first()
+    assert found.asDict() == pytest.approx(plain.asDict(), rel=1e-9)
