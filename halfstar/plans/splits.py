@@ -61,9 +61,9 @@ def holdout_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_unseen_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation users without a training rating, with their validation row counts."""
     st = study_for(spark, data_dir)
-    train_users = st.train().select("user_id").distinct()
+    train_users = st.train_ratings().select("user_id").distinct()
     return (
-        st.validation()
+        st.validation_ratings()
         .join(train_users, "user_id", "left_anti")
         .groupBy("user_id")
         .agg(F.count("*").alias("n"))
