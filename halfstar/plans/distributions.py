@@ -17,12 +17,12 @@ ACTIVE_MORE_THAN = 50
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Development ratings per half-star bin, flagging whole stars."""
-    hist = width_histogram(study_for(spark, data_dir).dev(), "rating", 0.5)
+    hist = width_histogram(study_for(spark, data_dir).dev_ratings(), "rating", 0.5)
     return hist.withColumn("is_whole_star", F.col("center") == F.floor("center"))
 
 
 def _log_count_histogram(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    counts = profile.count_per(study_for(spark, data_dir).dev(), key)
+    counts = profile.count_per(study_for(spark, data_dir).dev_ratings(), key)
     return equal_width_histogram(counts, F.log10("n"), 50)
 
 
@@ -38,13 +38,13 @@ def item_popularity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_average_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per bin of their half-star-rounded mean rating, ten bins."""
-    per_user = profile.user_rating_profile(study_for(spark, data_dir).dev())
+    per_user = profile.user_rating_profile(study_for(spark, data_dir).dev_ratings())
     return equal_width_histogram(per_user, "mean_rating", 10)
 
 
 def popularity_rating_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """LOESS curve with a 95% band of item mean rating against item rating count, 80 points."""
-    items = profile.mean_rating_per(study_for(spark, data_dir).dev(), "item_id")
+    items = profile.mean_rating_per(study_for(spark, data_dir).dev_ratings(), "item_id")
     return loess_curve(items, "n", "mean_rating", span=0.1, points=80)
 
 
@@ -58,7 +58,7 @@ def active_user_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     items, n_items = train_item_sums(st)
     unshrunk = items.select("item_id", ((F.col("sum_i") - F.col("n_i") * F.lit(mu)) / F.col("n_i")).alias("b_i"))
     rows = lookup_join(
-        st.dev().select("user_id", "item_id", "rating"),
+        st.dev_ratings().select("user_id", "item_id", "rating"),
         unshrunk,
         ["item_id"],
         "left",

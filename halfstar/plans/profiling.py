@@ -19,9 +19,13 @@ def _dev(spark: SparkSession, data_dir: str) -> DataFrame:
     return study_for(spark, data_dir).dev()
 
 
+def _dev_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study_for(spark, data_dir).dev_ratings()
+
+
 def dataset_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of the development and holdout sets, and their row total."""
-    dh = study_for(spark, data_dir).dev_holdout()
+    dh = study_for(spark, data_dir).split_ratings()
     counts = dh.groupBy("split").agg(F.count("*").alias("n_rows"))
     # Both sets always get a row, with 0 when a split holds no rows; counts has at most two.
     names = spark.createDataFrame([("dev",), ("holdout",)], "split string")
@@ -48,27 +52,27 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.count_per(_dev(spark, data_dir), "user_id")
+    return profile.count_per(_dev_ratings(spark, data_dir), "user_id")
 
 
 def ratings_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.count_per(_dev(spark, data_dir), "item_id")
+    return profile.count_per(_dev_ratings(spark, data_dir), "item_id")
 
 
 def user_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: development rows and mean rating rounded to a half star."""
-    return profile.user_rating_profile(_dev(spark, data_dir))
+    return profile.user_rating_profile(_dev_ratings(spark, data_dir))
 
 
 def item_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: development rows and mean rating."""
-    return profile.mean_rating_per(_dev(spark, data_dir), "item_id")
+    return profile.mean_rating_per(_dev_ratings(spark, data_dir), "item_id")
 
 
 def latest_rating_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest development timestamp and its UTC year."""
     return (
-        _dev(spark, data_dir)
+        _dev_ratings(spark, data_dir)
         .agg(F.max("ts").alias("max_ts"))
         .select("max_ts", utc_year("max_ts").alias("year"))
     )
@@ -82,7 +86,7 @@ def rating_by_year_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_per_rated_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Development rows and mean rating per UTC year rated."""
     return profile.mean_rating_per(
-        _dev(spark, data_dir).withColumn("year_rated", utc_year("ts")), "year_rated"
+        _dev_ratings(spark, data_dir).withColumn("year_rated", utc_year("ts")), "year_rated"
     )
 
 
