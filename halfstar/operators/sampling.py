@@ -129,8 +129,8 @@ def _prefix_length(n: int) -> int:
     return max(1, min(7, round(math.log(n, 16) / 2)))
 
 
-#: Prefix digits for inputs that are not counted first: 65,536 buckets.
-LARGE_DIGITS = 4
+#: Prefix digits for inputs that are not counted first: 4,096 buckets, so a task passes on few counts.
+LARGE_DIGITS = 3
 
 #: How far from the drawn share of the hash range single hashes are counted, at
 #: least. The cut of n rows misses the share by about 1 / (2 sqrt(n)).
