@@ -1,9 +1,10 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import valid_rating_rows
-from halfstar.operators.taste import add_taste, learn_taste
+from halfstar.operators.taste import _laid_out, _looked_up, add_taste, learn_taste
 from halfstar.plans import modeling
 from halfstar.plans.study import Study, study_for
 
@@ -59,3 +60,25 @@ def test_planted_taste_is_found(spark, data_dir, tmp_path):
     changed = Study(valid_rating_rows(st.ratings).withColumn("rating", rating), st.titles, str(tmp_path / "study"))
     baseline, prediction = errors(modeling.taste_predictions(changed))
     assert prediction <= 0.8 * baseline
+
+
+def test_taste_is_the_same_when_its_values_are_too_many_to_broadcast(spark):
+    """Made-up residuals: users and items of the same parity go together."""
+    rng = random.Random(6)
+    pairs = [(rng.randrange(80), rng.randrange(50)) for _ in range(4000)]
+    rows = spark.createDataFrame([(u, i, (-1.0) ** (u + i) + rng.gauss(0, 0.3)) for u, i in pairs], "user_id long, item_id long, residual double")
+    grid = spark.range(80).selectExpr("id AS user_id", "id % 50 AS item_id")
+    found = []
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for limit in (before, "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        try:
+            taste = learn_taste(rows, max_components=1, steps=3)
+            found.append({r["user_id"]: r["taste"] for r in add_taste(grid, taste).collect()})
+            # A repetition reads the rows where they lie.
+            laid = _laid_out(rows, "user_id", "item_id", 80)
+            plan = _looked_up(laid, taste.components[0].users, 80, "user_id")._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange hashpartitioning") == (limit == "-1")
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found[0] == pytest.approx(found[1], abs=1e-9) and max(found[0].values()) > 0.5
