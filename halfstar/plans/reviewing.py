@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import HALF_STARS, valid_rating_condition
@@ -80,30 +81,31 @@ def holdout_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_profile(st.holdout_release_years(), dated_fit(st, [lam]))
 
 
+def _pairs(higher: Sequence[Column], lower: Sequence[Column]) -> Column:
+    """Pairs of a row in ``higher`` with a lower-rated one in ``lower``; both hold counts per half-star value, ascending."""
+    return reduce(Column.__add__, [n * reduce(Column.__add__, lower[:k]) for k, n in enumerate(higher) if k > 0])
+
+
 def order_accuracy(scored: DataFrame, decimals: int = 6) -> DataFrame:
     """Per user, how often the predictions of two ratings are in the order of the ratings.
 
     Returns (user_id, n_pairs, n_right, n_tied, accuracy) for users with
-    ratings that differ. Pairs are counted, not built: rows are first counted
-    per rating and rounded prediction, and running counts per half-star value
-    say how many lower ratings have a lower, or the same, prediction.
+    ratings that differ. Pairs are counted, not built: each user's rows are
+    counted per rounded prediction and half-star value, and running counts
+    say how many rows of every value have a lower prediction.
     """
     place = F.round(F.round("prediction", decimals) * 10**decimals).cast("long")
-    cells = scored.where(F.col("prediction").isNotNull()).groupBy("user_id", "rating", place.alias("place")).agg(F.count("*").alias("c"))
-    of_user = Window.partitionBy("user_id")
-    in_order = of_user.orderBy("place")
-
-    def lower_ratings(window: WindowSpec) -> Column:
-        counts = [(v, F.coalesce(F.sum(F.when(F.col("rating") == v, F.col("c"))).over(window), F.lit(0))) for v in HALF_STARS]
-        return reduce(Column.__add__, [F.when(F.col("rating") > v, n).otherwise(0) for v, n in counts])
-
-    frames = {
-        "n_pairs": of_user,
-        "n_right": in_order.rangeBetween(Window.unboundedPreceding, -1),
-        "n_tied": in_order.rangeBetween(0, 0),
-    }
-    pairs = cells.select("user_id", *[(F.col("c") * lower_ratings(w)).alias(name) for name, w in frames.items()])
-    users = pairs.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in frames]).where(F.col("n_pairs") > 0)
+    names = [f"c_{k}" for k in range(len(HALF_STARS))]
+    of_value = [F.count_if(F.col("rating") == v).alias(name) for name, v in zip(names, HALF_STARS)]
+    places = scored.where(F.col("prediction").isNotNull()).groupBy("user_id", place.alias("place")).agg(*of_value)
+    before = Window.partitionBy("user_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    places = places.withColumns({f"before_{name}": F.coalesce(F.sum(name).over(before), F.lit(0)) for name in names})
+    here = [F.col(name) for name in names]
+    right, tied = _pairs(here, [F.col(f"before_{name}") for name in names]), _pairs(here, here)
+    users = places.groupBy("user_id").agg(
+        F.sum(right).alias("n_right"), F.sum(tied).alias("n_tied"), *[F.sum(name).alias(name) for name in names]
+    )
+    users = users.select("user_id", _pairs(here, here).alias("n_pairs"), "n_right", "n_tied").where(F.col("n_pairs") > 0)
     return users.withColumn("accuracy", (F.col("n_right") + F.col("n_tied") / 2) / F.col("n_pairs"))
 
 

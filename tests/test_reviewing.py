@@ -76,6 +76,13 @@ def test_order_accuracy_pair_by_pair(spark):
     assert {r[0]: tuple(r)[1:] for r in found.collect()} == expected and len(expected) == 6
 
 
+def test_order_accuracy_looks_at_each_place_once(spark):
+    """Running counts over whole rows suffice; frames by value would search every user's rows again."""
+    rows = spark.range(9).selectExpr("id % 2 AS user_id", "1.0 + id % 3 AS rating", "id / 7 AS prediction")
+    plan = reviewing.order_accuracy(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "RowFrame" in plan and "RangeFrame" not in plan
+
+
 def test_ranking_beats_chance(spark, data_dir):
     users = reviewing.ranking_accuracy(spark, data_dir).collect()
     assert sum(r["n_right"] + r["n_tied"] / 2 for r in users) > 0.5 * sum(r["n_pairs"] for r in users)
