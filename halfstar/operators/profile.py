@@ -2,7 +2,8 @@
 
 Genre work counts rows per whole genre string (or per string and key)
 before splitting it into single genres, so the explode runs over a small
-pre-aggregated table rather than over every rating.
+pre-aggregated table rather than over every rating. Only the estimate of
+raters per genre splits every row, since users hardly repeat per string.
 """
 
 from __future__ import annotations
@@ -140,19 +141,16 @@ def genre_rating_profile(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct_raters_per_genre(df: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """Per single genre: exact rows and an estimate of distinct users."""
-    per_user = (
-        df.where(F.col("genres").isNotNull())
-        .groupBy("genres", "user_id")
-        .agg(F.count("*").alias("n"))
-    )
+    """Per single genre: exact rows and an estimate of distinct users.
+
+    Rows are split into genres first: a task then holds one small sketch per
+    genre, while counts per genre string and user would be nearly as many as
+    the rows.
+    """
     return (
-        explode_genres(per_user)
+        explode_genres(df.select("genres", "user_id"))
         .groupBy("genre")
-        .agg(
-            F.sum("n").cast("bigint").alias("n_ratings"),
-            F.approx_count_distinct("user_id", rsd).alias("n_users"),
-        )
+        .agg(F.count("*").alias("n_ratings"), F.approx_count_distinct("user_id", rsd).alias("n_users"))
     )
 
 

@@ -169,7 +169,10 @@ def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_distinct_raters_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.approx_distinct_raters_per_genre(_dev(spark, data_dir))
+    """Exact development ratings and approximate distinct raters per genre; only genres are looked up for the ratings."""
+    st = study_for(spark, data_dir)
+    rows = st.attach_titles(st.dev_ratings().select("user_id", "item_id"), st.dev_ratings())
+    return profile.approx_distinct_raters_per_genre(rows)
 
 
 _DEV = STUDY_SPLITS_SQL

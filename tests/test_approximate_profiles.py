@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+from halfstar.operators import profile
 from halfstar.plans import profiling
 from halfstar.plans.study import study_for
 
@@ -35,3 +36,13 @@ def test_raters_per_genre(spark, data_dir):
     found = {r["genre"]: r for r in profiling.approx_distinct_raters_per_genre(spark, data_dir).collect()}
     assert {g: r["n_ratings"] for g, r in found.items()} == rows
     assert all(close(found[g]["n_users"], len(u)) for g, u in users.items())
+
+
+def test_raters_per_genre_hold_no_count_per_user(spark):
+    rows = spark.range(3_000).selectExpr("id % 1000 AS user_id", "IF(id % 3 = 0, 'A|B', 'B') AS genres")
+    found = profile.approx_distinct_raters_per_genre(rows)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert [line.split("[")[1].split("#")[0] for line in plan.splitlines() if "Aggregate" in line] == ["genre"]
+    counts = {r["genre"]: r for r in found.collect()}
+    assert {g: r["n_ratings"] for g, r in counts.items()} == {"A": 1_000, "B": 3_000}
+    assert all(close(r["n_users"], 1_000) for r in counts.values())
