@@ -142,7 +142,7 @@ def fit_additive(
     left = [F.col("rating") - F.lit(mu) for _ in range(m)]
     groups = None
     if items is None:
-        groups = train.agg(*[F.approx_count_distinct(k).alias(k) for k in keys]).first()
+        groups = train.agg(F.count("*").alias("_rows"), *[F.approx_count_distinct(k).alias(k) for k in keys]).first()
     else:
         of_item = [(F.col("sum_i") - F.col("n_i") * F.lit(mu)) / (F.col("n_i") + F.lit(v)) for v in lambdas]
         left = [left[j] - of_item[j] for j in range(m)]
@@ -160,7 +160,7 @@ def fit_additive(
         by_key = i > 0 and not folded and key not in NULLABLE_KEYS
         by_key = by_key and (items is not None or not fits_broadcast(spark, groups[key], width))
         if by_key and items is None:
-            rows = clustered(rows.select(*keys[i:], "_w", *[_r(j) for j in range(m)]), key)
+            rows = clustered(rows.select(*keys[i:], "_w", *[_r(j) for j in range(m)]), key, n_rows=groups["_rows"])
         grouped = rows.groupBy(key).agg(
             F.sum("_w").alias("n"), *[F.sum(_r(j)).alias(f"_s_{j}") for j in range(m)]
         )

@@ -100,8 +100,12 @@ def clustered_rows(st: Study) -> DataFrame:
         train = train_item_sums(st)[0].withColumnsRenamed({"n_i": "n_train", "sum_i": "sum_train"})
         items = st.attach_titles(dated_item_sums(st).join(train, "item_id", "left"))
         items = items.withColumn("release_year", release_year("title")).drop("title").checkpoint()
-        rows = lookup_join(rows, items, ["item_id"], "left", row_bytes=100, table_rows=items.count(), counted=st.dev_ratings())
-        st._values["clustered_rows"] = clustered(rows.drop("item_id"), "user_id")
+        size = items.agg(F.count("*").alias("items"), F.sum("n_i").alias("rows")).first()
+        n_rows = size["rows"] or 0
+        rows = lookup_join(
+            rows, items, ["item_id"], "left", row_bytes=100, table_rows=size["items"], counted=st.dev_ratings()
+        )
+        st._values["clustered_rows"] = clustered(rows.drop("item_id"), "user_id", n_rows=n_rows)
     return st._values["clustered_rows"]
 
 
