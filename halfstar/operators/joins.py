@@ -5,7 +5,8 @@ estimated size fits the session's broadcast threshold. Otherwise the join
 shuffles both sides: keys with more rows than one task should hold are found
 first and their rows split into parts, each of which meets a copy of the
 key's table row. A task holds its share of the table and streams the rows
-past it, so the rows are neither sorted nor spilled.
+past it, so the rows are neither sorted nor spilled unless a caller wants them
+in the order of their keys.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.workspace import tasks_for
+
 _UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
 
 
@@ -116,21 +119,29 @@ def lookup_join(
     row_bytes: int = 64,
     table_rows: int | None = None,
     counted: DataFrame | None = None,
+    n_ordered: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on the columns ``on``.
 
     Keys listed in ``null_safe`` match NULL to NULL. ``table_rows`` may give
     the table's row count when the caller knows it; otherwise it is counted.
-    ``counted`` is as in ``split_hot_keys``.
+    ``counted`` is as in ``split_hot_keys``. With ``n_ordered``, the number of
+    ``rows``, a shuffle join leaves each task's rows in the order of their keys.
+    Rows with the same values looked up then lie together and are packed small
+    if moved again.
     """
     n = table.count() if table_rows is None else table_rows
     if fits_broadcast(rows.sparkSession, n, row_bytes):
         return _on_keys(rows, F.broadcast(table), on, null_safe, how)
     split = split_hot_keys(rows, table, on, counted)
-    if split is None:
-        return _on_keys(rows, table.hint("shuffle_hash"), on, null_safe, how)
-    rows, table = split
-    return _on_keys(rows, table.hint("shuffle_hash"), [*on, _PART], null_safe, how).drop(_PART)
+    keys = list(on)
+    if split is not None:
+        rows, table = split
+        keys.append(_PART)
+    if n_ordered is not None:
+        rows = rows.repartition(tasks_for(rows.sparkSession, n_ordered), *keys)
+    table = table.hint("shuffle_hash" if n_ordered is None else "merge")
+    return _on_keys(rows, table, keys, null_safe, how).drop(_PART)
 
 
 def rows_not_in(left: DataFrame, right: DataFrame) -> DataFrame:

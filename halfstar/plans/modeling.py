@@ -103,7 +103,7 @@ def clustered_rows(st: Study) -> DataFrame:
         size = items.agg(F.count("*").alias("items"), F.sum("n_i").alias("rows")).first()
         n_rows = size["rows"] or 0
         rows = lookup_join(
-            rows, items, ["item_id"], "left", row_bytes=100, table_rows=size["items"], counted=st.dev_ratings()
+            rows, items, ["item_id"], "left", row_bytes=100, table_rows=size["items"], counted=st.dev_ratings(), n_ordered=n_rows
         )
         st._values["clustered_rows"] = clustered(rows.drop("item_id"), "user_id", n_rows=n_rows)
     return st._values["clustered_rows"]
